@@ -1,0 +1,138 @@
+"""The nightly load as a whole, and the load of each single staging table."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallyard.batch import DEFAULT_BATCH, Batch
+from tallyard.catalog import CRM_ACCOUNTS, Catalog, Entry
+from tallyard.functions.ratios import percent_of_rows
+from tallyard.plans.staging.area import StagingArea
+from tallyard.plans.staging.extract import file_sources
+from tallyard.plans.staging.refresh import Outcome, RefreshFailed, faults, refresh
+from tallyard.sources.inline import inline_rows
+
+_OUTCOME_SCHEMA = """
+    source string, query_name string, target_table string, status string, rows_queried bigint,
+    rows_inserted bigint, message string
+"""
+
+
+def nightly_full_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    batch: Batch = DEFAULT_BATCH,
+    output_dir: str | None = None,
+    catalog: Catalog | None = None,
+) -> DataFrame:
+    """Replace every staging table of the catalog, record the load and give its counts per query.
+
+    Raises :class:`RefreshFailed` if a source fails. A table that fails to load counts 0.
+    """
+    entries = (catalog or Catalog.read()).entries
+    area = StagingArea(spark, output_dir)
+    outcomes = refresh(entries, file_sources(spark, data_dir), area, batch)
+    return outcome_rows(spark, outcomes).select(
+        F.lit(batch.batch_id).alias("batch_id"),
+        "source",
+        "query_name",
+        "target_table",
+        "rows_queried",
+        "rows_inserted",
+        (F.col("rows_queried") - F.col("rows_inserted")).alias("rows_rejected"),
+        percent_of_rows("rows_inserted", "rows_queried").alias("success_rate"),
+    )
+
+
+def outcome_rows(spark: SparkSession, outcomes: Sequence[Outcome]) -> DataFrame:
+    """One row per catalog entry of a refresh, with its status, counts and any fault."""
+    rows = [
+        (
+            outcome.entry.source,
+            outcome.entry.name,
+            outcome.entry.table,
+            outcome.status,
+            outcome.rows_queried,
+            outcome.rows_inserted,
+            outcome.message,
+        )
+        for outcome in outcomes
+    ]
+    return inline_rows(spark, rows, _OUTCOME_SCHEMA)
+
+
+def load_entries(
+    entries: Sequence[Entry],
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    batch: Batch = DEFAULT_BATCH,
+    output_dir: str | None = None,
+) -> StagingArea:
+    """Refresh some staging tables from files, and fail unless every one of them loads."""
+    area = StagingArea(spark, output_dir)
+    if trouble := faults(refresh(entries, file_sources(spark, data_dir), area, batch)):
+        raise RefreshFailed(trouble)
+    return area
+
+
+def stage_commission_items(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Stage the commission items of the current runs with their run, rep, account and product."""
+    return _stage("stg_commission_items", spark, data_dir, **options)
+
+
+def stage_referral_payments(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Stage the referral payments of the current runs with their items and dimensions."""
+    return _stage("stg_referral_payments", spark, data_dir, **options)
+
+
+def stage_adjustment_items(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Stage the manual adjustments of the current runs, reading their typed amounts as money."""
+    return _stage("stg_adjustment_items", spark, data_dir, **options)
+
+
+def stage_crm_agency(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Stage the CRM's undeleted agencies."""
+    return _stage("stg_sf_agency", spark, data_dir, **options)
+
+
+def stage_crm_agency_company_identifier(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Stage the CRM's undeleted links between agencies and customers."""
+    return _stage("stg_sf_agency_company_identifier", spark, data_dir, **options)
+
+
+def stage_crm_commission_account(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Stage the CRM's undeleted commission accounts."""
+    return _stage("stg_sf_commission_account", spark, data_dir, **options)
+
+
+def stage_crm_company(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Stage the CRM's undeleted companies."""
+    return _stage("stg_sf_company", spark, data_dir, **options)
+
+
+def stage_crm_strategist(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Stage the CRM's undeleted sales reps."""
+    return _stage("stg_sf_strategist", spark, data_dir, **options)
+
+
+def stage_crm_supplier(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Stage the CRM's undeleted suppliers."""
+    return _stage("stg_sf_supplier", spark, data_dir, **options)
+
+
+def catalog_added_object(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Stage the CRM's accounts, an object that is added to the load by configuration alone."""
+    return _stage("stg_sf_account", spark, data_dir, catalog=Catalog.read(CRM_ACCOUNTS), **options)
+
+
+def _stage(
+    table: str, spark: SparkSession, data_dir: str, catalog: Catalog | None = None, **options
+) -> DataFrame:
+    """Replace one table and read it back. ``options`` are those of :func:`load_entries`."""
+    entry = (catalog or Catalog.read()).entry(table)
+    return load_entries([entry], spark, data_dir, **options).read(table)
