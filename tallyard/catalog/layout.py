@@ -74,3 +74,6 @@ class Layout:
     @property
     def names(self) -> list[str]:
         return [field.name for field in self.fields]
+
+    def field(self, name: str) -> Field:
+        return self.fields[self.names.index(name)]

@@ -11,11 +11,6 @@ DEFAULT_PREFIX = "ORG1__"
 ID_WIDTH = 50
 
 
-def prefixed(bare_id: Column | str, prefix: str) -> Column:
-    """The CRM's spelling of an id, for matching. Null stays null and so matches nothing."""
-    return F.concat(F.lit(prefix), bare_id)
-
-
 def display_id(bare_id: Column | str, prefix: str) -> Column:
     """The prefixed id as the views show it: cut to the id width, and never null."""
     return F.concat_ws("", F.lit(prefix), F.substring(bare_id, 1, ID_WIDTH))
@@ -27,9 +22,13 @@ def unprefixed(crm_id: Column, prefix: str) -> Column:
     return F.when(crm_id.startswith(prefix), rest).otherwise(crm_id)
 
 
+def ascii_lower(text: Column) -> Column:
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
 def folded(text: Column) -> Column:
     """Text as a case-insensitive database compares it: no ASCII case, no trailing spaces."""
-    return F.translate(F.rtrim(text), string.ascii_uppercase, string.ascii_lowercase)
+    return ascii_lower(F.rtrim(text))
 
 
 def letters_and_digits(text: Column | str) -> Column:

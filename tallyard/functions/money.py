@@ -28,11 +28,11 @@ RATE = NumberFormat(DecimalType(8, 4), Decimal("9999.9999"))
 
 CENT = Decimal("0.01")
 TOTAL_TYPE = "decimal(38,2)"
-IMPLAUSIBLE_AMOUNT = 10**15
 MAX_TYPED_LENGTH = 25
 
 _NUMERAL = r"[+-]?(?:(?:\d+\.?\d*|\.\d+)(?:e[+-]?\d+)?|inf|infinity)"
 _ROUNDS_TO_ZERO = 1e-9
+_ROUNDS_TO_1E15 = MONEY.limit + CENT / 2
 
 
 def narrow(value: Column, number_format: NumberFormat = MONEY) -> Column:
@@ -60,8 +60,8 @@ def is_capped(value: Column, number_format: NumberFormat = MONEY) -> Column:
 
 
 def is_plausible(amount: Column | str) -> Column:
-    """Whether an amount can be real money. NaN and magnitudes from 1e15 up are data errors."""
-    return F.abs(amount) < IMPLAUSIBLE_AMOUNT
+    """Whether an amount can be real money: it is no NaN, and it rounds to less than 1e15."""
+    return F.abs(amount) < _ROUNDS_TO_1E15
 
 
 def cents(column: str) -> Column:

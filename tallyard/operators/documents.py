@@ -6,19 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
 
+from tallyard.operators.columns import with_column_once
+
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END = "end of document"
 
 
-def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column that is computed once per row, however often it is used later.
-
-    Catalyst copies a plain column's expression into every filter on it. It doesn't look through
-    a generator.
-    """
-    return rows.withColumn(name, F.explode(F.array(value)))
-
-
 def with_json_object(
     rows: DataFrame, name: str, text: Column, schema: StructType | MapType
 ) -> DataFrame:

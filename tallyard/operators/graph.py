@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,13 +25,13 @@ def find_roots(nodes: DataFrame) -> DataFrame:
         "parent",
         F.col("parent").isNotNull().alias("climbing"),
     )
-    latest, climbers = checkpoint_and_count(start, F.col("climbing"))
+    latest, climbers = checkpoint_and_count(start, "climbing")
     finished = [latest.where("NOT climbing")]
     climbers_before = None
     while climbers not in (0, climbers_before):
         climbers_before, unfinished = climbers, latest.where("climbing")
         climbed = _climb(unfinished, stack([*finished, unfinished]))
-        latest, climbers = checkpoint_and_count(climbed, F.col("climbing"))
+        latest, climbers = checkpoint_and_count(climbed, "climbing")
         finished.append(latest.where("NOT climbing"))
     rooted = stack(finished).select("id", "root", "depth", F.col("parent").alias("missing_parent"))
     return stack([rooted, latest.where("climbing").select("id")])
@@ -65,14 +63,12 @@ def with_component(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
     over or joined on; its neighbours are never gathered into a list.
     """
     merges = []
-    remaining, size = checkpoint_and_count(_simple(edges), F.lit(True))
-    for seed in count():
-        if size == 0:
-            break
-        leaders = checkpoint(_choose_leaders(remaining, seed))
+    remaining, size = checkpoint_and_count(_simple(edges))
+    while size:
+        leaders = checkpoint(_choose_leaders(remaining, seed=len(merges)))
         merges.append(leaders)
         contracted = _relabel(_relabel(remaining, "low", leaders), "high", leaders)
-        remaining, size = checkpoint_and_count(_simple(contracted), F.lit(True))
+        remaining, size = checkpoint_and_count(_simple(contracted))
 
     labelled = rows.withColumn("component", F.col(node))
     if not merges:
@@ -81,7 +77,7 @@ def with_component(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
     final = merges.pop()
     for leaders in reversed(merges):
         final = _relabel(leaders, "leader", final)
-    return _relabel(labelled, "component", final)
+    return checkpoint(_relabel(labelled, "component", final))
 
 
 def _simple(edges: DataFrame) -> DataFrame:

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyard.operators.joins import skew_join
+
 
 def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Column) -> DataFrame:
     """The whole row with the greatest ``order`` for each key.
@@ -18,6 +20,14 @@ def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Column) -> Dat
     return winners.select(*keys, "winner.*")
 
 
+def with_group_totals(rows: DataFrame, key: str, *totals: Column) -> DataFrame:
+    """Add aggregates of each row's group; null where the key is.
+
+    A window would pull a whole group into one task. This reads ``rows`` twice instead.
+    """
+    return skew_join(rows, rows.groupBy(key).agg(*totals), key, "left")
+
+
 def rollup_level(*names: str) -> Column:
     """The name of a ``rollup`` row's level, given the names from finest to grand total."""
     return F.array(*map(F.lit, names))[F.bit_count(F.grouping_id())]

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyard.operators.joins import skew_join, stack
+from tallyard.scratch import checkpoint
 
 
 class Accumulation(NamedTuple):
@@ -73,7 +74,7 @@ def lower_median(
 
     Works on the histogram of distinct values, so only counts are shuffled.
     """
-    histogram = rows.groupBy(*keys, value).agg(F.count("*").alias("copies"))
+    histogram = checkpoint(rows.groupBy(*keys, value).agg(F.count("*").alias("copies")))
     sizes = histogram.groupBy(*keys).agg(F.sum("copies").alias("size"))
     ranked = with_preceding(histogram, ["copies"], SUM, keys=keys, order=[value], buckets=buckets)
     starts_in_lower_half = F.coalesce("preceding_copies", F.lit(0)) * 2 < F.col("size")
@@ -85,6 +86,25 @@ def lower_median(
     )
 
 
+def top_ranks(rows: DataFrame, keys: Sequence[str], value: str, places: int) -> DataFrame:
+    """The rows with the greatest values per key, with their ``rank``. Ties share one and all stay.
+
+    Only distinct values are ranked, and each task passes on just its ``places`` best per key, so
+    neither a huge group nor a huge tie ends up in one task.
+    """
+    best_first = Window.partitionBy(*keys).orderBy(F.desc(value))
+    rank = F.sum("count").over(best_first) - F.col("count") + 1
+    ranks = (
+        rows.groupBy(*keys, value)
+        .count()
+        .withColumn("place", F.row_number().over(best_first))
+        .where(F.col("place") <= places)
+        .select(*keys, value, rank.alias("rank"))
+        .where(F.col("rank") <= places)
+    )
+    return skew_join(rows, ranks.withColumn("rank", F.col("rank").cast("int")), [*keys, value])
+
+
 def as_of_join(
     probes: DataFrame,
     candidates: DataFrame,
@@ -103,7 +123,7 @@ def as_of_join(
     instant = [*keys, time]
     offers = candidates.select(*instant, F.struct(time, value).alias("offer"))
     questions = probes.select(*instant, F.lit(True).alias("asked"))
-    timeline = (
+    timeline = checkpoint(
         stack([offers, questions])
         .dropna(subset=instant)
         .groupBy(*instant)

@@ -32,16 +32,20 @@ LOG_SCHEMA = """
 
 
 class StagingArea:
-    """The staging area in ``root``, or a new one in the shared folder."""
+    """The staging area in ``root``, or a new one in the shared folder.
 
-    def __init__(self, spark: SparkSession, root: str | None = None):
+    A staging table refuses rows in another layout than its own, unless ``new_layouts`` is set.
+    """
+
+    def __init__(self, spark: SparkSession, root: str | None = None, *, new_layouts: bool = False):
         self.spark = spark
+        self._new_layouts = new_layouts
         root = root or new_folder(spark, "staging")
         self._files = FileSystem(spark, root)
         self.root = self._files.absolute(root)
 
     def table(self, table: str) -> Table:
-        return Table(self.spark, f"{self.root}/tables/{table}")
+        return Table(self.spark, f"{self.root}/tables/{table}", evolving=self._new_layouts)
 
     def read(self, table: str) -> DataFrame:
         return self.table(table).read()
@@ -60,10 +64,10 @@ class StagingArea:
 
     def quarantine(self, table: str, batch: Batch, extract: Extract) -> None:
         """Keep an extract's rejected rows, whole and with their reasons, once per batch."""
-        self._quarantine_of(table).attach(batch.batch_id, extract.schema, extract.rejected_folder)
+        self.quarantine_of(table).attach(batch.batch_id, extract.schema, extract.rejected_folder)
 
-    def read_quarantine(self, table: str) -> DataFrame:
-        return self._quarantine_of(table).read()
+    def quarantine_of(self, table: str) -> Table:
+        return Table(self.spark, f"{self.root}/quarantine/{table}", evolving=True)
 
     def new_extract_folder(self, table: str, batch: Batch) -> str:
         return f"{self.root}/extracts/{batch.batch_id}/{table}-{uuid.uuid4().hex}"
@@ -93,7 +97,7 @@ class StagingArea:
 
     def read_metrics(self) -> DataFrame:
         """The metrics documents of all batches, in the form that the load reports take."""
-        return metrics.read_metrics_files(self.spark, f"{self.root}/metrics")
+        return metrics.read_metrics_files(self.spark, *self._existing("metrics"))
 
     def log(
         self,
@@ -121,10 +125,16 @@ class StagingArea:
         return json.loads(self._files.read_text(file))["status"]
 
     def read_log(self) -> DataFrame:
-        return self.spark.read.json(f"{self.root}/execution_log", LOG_SCHEMA)
+        return self.spark.read.json(self._existing("execution_log"), LOG_SCHEMA)
+
+    def read_history(self) -> DataFrame:
+        """Each load's log row beside its metrics document, like the ``load_history`` table."""
+        return self.read_log().join(self.read_metrics(), "execution_id", "left")
 
-    def _quarantine_of(self, table: str) -> Table:
-        return Table(self.spark, f"{self.root}/quarantine/{table}")
+    def _existing(self, name: str) -> list[str]:
+        """The named folder, or no folder before the first load has made it."""
+        folder = f"{self.root}/{name}"
+        return [folder] if self._files.exists(folder) else []
 
     def _note_file(self, batch: Batch, key: str) -> str:
         return f"{self.root}/extracts/{batch.batch_id}/{key}.json"

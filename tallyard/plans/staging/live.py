@@ -8,12 +8,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyard.batch import DEFAULT_BATCH, Batch
-from tallyard.catalog import CRM_ACCOUNTS, NIGHTLY, Catalog
+from tallyard.catalog import CRM_ACCOUNTS, NIGHTLY, Catalog, Layout
 from tallyard.functions.times import wall_clock_literal
 from tallyard.operators import conform
 from tallyard.plans.staging.extract import file_sources
 from tallyard.sources.files import read_table
 
+ITEMS = "stg_commission_items"
+REFERRALS = "stg_referral_payments"
+ADJUSTMENTS = "stg_adjustment_items"
+
+
+def crm_table(crm_object: str) -> str:
+    return f"stg_sf_{crm_object}"
+
 
 class Staging(Protocol):
     """Anything that staging tables can be read from: a staging area, a database or the sources."""
@@ -49,7 +57,7 @@ class LiveStaging:
         """All extracted rows, accepted or not, with the verdict on each."""
         return conform.screen(*self._extract(table))
 
-    def _extract(self, table: str):
+    def _extract(self, table: str) -> tuple[DataFrame, Layout]:
         entry = self._catalog.entry(table)
         definition = entry.read_definition()
         return self._sources[entry.kind].extract(definition, self._batch), definition.layout

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyard.batch import DEFAULT_BATCH, Batch
-from tallyard.catalog import CRM_ACCOUNTS, Catalog, Entry
+from tallyard.catalog import CRM_ACCOUNTS, NIGHTLY, Catalog, Entry
 from tallyard.functions.ratios import percent_of_rows
 from tallyard.plans.staging.area import StagingArea
 from tallyard.plans.staging.extract import file_sources
@@ -80,59 +81,84 @@ def load_entries(
     return area
 
 
-def stage_commission_items(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def stage_commission_items(
+    spark: SparkSession, data_dir: str, batch: Batch = DEFAULT_BATCH, output_dir: str | None = None
+) -> DataFrame:
     """Stage the commission items of the current runs with their run, rep, account and product."""
-    return _stage("stg_commission_items", spark, data_dir, **options)
+    return _stage("stg_commission_items", spark, data_dir, batch, output_dir)
 
 
-def stage_referral_payments(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def stage_referral_payments(
+    spark: SparkSession, data_dir: str, batch: Batch = DEFAULT_BATCH, output_dir: str | None = None
+) -> DataFrame:
     """Stage the referral payments of the current runs with their items and dimensions."""
-    return _stage("stg_referral_payments", spark, data_dir, **options)
+    return _stage("stg_referral_payments", spark, data_dir, batch, output_dir)
 
 
-def stage_adjustment_items(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def stage_adjustment_items(
+    spark: SparkSession, data_dir: str, batch: Batch = DEFAULT_BATCH, output_dir: str | None = None
+) -> DataFrame:
     """Stage the manual adjustments of the current runs, reading their typed amounts as money."""
-    return _stage("stg_adjustment_items", spark, data_dir, **options)
+    return _stage("stg_adjustment_items", spark, data_dir, batch, output_dir)
 
 
-def stage_crm_agency(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def stage_crm_agency(
+    spark: SparkSession, data_dir: str, batch: Batch = DEFAULT_BATCH, output_dir: str | None = None
+) -> DataFrame:
     """Stage the CRM's undeleted agencies."""
-    return _stage("stg_sf_agency", spark, data_dir, **options)
+    return _stage("stg_sf_agency", spark, data_dir, batch, output_dir)
 
 
-def stage_crm_agency_company_identifier(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def stage_crm_agency_company_identifier(
+    spark: SparkSession, data_dir: str, batch: Batch = DEFAULT_BATCH, output_dir: str | None = None
+) -> DataFrame:
     """Stage the CRM's undeleted links between agencies and customers."""
-    return _stage("stg_sf_agency_company_identifier", spark, data_dir, **options)
+    return _stage("stg_sf_agency_company_identifier", spark, data_dir, batch, output_dir)
 
 
-def stage_crm_commission_account(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def stage_crm_commission_account(
+    spark: SparkSession, data_dir: str, batch: Batch = DEFAULT_BATCH, output_dir: str | None = None
+) -> DataFrame:
     """Stage the CRM's undeleted commission accounts."""
-    return _stage("stg_sf_commission_account", spark, data_dir, **options)
+    return _stage("stg_sf_commission_account", spark, data_dir, batch, output_dir)
 
 
-def stage_crm_company(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def stage_crm_company(
+    spark: SparkSession, data_dir: str, batch: Batch = DEFAULT_BATCH, output_dir: str | None = None
+) -> DataFrame:
     """Stage the CRM's undeleted companies."""
-    return _stage("stg_sf_company", spark, data_dir, **options)
+    return _stage("stg_sf_company", spark, data_dir, batch, output_dir)
 
 
-def stage_crm_strategist(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def stage_crm_strategist(
+    spark: SparkSession, data_dir: str, batch: Batch = DEFAULT_BATCH, output_dir: str | None = None
+) -> DataFrame:
     """Stage the CRM's undeleted sales reps."""
-    return _stage("stg_sf_strategist", spark, data_dir, **options)
+    return _stage("stg_sf_strategist", spark, data_dir, batch, output_dir)
 
 
-def stage_crm_supplier(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def stage_crm_supplier(
+    spark: SparkSession, data_dir: str, batch: Batch = DEFAULT_BATCH, output_dir: str | None = None
+) -> DataFrame:
     """Stage the CRM's undeleted suppliers."""
-    return _stage("stg_sf_supplier", spark, data_dir, **options)
+    return _stage("stg_sf_supplier", spark, data_dir, batch, output_dir)
 
 
-def catalog_added_object(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def catalog_added_object(
+    spark: SparkSession, data_dir: str, batch: Batch = DEFAULT_BATCH, output_dir: str | None = None
+) -> DataFrame:
     """Stage the CRM's accounts, an object that is added to the load by configuration alone."""
-    return _stage("stg_sf_account", spark, data_dir, catalog=Catalog.read(CRM_ACCOUNTS), **options)
+    return _stage("stg_sf_account", spark, data_dir, batch, output_dir, CRM_ACCOUNTS)
 
 
 def _stage(
-    table: str, spark: SparkSession, data_dir: str, catalog: Catalog | None = None, **options
+    table: str,
+    spark: SparkSession,
+    data_dir: str,
+    batch: Batch,
+    output_dir: str | None,
+    catalog_file: Path = NIGHTLY,
 ) -> DataFrame:
-    """Replace one table and read it back. ``options`` are those of :func:`load_entries`."""
-    entry = (catalog or Catalog.read()).entry(table)
-    return load_entries([entry], spark, data_dir, **options).read(table)
+    """Replace one table, quarantining its rejected rows, and read it back."""
+    entry = Catalog.read(catalog_file).entry(table)
+    return load_entries([entry], spark, data_dir, batch=batch, output_dir=output_dir).read(table)

@@ -6,7 +6,7 @@ import re
 import tempfile
 import uuid
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -36,8 +36,8 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def checkpoint_and_count(rows: DataFrame, condition: Column) -> tuple[DataFrame, int]:
+def checkpoint_and_count(rows: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:
     """Checkpoint ``rows`` and, in the same pass, count those that meet ``condition``."""
     seen = Observation()
-    stored = checkpoint(rows.observe(seen, F.count_if(condition).alias("rows")))
+    stored = checkpoint(rows.observe(seen, F.count_if(F.expr(condition)).alias("rows")))
     return stored, seen.get["rows"]

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyard.filesystem import FileSystem
+from tallyard.scratch import new_folder
 
 WHOLE_TABLE = "all"
 
@@ -40,10 +41,11 @@ class Version:
 
 
 class Table:
-    """The table that is kept in the folder ``path``."""
+    """The table in the folder ``path``. Only an ``evolving`` one takes rows with other columns."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, *, evolving: bool = False):
         self.spark = spark
+        self._evolving = evolving
         self.files = FileSystem(spark, path)
         self.path = self.files.absolute(path)
 
@@ -57,17 +59,21 @@ class Table:
     def exists(self) -> bool:
         return self.current().number > 0
 
-    def read(self) -> DataFrame:
-        """The rows as they are now. The frame doesn't see later changes."""
+    def read(self, names: Iterable[str] | None = None) -> DataFrame:
+        """All present rows, or those stored under ``names``. The frame sees no later change."""
         version = self.current()
         if version.schema is None:
             raise FileNotFoundError(f"there is no table at {self.path}")
-        return self.read_folders(version.schema, version.parts.values())
+        names = version.parts if names is None else names
+        return self.read_folders(version.schema, [version.parts[name] for name in names])
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the table's only content."""
         self.publish(rows.schema, {WHOLE_TABLE: self.write_folder(rows)})
 
+    def append(self, rows: DataFrame) -> None:
+        self.put(uuid.uuid4().hex, rows)
+
     def put(self, name: str, rows: DataFrame) -> None:
         """Add ``rows`` under a name, in place of any rows that were stored under it before."""
         self.attach(name, rows.schema, self.write_folder(rows))
@@ -111,10 +117,10 @@ class Table:
     ) -> None:
         """Make the named folders the table's whole content."""
         current = self.current()
-        if current.schema and current.schema.simpleString() != schema.simpleString():
-            raise SchemaMismatch(
-                f"{self.path} holds {current.schema.simpleString()}, not {schema.simpleString()}"
-            )
+        if current.schema and not self._evolving:
+            stored, given = _columns(current.schema), _columns(schema)
+            if stored != given:
+                raise SchemaMismatch(f"{self.path} differs in {', '.join(sorted(stored ^ given))}")
         number = current.number + 1
         version = dict(number=number, schema=schema.jsonValue(), parts=parts, change_id=change_id)
         file = f"{self.path}/versions/{number:012d}.json"
@@ -122,3 +128,12 @@ class Table:
 
     def _new_folder(self) -> str:
         return f"{self.path}/data/{uuid.uuid4().hex}"
+
+
+def output_table(spark: SparkSession, output_dir: str | None, name: str) -> Table:
+    """A job's result table in ``output_dir``, or in a new folder if none is given."""
+    return Table(spark, f"{output_dir or new_folder(spark, 'output')}/{name}")
+
+
+def _columns(schema: StructType) -> set[str]:
+    return {column.simpleString() for column in schema}

@@ -16,8 +16,9 @@ from pyspark.sql.types import MapType, StringType, StructField, StructType
 from tallyard.batch import Batch
 from tallyard.catalog import Definition
 from tallyard.functions import json_values
+from tallyard.operators.columns import with_column_once
 from tallyard.operators.conform import PAYLOAD, SEQUENCE, UNREADABLE
-from tallyard.operators.documents import last_entries, with_column_once, with_json_object
+from tallyard.operators.documents import last_entries, with_json_object
 from tallyard.sources.files import read_table
 
 ID, DELETED, CREATED, MODIFIED = "Id", "IsDeleted", "CreatedDate", "SystemModstamp"
@@ -74,7 +75,7 @@ def is_live() -> Column:
     return member(DELETED) == json_values.FALSE
 
 
-def with_all_members(records: DataFrame) -> DataFrame:
+def with_all_members(records: DataFrame, live_only: bool = False) -> DataFrame:
     """The readable records of any layout, with ``members``: an array of (``field``, ``value``)."""
 
     def named(entry: Column) -> Column:
@@ -84,7 +85,11 @@ def with_all_members(records: DataFrame) -> DataFrame:
     schema = MapType(StringType(), StringType())
     parsed = with_json_object(records, "record", json_values.tag(F.col(PAYLOAD)), schema)
     members = F.transform(last_entries(F.col("record")), named)
-    return with_column_once(parsed.where(is_readable()), "members", members).drop("record")
+    readable = with_column_once(parsed.where(is_readable()), "members", members).drop("record")
+    if not live_only:
+        return readable
+    undeleted = F.struct(F.lit(DELETED).alias("field"), F.lit(json_values.FALSE).alias("value"))
+    return readable.where(F.array_contains("members", undeleted))
 
 
 def read_pages(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,9 +19,10 @@ DOCUMENT_SCHEMA = """
 FILE_NAME = "etl_metrics_{batch_id}.json"
 
 
-def read_metrics_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per metrics file in ``folder``; the batch id comes from the file's name."""
-    files = spark.read.text(folder, wholetext=True, pathGlobFilter=FILE_NAME.format(batch_id="*"))
+def read_metrics_files(spark: SparkSession, *folders: str) -> DataFrame:
+    """One row per metrics file in the folders; the batch id comes from the file's name."""
+    any_batch = FILE_NAME.format(batch_id="*")
+    files = spark.read.text(list(folders), wholetext=True, pathGlobFilter=any_batch)
     batch_id = F.regexp_extract("_metadata.file_name", FILE_NAME.format(batch_id="(.*)"), 1)
     return files.select(batch_id.alias("execution_id"), F.col("value").alias("metrics_json"))
 
