@@ -8,11 +8,11 @@ SELECT item.*,
        product_id, product_name, product_supplier_name, product_supplier_id,
        run_id, run_ym, run_month_name, run_year, run_is_closed,
        run_first_day_of_month, run_last_day_of_month, run_date_opened, run_date_closed,
-       -- An item has no referring agency; these line its columns up with the referral payments.
-       CAST(NULL AS VARCHAR(50)) AS referral_agency_key,
-       CAST(NULL AS VARCHAR(50)) AS referral_agency_id,
-       CAST(NULL AS VARCHAR(255)) AS referral_agency_name,
-       CAST(NULL AS VARCHAR(100)) AS referral_agency_group
+       -- An item has no referring agency; null texts line its columns up with the referrals'.
+       NULLIF('-', '-') AS referral_agency_key,
+       NULLIF('-', '-') AS referral_agency_id,
+       NULLIF('-', '-') AS referral_agency_name,
+       NULLIF('-', '-') AS referral_agency_group
 FROM {commission_items} item
 JOIN (
     -- A rep counts once for every agency row that bears its agency's id.

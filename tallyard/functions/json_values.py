@@ -26,10 +26,11 @@ TRUE, FALSE = "true:", "false:"
 METADATA_MEMBER = "attributes"
 RELATED_LIST_MEMBER = "records"
 
-_CHARACTERS = r'(?:[^"\\]++|\\.)*+'
+_CHARACTERS = r'[^"\\]*+(?:\\.[^"\\]*+)*+'
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
 # A bare literal is only tagged where a value may stand, so malformed text stays malformed.
-_SCALAR = rf'"(?<!\\")({_CHARACTERS})"|(?<=[\s:,\[])({_NUMBER}|true|false)(?=\s*+[,\]}}])'
+_LITERAL = rf"(?=[-\dtf])(?<=[\s:,\[])({_NUMBER}|true|false)(?=\s*+[,\]}}])"
+_SCALAR = rf'"(?<!\\")({_CHARACTERS})"|{_LITERAL}'
 
 
 def tag(json_text: Column) -> Column:

@@ -32,7 +32,8 @@ def format_of(name: str) -> NumberFormat:
 
 def field_mentions(name: Column, kind: str) -> Column:
     """Whether a field name that arrives as data holds one of the kind's words."""
-    return F.lower(name).rlike("|".join(KIND_WORDS[kind]))
+    lowered = F.lower(name)
+    return F.greatest(*(lowered.contains(word) for word in KIND_WORDS[kind]))
 
 
 def field_kind(name: Column) -> Column:

@@ -15,41 +15,43 @@ Rows for a keyed layout must carry ``record_seq``, their order of arrival.
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import add, or_
+from functools import cache, reduce
+from operator import add, and_
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyard.catalog.layout import Field, Layout
 from tallyard.functions import money, times
 from tallyard.operators.groups import greatest_per_key
-from tallyard.operators.joins import skew_join
 
 # Columns with which a source describes a record rather than its content.
 SEQUENCE, PAYLOAD, UNREADABLE = "record_seq", "payload", "unreadable"
 
 _PROBLEMS_TYPE = "array<struct<column_name:string,reason:string,bad_value:string>>"
 _WIDEST_INTEGER = 20
+_LANES = 4096
 
 
 class _Conversion(NamedTuple):
-    """How one source column becomes a staging column, and when it can't."""
+    """How one source column becomes a staging column, and what can go wrong on the way."""
 
     value: Column
-    reason: str | None = None
-    fails: Column | None = None
+    fits: Column | None = None
+    problem: Column | None = None
+    capped: Column | None = None
 
 
 def accepted(rows: DataFrame, layout: Layout) -> DataFrame:
     """The rows that staging takes, with the layout's columns and types."""
     conversions = _conversions(rows, layout)
-    sound = rows.where(~_any_fails(conversions))
-    values = [conversion.value.alias(field.name) for field, conversion in conversions.items()]
+    # One condition per column, so that each is pushed down to the table that the column is from.
+    sound = rows.where(_all_fit(conversions))
+    values = [conversion.value for conversion in conversions]
     if layout.key is None:
         return sound.select(*values)
-    keyed = sound.select(*values, SEQUENCE).dropna(subset=[layout.key])
+    keyed = sound.select(*values, SEQUENCE).where(F.col(layout.key).isNotNull())
     return greatest_per_key(keyed, [layout.key], -F.col(SEQUENCE)).select(*layout.names)
 
 
@@ -58,15 +60,18 @@ def screen(rows: DataFrame, layout: Layout) -> DataFrame:
 
     Adds ``reject_reason`` (null if the row is accepted), ``problems`` (each offending value,
     unchanged) and ``capped_values``. Keyed rows also keep ``record_seq`` and, when rejected, their
-    ``payload``; ``kept_seq`` names the record that a duplicate lost to.
+    ``payload``; ``repeats_seq`` names an earlier record that a duplicate repeats.
     """
     conversions = _conversions(rows, layout)
     provenance = [name for name in (SEQUENCE, PAYLOAD, UNREADABLE) if name in rows.columns]
+    findings = [each.problem for each in conversions if each.problem is not None]
+    problems = F.array_compact(F.array(*findings)).cast(_PROBLEMS_TYPE)
+    capped = (each.capped for each in conversions if each.capped is not None)
     screened = rows.select(
-        *(conversion.value.alias(field.name) for field, conversion in conversions.items()),
+        *(conversion.value for conversion in conversions),
         *provenance,
-        _problems(conversions).alias("problems"),
-        _capped_values(rows, layout).alias("capped_values"),
+        F.when(~_all_fit(conversions), problems).alias("problems"),
+        reduce(add, capped, F.lit(0)).alias("capped_values"),
     )
     reasons = [F.get("problems", 0)["reason"]]
     if layout.key:
@@ -83,85 +88,68 @@ def screen(rows: DataFrame, layout: Layout) -> DataFrame:
 
 
 def _reject_repeated_keys(screened: DataFrame, key: str) -> DataFrame:
-    """Keep the first sound record of each key. Only the keys that do repeat are looked up."""
+    """Keep the first sound record of each key, in two heats so that no task gets a whole key.
+
+    Records first compete within a lane. Only the winners of the lanes then meet, while all other
+    records stay spread over their lanes.
+    """
+    sequence, earlier = F.col(SEQUENCE), F.col("repeats_seq")
     is_sound = F.col("reject_reason").isNull()
-    repeated = (
-        screened.where(is_sound)
-        .groupBy(key)
-        .agg(F.min(SEQUENCE).alias("kept_seq"), F.count("*").alias("records"))
-        .where("records > 1")
-        .drop("records")
+    lane = F.pmod(F.hash(sequence), _LANES)
+
+    def earlier_in(heat: Column) -> Column:
+        first = F.min(F.when(is_sound, sequence)).over(Window.partitionBy(key, heat))
+        return F.when(is_sound & (first < sequence), first)
+
+    final = F.when(is_sound & earlier.isNull(), _LANES).otherwise(lane)
+    reason = F.when(earlier.isNotNull(), "duplicate_key").otherwise(F.col("reject_reason"))
+    return (
+        screened.withColumn("repeats_seq", earlier_in(lane))
+        .withColumn("repeats_seq", earlier_in(final))
+        .withColumn("reject_reason", reason)
     )
-    lost = is_sound & (F.col(SEQUENCE) > F.col("kept_seq"))
-    judged = skew_join(screened, repeated, key, "left").withColumns(
-        {
-            "reject_reason": F.when(lost, "duplicate_key").otherwise(F.col("reject_reason")),
-            "kept_seq": F.when(lost, F.col("kept_seq")),
-        }
-    )
-    return judged.select(*screened.columns, "kept_seq")
 
 
-def _conversions(rows: DataFrame, layout: Layout) -> dict[Field, _Conversion]:
+def _all_fit(conversions: list[_Conversion]) -> Column:
+    return reduce(and_, (each.fits for each in conversions if each.fits is not None), F.lit(True))
+
+
+def _conversions(rows: DataFrame, layout: Layout) -> list[_Conversion]:
     types = dict(rows.dtypes)
     missing = [name for name in layout.names if name not in types]
     if missing:
         raise ValueError(f"the extract lacks the staging columns {', '.join(missing)}")
-    return {field: _conversion(field, types[field.name]) for field in layout.fields}
+    return [_conversion(field, types[field.name]) for field in layout.fields]
 
 
+@cache
 def _conversion(field: Field, source_type: str) -> _Conversion:
-    source = F.col(field.name)
-    is_text = source_type == "string"
-    if field.number_format and is_text:
-        value = money.typed_number(source, field.number_format)
-        return _Conversion(value, "not_a_number", money.is_typed_invalid(source))
-    if field.number_format:
-        return _Conversion(money.narrow(source, field.number_format))
+    """Cached, because building the expressions of a wide table takes as long as planning them."""
+    name, number_format = field.name, field.number_format
+    source, is_text = F.col(name), source_type == "string"
+
+    def rejecting(reason: str, fails: Column) -> dict[str, Column]:
+        problem = F.expr(f"struct('{name}', '{reason}', cast(`{name}` AS string))")
+        return {"fits": ~F.coalesce(fails, F.lit(False)), "problem": F.when(fails, problem)}
+
+    if number_format:
+        number = source.try_cast("double") if is_text else source
+        capped = F.when(money.is_capped(number, number_format), 1).otherwise(0)
+        if not is_text:
+            return _Conversion(money.narrow(source, number_format).alias(name), capped=capped)
+        value = money.typed_number(source, number_format).alias(name)
+        check = rejecting("not_a_number", money.is_typed_invalid(source))
+        return _Conversion(value, capped=capped, **check)
     if field.kind == "timestamp" and is_text:
-        return _Conversion(times.parse_wall_clock(source))
+        return _Conversion(times.parse_wall_clock(source).alias(name))
     if field.kind == "timestamp":
-        return _Conversion(times.whole_seconds(source.cast(field.spark_type)))
-
-    value = source if source_type == field.spark_type else source.try_cast(field.spark_type)
-    if field.kind == "text":
-        always_fits = field.width is None or (
-            source_type in ("int", "bigint") and field.width >= _WIDEST_INTEGER
-        )
-        if not always_fits:
-            return _Conversion(value, "too_long", F.length(value) > field.width)
-    elif source_type != field.spark_type:
-        return _Conversion(value, "wrong_type", source.isNotNull() & value.isNull())
+        return _Conversion(times.whole_seconds(source.cast(field.spark_type)).alias(name))
+
+    is_converted = source_type != field.spark_type
+    value = source.try_cast(field.spark_type).alias(name) if is_converted else source
+    is_short_number = source_type in ("int", "bigint") and (field.width or 0) >= _WIDEST_INTEGER
+    if field.width and not is_short_number:
+        return _Conversion(value, **rejecting("too_long", F.length(value) > field.width))
+    if is_converted and field.kind != "text":
+        return _Conversion(value, **rejecting("wrong_type", source.isNotNull() & value.isNull()))
     return _Conversion(value)
-
-
-def _any_fails(conversions: dict[Field, _Conversion]) -> Column:
-    """Never null. Negated, it splits into one filter per column, each pushed to its own table."""
-    no = F.lit(False)
-    failures = (F.coalesce(check.fails, no) for check in conversions.values() if check.reason)
-    return reduce(or_, failures, no)
-
-
-def _problems(conversions: dict[Field, _Conversion]) -> Column:
-    findings = [
-        F.when(
-            check.fails,
-            F.expr(f"struct('{field.name}', '{check.reason}', cast(`{field.name}` AS string))"),
-        )
-        for field, check in conversions.items()
-        if check.reason
-    ]
-    listed = F.array_compact(F.array(*findings)).cast(_PROBLEMS_TYPE)
-    return F.when(_any_fails(conversions), listed)
-
-
-def _capped_values(rows: DataFrame, layout: Layout) -> Column:
-    types = dict(rows.dtypes)
-    flags = (
-        money.is_capped(F.col(field.name).try_cast("double"), field.number_format)
-        if types[field.name] == "string"
-        else money.is_capped(F.col(field.name), field.number_format)
-        for field in layout.fields
-        if field.number_format
-    )
-    return reduce(add, (F.when(flag, 1).otherwise(0) for flag in flags), F.lit(0))

@@ -20,12 +20,12 @@ def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Column) -> Dat
     return winners.select(*keys, "winner.*")
 
 
-def with_group_totals(rows: DataFrame, key: str, *totals: Column) -> DataFrame:
-    """Add aggregates of each row's group; null where the key is.
+def with_group_totals(rows: DataFrame, keys: Sequence[str], *totals: Column) -> DataFrame:
+    """Add aggregates of each row's group; null where a key is.
 
     A window would pull a whole group into one task. This reads ``rows`` twice instead.
     """
-    return skew_join(rows, rows.groupBy(key).agg(*totals), key, "left")
+    return skew_join(rows, rows.groupBy(*keys).agg(*totals), keys, "left")
 
 
 def rollup_level(*names: str) -> Column:

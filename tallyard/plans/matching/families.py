@@ -26,7 +26,7 @@ def crm_account_hierarchy(
         .when(F.col("missing_parent").isNull(), "rooted")
         .otherwise("orphaned")
     )
-    return with_group_totals(chains, "root", F.count("*").alias("family_size")).select(
+    return with_group_totals(chains, ["root"], F.count("*").alias("family_size")).select(
         "id",
         F.col("root").alias("root_id"),
         F.col("depth").cast("int").alias("depth"),
@@ -53,7 +53,7 @@ def customer_identity_clusters(
     )
     return with_group_totals(
         with_component(customers, "node", links.dropna()),
-        "component",
+        ["component"],
         F.min("customer_id").alias("cluster_id"),
         F.count("*").alias("cluster_customers"),
         F.sum("accounts").alias("cluster_accounts"),

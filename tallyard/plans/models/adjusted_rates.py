@@ -37,16 +37,24 @@ def adjusted_rate_model(
 
     Without any item to learn from, every chance is one half.
     """
-    items = _with_features(spark, data_dir)
+    items = _sized_items(spark, data_dir)
     is_recent = F.col("run_first_day_of_month") >= scored_from
-    examples, example_count = checkpoint_and_count(
+    label = F.col("is_adjusted_rate").cast("double").alias("label")
+    per_rep = (
         items.where(~is_recent & F.col("is_adjusted_rate").isNotNull())
-        .groupBy(*CATEGORIES, *NUMBERS, F.col("is_adjusted_rate").cast("double").alias("label"))
-        .agg(F.count("*").alias("weight"))
+        .groupBy("rep_key", "supplier", *NUMBERS, label)
+        .count()
+    )
+    reps = read_table(spark, data_dir, "reps")
+    examples, example_count = checkpoint_and_count(
+        _with_tier(per_rep, reps)
+        .groupBy(*CATEGORIES, *NUMBERS, "label")
+        .agg(F.sum("count").alias("weight"))
     )
     log_odds = _log_odds(_fit(examples)) if example_count else F.lit(0.0)
     chance = (1 / (1 + F.exp(-log_odds))).alias("probability")
-    return items.where(is_recent).select("commission_item_id", "run_key", "is_adjusted_rate", chance)
+    recent = _with_tier(items.where(is_recent), reps)
+    return recent.select("commission_item_id", "run_key", "is_adjusted_rate", chance)
 
 
 def _fit(examples: DataFrame) -> LogisticRegressionModel:
@@ -73,27 +81,32 @@ def _log_odds(model: LogisticRegressionModel) -> Column:
     return log_odds
 
 
-def _with_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    def slot(value: Column | str, name: str) -> Column:
-        nominal = {"ml_attr": {"type": "nominal", "num_vals": SLOTS}}
-        return F.pmod(F.hash(value), SLOTS).alias(name, metadata=nominal)
-
+def _sized_items(spark: SparkSession, data_dir: str) -> DataFrame:
     billed = F.abs("commission_item_net_billed")
     band = F.least(F.rint(F.log2(billed + 1) * BANDS_PER_DOUBLING), F.lit(LARGEST_BAND))
     size = F.when(is_plausible(billed) & (billed > 0), band)
     return (
         read_table(spark, data_dir, "commission_items")
         .join(read_table(spark, data_dir, "commission_runs"), "run_key")
-        .join(read_table(spark, data_dir, "reps"), "rep_key", "left")
         .join(read_table(spark, data_dir, "products"), "product_key", "left")
         .select(
             "commission_item_id",
             "run_key",
+            "rep_key",
             "run_first_day_of_month",
             F.col("commission_item_is_adjusted_rate").alias("is_adjusted_rate"),
-            slot("product_supplier_id", "supplier"),
-            slot(F.lower(F.trim("rep_agency_group")), "tier"),
+            _slot("product_supplier_id", "supplier"),
             F.coalesce(size, F.lit(LARGEST_BAND / 2)).alias("size"),
             size.isNull().cast("double").alias("lacks_size"),
         )
     )
+
+
+def _with_tier(rows: DataFrame, reps: DataFrame) -> DataFrame:
+    tier = _slot(F.lower(F.trim("rep_agency_group")), "tier")
+    return rows.join(reps, "rep_key", "left").select(*rows.columns, tier)
+
+
+def _slot(value: Column | str, name: str) -> Column:
+    nominal = {"ml_attr": {"type": "nominal", "num_vals": SLOTS}}
+    return F.pmod(F.hash(value), SLOTS).alias(name, metadata=nominal)

@@ -78,7 +78,7 @@ def referral_networks(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     return with_group_totals(
         with_component(agencies, "agency_id", flows.select(*AGENCY_PAIR)),
-        "component",
+        ["component"],
         F.min("agency_id").alias("network_id"),
         F.count("*").alias("network_size"),
         total("sent").alias("network_amount"),

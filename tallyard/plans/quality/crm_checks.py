@@ -56,10 +56,8 @@ def crm_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A field that is not ``in_first_record`` is lost by any load that infers columns from that one.
     """
-    records = crm.with_all_members(read_table(spark, data_dir, "crm_records"), live_only=True)
-    values = records.select("object_name", "record_seq", F.inline("members")).withColumn(
-        "json_type", json_values.json_type(F.col("value"))
-    )
+    members = crm.all_members(read_table(spark, data_dir, "crm_records"), live_only=True)
+    values = members.withColumn("json_type", json_values.json_type(F.col("value")))
     fields = values.groupBy("object_name", "field").agg(
         F.min("record_seq").alias("first_seq"),
         F.count("*").alias("present"),

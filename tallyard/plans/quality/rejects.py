@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyard.batch import DEFAULT_BATCH, Batch
 from tallyard.catalog import CRM, WAREHOUSE, Catalog, Entry
+from tallyard.operators.groups import with_group_totals
 from tallyard.operators.joins import skew_join, stack
 from tallyard.parallel import in_parallel
 from tallyard.plans.staging.area import StagingArea
@@ -48,13 +49,20 @@ def crm_rejects(
     batch: Batch = DEFAULT_BATCH,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Quarantine the CRM records that can't be staged, and list each with its reason."""
-    rejects = _quarantine(CRM, spark, data_dir, batch, output_dir)
-    return stack(
+    """Quarantine the CRM records that can't be staged, and list each with its reason.
+
+    For a duplicate, ``kept_seq`` names the record that was staged in its place.
+    """
+    rejects = stack(
         rows.selectExpr(
-            "record_seq", f"'{name}' AS object_name", "id", "reject_reason AS reason", "kept_seq"
+            "record_seq", f"'{name}' AS object_name", "id", "reject_reason AS reason", "repeats_seq"
         )
-        for name, rows in rejects.items()
+        for name, rows in _quarantine(CRM, spark, data_dir, batch, output_dir).items()
+    )
+    staged = F.min("repeats_seq").alias("staged_seq")
+    kept = F.when(F.col("reason") == "duplicate_key", F.col("staged_seq"))
+    return with_group_totals(rejects, ["object_name", "id"], staged).select(
+        "record_seq", "object_name", "id", "reason", kept.alias("kept_seq")
     )
 
 
@@ -128,15 +136,17 @@ def _required_matches(warehouse: FileWarehouse, query: str) -> tuple[DataFrame,
 
 
 def _count_matches(rows: DataFrame, partners: list[DataFrame]) -> DataFrame:
-    """Multiply each row's numbers of matches, instead of forming the joined rows."""
-    copies = F.lit(1)
-    for partner in partners:
-        (key,) = partner.columns
+    """Multiply the numbers of matches per combination of keys, instead of forming joined rows."""
+    keys = [partner.columns[0] for partner in partners]
+    alike, copies = rows.groupBy(*keys).count(), F.lit(1)
+    for key, partner in zip(keys, partners):
         matches = partner.groupBy(key).agg(F.count("*").alias(f"{key}_matches"))
-        rows = skew_join(rows, matches, key, "left")
+        alike = skew_join(alike, matches, key, "left")
         copies = copies * F.col(f"{key}_matches")
-    return rows.agg(
-        F.count("*").alias("current_rows"),
-        F.count_if(copies.isNull()).alias("unmatched"),
-        F.coalesce(F.sum(copies - 1), F.lit(0)).alias("extra_rows"),
-    )
+    count = F.col("count")
+    tallies = {
+        "current_rows": count,
+        "unmatched": F.when(copies.isNull(), count),
+        "extra_rows": count * (copies - 1),
+    }
+    return alike.agg(*(F.zeroifnull(F.sum(value)).alias(name) for name, value in tallies.items()))

@@ -72,5 +72,4 @@ def crm_normalize_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    records = crm.with_all_members(read_table(spark, data_dir, "crm_records"))
-    return records.select("record_seq", "object_name", F.inline("members"))
+    return crm.all_members(read_table(spark, data_dir, "crm_records"))

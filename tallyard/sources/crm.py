@@ -8,6 +8,7 @@ is moreover the boolean false. Parsed members are the tagged values of
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,12 +43,8 @@ class CrmExport:
         own = records.where(F.col("object_name") == definition.query)
         parsed = with_members(own, [field.source_name for field in fields])
         values = F.array(*(member(field.source_name) for field in fields))
-        flat = with_column_once(
-            parsed.where(is_live() | ~is_readable()),
-            "texts",
-            F.transform(values, json_values.flattened),
-        )
-        return flat.selectExpr(
+        wanted = parsed.where(is_live() | ~is_readable()).withColumn("values", values)
+        return with_column_once(wanted, "texts", _flattened_values()).selectExpr(
             *(f"texts[{index}] AS `{field.name}`" for index, field in enumerate(fields)),
             SEQUENCE,
             PAYLOAD,
@@ -55,6 +52,11 @@ class CrmExport:
         )
 
 
+@cache
+def _flattened_values() -> Column:
+    return F.transform("values", json_values.flattened)
+
+
 def with_members(records: DataFrame, members: Sequence[str]) -> DataFrame:
     """Parse each payload once, with a declared schema of ``members`` and the soft-delete flag."""
     names = dict.fromkeys(json_values.tagged_name(name) for name in (*members, DELETED))
@@ -75,21 +77,18 @@ def is_live() -> Column:
     return member(DELETED) == json_values.FALSE
 
 
-def with_all_members(records: DataFrame, live_only: bool = False) -> DataFrame:
-    """The readable records of any layout, with ``members``: an array of (``field``, ``value``)."""
-
-    def named(entry: Column) -> Column:
-        field = json_values.as_text(entry["key"])
-        return F.struct(field.alias("field"), entry["value"].alias("value"))
-
+def all_members(records: DataFrame, live_only: bool = False) -> DataFrame:
+    """A row with ``field`` and ``value`` for each member of each readable record, of any layout."""
     schema = MapType(StringType(), StringType())
     parsed = with_json_object(records, "record", json_values.tag(F.col(PAYLOAD)), schema)
-    members = F.transform(last_entries(F.col("record")), named)
-    readable = with_column_once(parsed.where(is_readable()), "members", members).drop("record")
-    if not live_only:
-        return readable
-    undeleted = F.struct(F.lit(DELETED).alias("field"), F.lit(json_values.FALSE).alias("value"))
-    return readable.where(F.array_contains("members", undeleted))
+    listed = with_column_once(parsed.where(is_readable()), "members", last_entries(F.col("record")))
+    if live_only:
+        flag, false = F.lit(json_values.tagged_name(DELETED)), F.lit(json_values.FALSE)
+        undeleted = F.struct(flag.alias("key"), false.alias("value"))
+        listed = listed.where(F.array_contains("members", undeleted))
+    members = listed.select(SEQUENCE, "object_name", F.inline("members"))
+    field = json_values.as_text(F.col("key")).alias("field")
+    return members.select(SEQUENCE, "object_name", field, "value")
 
 
 def read_pages(spark: SparkSession, folder: str) -> DataFrame:
