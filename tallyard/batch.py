@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
@@ -34,6 +34,17 @@ class Batch:
         start = start.replace(microsecond=0)
         return cls(start.strftime(BATCH_ID_FORMAT), start, as_of or start.date())
 
+    def days_before(self, days: int) -> Batch:
+        """The same load as it ran some days earlier."""
+        shift = timedelta(days=days)
+        earlier = Batch.starting(self.loaded_at - shift, self.as_of - shift)
+        return replace(earlier, grace_days=self.grace_days, all_runs=self.all_runs)
+
+    def month_start(self, months_back: int) -> date:
+        """The first day of the month that lies ``months_back`` before the as-of date's."""
+        year, month = divmod(self.as_of.year * 12 + self.as_of.month - 1 - months_back, 12)
+        return date(year, month + 1, 1)
+
     @property
     def run_condition(self) -> str:
         """The condition on ``commission_runs``, as SQL that Spark and databases both accept."""

@@ -131,8 +131,9 @@ def _stream(args: Namespace) -> None:
     if args.job == "crm":
         stream = crm_copy.keep_crm_copy(arriving("crm_records"), output, every=every)
     elif args.job == "items":
-        items = arriving("commission_items")
-        stream = staging.stage_arriving_items(items, args.data, output, as_of=args.as_of, every=every)
+        stream = staging.stage_arriving_items(
+            arriving("commission_items"), args.data, output, as_of=args.as_of, every=every
+        )
     elif args.job == "rep-totals":
         stream = rep_totals.keep_rep_totals(arriving("commission_items"), output, every=every)
     elif args.job == "referral-match":

@@ -86,7 +86,7 @@ def is_typed_missing(text: Column) -> Column:
 
 
 def is_typed_invalid(text: Column) -> Column:
-    """Whether hand-typed text is present but no amount, like ``$1,200.00``, ``1_000`` or ``tbd``."""
+    """Whether hand-typed text is present but no amount, like ``$1,200.00`` or ``tbd``."""
     return text.isNotNull() & ~_is_typed(text, f"{_NUMERAL}|nan")
 
 

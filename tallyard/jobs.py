@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from tallyard.plans.analytics import audits, earnings, estimates, months
-from tallyard.plans.history import runs
+from tallyard.plans.history import adjustments, runs
 from tallyard.plans.matching import crosswalk, enrichment, families, views
 from tallyard.plans.models import adjusted_rates, forecast
 from tallyard.plans.payouts import ledger, referrals
@@ -38,6 +38,7 @@ _JOBS = (
     crm_checks.crm_page_completeness,
     crm_checks.crm_schema_drift,
     crm_checks.crm_primary_key_check,
+    crm_checks.crm_outdated_records,
     crm_checks.crm_dangling_references,
     rejects.warehouse_rejects,
     rejects.crm_rejects,
@@ -60,7 +61,9 @@ _JOBS = (
     latest.latest_load_report,
     latest.latest_load_summary,
     past_loads.load_metrics_history,
+    past_loads.load_volume_drops,
     past_loads.execution_log_summary,
+    adjustments.superseded_adjustments,
     runs.run_history_backfill,
     runs.staging_snapshot_diff,
     ledger.unified_commission_ledger,
@@ -71,6 +74,7 @@ _JOBS = (
     audits.chargeback_matching,
     audits.duplicate_payment_suspects,
     audits.commission_rate_outliers,
+    audits.item_balance_audit,
     earnings.supplier_product_rollup,
     earnings.top_reps_per_run,
     estimates.approx_active_accounts,

@@ -105,7 +105,7 @@ def _reject_repeated_keys(screened: DataFrame, key: str) -> DataFrame:
     reason = F.when(earlier.isNotNull(), "duplicate_key").otherwise(F.col("reject_reason"))
     return (
         screened.withColumn("repeats_seq", earlier_in(lane))
-        .withColumn("repeats_seq", earlier_in(final))
+        .withColumn("repeats_seq", F.coalesce(earlier, earlier_in(final)))
         .withColumn("reject_reason", reason)
     )
 

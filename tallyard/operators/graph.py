@@ -67,8 +67,8 @@ def with_component(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
     while size:
         leaders = checkpoint(_choose_leaders(remaining, seed=len(merges)))
         merges.append(leaders)
-        contracted = _relabel(_relabel(remaining, "low", leaders), "high", leaders)
-        remaining, size = checkpoint_and_count(_simple(contracted))
+        shrunk = _relabel(_relabel(remaining, "low", leaders), "high", leaders)
+        remaining, size = checkpoint_and_count(_simple(shrunk))
 
     labelled = rows.withColumn("component", F.col(node))
     if not merges:
@@ -89,9 +89,10 @@ def _simple(edges: DataFrame) -> DataFrame:
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
     """For each ``member`` of the graph, the ``leader``: itself or a neighbour, by lowest hash."""
-    bids = [F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("node")) for end in edges.columns]
+    ends = edges.columns
+    bids = [F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("node")) for end in ends]
     return (
-        edges.select(F.explode(F.array(*edges.columns)).alias("member"), F.least(*bids).alias("bid"))
+        edges.select(F.explode(F.array(*ends)).alias("member"), F.least(*bids).alias("bid"))
         .groupBy("member")
         .agg(F.min("bid")["node"].alias("leader"))
     )

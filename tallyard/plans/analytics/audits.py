@@ -1,18 +1,31 @@
-"""Items that deserve a second look: reversals, double payments and odd rates."""
+"""Items that deserve a second look: reversals, double payments, odd rates and wrong sums."""
 
 from __future__ import annotations
 
 from decimal import Decimal
+from functools import reduce
+from operator import add
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyard.functions.money import cents
+from tallyard.functions.money import TOTAL_TYPE, cents
 from tallyard.operators.columns import with_column_once
 from tallyard.operators.joins import skew_join
 from tallyard.operators.ordered import as_of_join, lower_median
 from tallyard.sources.files import read_table
 
+# How an item's money is shared out: each amount must equal the sum of its parts.
+SHARES = {
+    "raw_sales_commission": ("sales_commission", "referral_deduction"),
+    "gross_commission": (
+        "sales_commission",
+        "referral_deduction",
+        "referral_override",
+        "gross_profit",
+    ),
+}
+
 
 def chargeback_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tie each negative item to the latest earlier item of its account and product that it undoes.
@@ -94,7 +107,8 @@ def commission_rate_outliers(
     items = read_table(spark, data_dir, "commission_items").where(
         "commission_item_net_billed > 0 AND product_key IS NOT NULL"
     )
-    paid = with_column_once(items, "paid_rate", rate.cast("decimal(22,4)")).dropna(subset="paid_rate")
+    rated = with_column_once(items, "paid_rate", rate.cast("decimal(22,4)"))
+    paid = rated.dropna(subset="paid_rate")
     # Rates have four decimal places, so a bucket of width 1 holds at most 10,000 distinct ones.
     medians = lower_median(paid, ["product_key"], "paid_rate", buckets=[F.floor("paid_rate")])
     deviation = F.col("paid_rate") - F.col("median")
@@ -109,3 +123,27 @@ def commission_rate_outliers(
             F.when(deviation < 0, "under").otherwise("over").alias("direction"),
         )
     )
+
+
+def item_balance_audit(
+    spark: SparkSession, data_dir: str, *, tolerance: Decimal = Decimal("0.02")
+) -> DataFrame:
+    """Items on which an amount differs from the sum of its shares by more than rounding explains.
+
+    A missing or implausible amount counts as 0, because that is what every total makes of it.
+    """
+
+    def balance(whole: str, parts: tuple[str, ...]) -> Column:
+        shared = reduce(add, map(F.col, parts)).cast(TOTAL_TYPE).alias("shared")
+        stated = F.col(whole).cast(TOTAL_TYPE).alias("stated")
+        return F.struct(F.lit(whole).alias("amount"), stated, shared)
+
+    names = {name for whole, parts in SHARES.items() for name in (whole, *parts)}
+    balances = F.array(*(balance(whole, parts) for whole, parts in SHARES.items()))
+    return (
+        read_table(spark, data_dir, "commission_items")
+        .withColumns({name: F.zeroifnull(cents(f"commission_item_{name}")) for name in names})
+        .select("commission_item_id", "run_key", F.inline(balances))
+        .withColumn("difference", F.col("stated") - F.col("shared"))
+        .where(F.abs("difference") > tolerance)
+    )

@@ -1,5 +1,6 @@
 WITH in_cents AS (
-    SELECT *, (gross::DECIMAL(24,2) * 100)::HUGEINT AS g, (billed::DECIMAL(24,2) * 100)::HUGEINT AS b
+    SELECT *, (gross::DECIMAL(24,2) * 100)::HUGEINT AS g,
+           (billed::DECIMAL(24,2) * 100)::HUGEINT AS b
     FROM {rounded_items}
     WHERE product_key IS NOT NULL AND billed > 0 AND gross IS NOT NULL
 ), rates AS (

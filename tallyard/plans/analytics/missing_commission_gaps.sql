@@ -1,6 +1,7 @@
 WITH paid AS (
     SELECT account_key, product_key, run_month, @total(gross) AS commission,
-           lead(run_month) OVER (PARTITION BY account_key, product_key ORDER BY run_month) AS resumed
+           lead(run_month) OVER (PARTITION BY account_key, product_key ORDER BY run_month)
+               AS resumed
     FROM {rounded_items}
     WHERE account_key IS NOT NULL AND product_key IS NOT NULL AND run_month IS NOT NULL
     GROUP BY account_key, product_key, run_month

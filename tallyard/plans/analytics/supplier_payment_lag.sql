@@ -1,8 +1,10 @@
 WITH billed_in AS (
     SELECT *, CASE
         WHEN regexp_full_match(bill_month, '\d{4}-\d\d') THEN bill_month
-        WHEN regexp_full_match(bill_month, '\d\d/\d{4}') THEN bill_month[4:] || '-' || bill_month[:2]
-        WHEN regexp_full_match(bill_month, '\d{6}') THEN bill_month[:4] || '-' || bill_month[5:]
+        WHEN regexp_full_match(bill_month, '\d\d/\d{4}')
+        THEN bill_month[4:] || '-' || bill_month[:2]
+        WHEN regexp_full_match(bill_month, '\d{6}')
+        THEN bill_month[:4] || '-' || bill_month[5:]
     END AS iso_month
     FROM {rounded_items}
 )

@@ -7,11 +7,20 @@ from pyspark.sql import functions as F
 
 from tallyard.functions import money
 from tallyard.operators.groups import greatest_per_key
+from tallyard.operators.joins import stack
 from tallyard.sinks.keyed import KeyedTable
 from tallyard.sinks.table import Table
+from tallyard.sources.files import read_table
 
 # The latest time wins. The other columns only break ties, so that arrival order never decides.
-VERSION_ORDER = ("last_modified", "sales_commission", "run_key", "agency_key", "supplier_key", "note")
+VERSION_ORDER = (
+    "last_modified",
+    "sales_commission",
+    "run_key",
+    "agency_key",
+    "supplier_key",
+    "note",
+)
 
 
 class CurrentAdjustments:
@@ -22,21 +31,47 @@ class CurrentAdjustments:
 
     def merge(self, adjustments: DataFrame, batch_id: str) -> None:
         """Merge rows of ``commission_adjustments``. Older versions and repeats change nothing."""
-        commission = money.typed_number(F.col("commission_adjustment_sales_commission"))
-        versions = adjustments.select(
-            "commission_adjustment_id",
-            "run_key",
-            "agency_key",
-            "supplier_key",
-            commission.alias("sales_commission"),
-            F.col("commission_adjustment_note").alias("note"),
-            F.col("commission_adjustment_last_modified").alias("last_modified"),
-        )
-        self._table.merge(versions, batch_id)
+        self._table.merge(_versions(adjustments), batch_id)
 
     def read(self) -> DataFrame:
         return self._table.read()
 
 
+def superseded_adjustments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run and agency, how much commission stands in copies and outdated adjustment versions.
+
+    Staging keeps every version of an adjustment, so statements are off by this much.
+    """
+    versions = _versions(read_table(spark, data_dir, "commission_adjustments"))
+    # All rows less the newest of each id leaves the superseded ones, without joining the two.
+    signed = stack(
+        [
+            versions.withColumn("sign", F.lit(1)),
+            _newest_versions(versions).withColumn("sign", F.lit(-1)),
+        ]
+    )
+    return (
+        signed.groupBy("run_key", "agency_key")
+        .agg(
+            F.sum("sign").alias("superseded_rows"),
+            money.total(F.col("sales_commission") * F.col("sign")).alias("superseded_commission"),
+        )
+        .where("superseded_rows > 0")
+    )
+
+
+def _versions(adjustments: DataFrame) -> DataFrame:
+    commission = money.typed_number(F.col("commission_adjustment_sales_commission"))
+    return adjustments.select(
+        "commission_adjustment_id",
+        "run_key",
+        "agency_key",
+        "supplier_key",
+        commission.alias("sales_commission"),
+        F.col("commission_adjustment_note").alias("note"),
+        F.col("commission_adjustment_last_modified").alias("last_modified"),
+    )
+
+
 def _newest_versions(versions: DataFrame) -> DataFrame:
     return greatest_per_key(versions, ["commission_adjustment_id"], F.struct(*VERSION_ORDER))

@@ -73,7 +73,8 @@ class IncrementalLoad:
     def _append(self, name: str, rows: DataFrame, mark: datetime, load_no: int) -> datetime:
         """Store the rows after ``mark``, and return the time up to which the source is loaded."""
         changed_at = F.col(TIMED_SOURCES[name][0])
-        new = rows.where(changed_at > wall_clock_literal(mark)).withColumn("load_no", F.lit(load_no))
+        is_new = changed_at > wall_clock_literal(mark)
+        new = rows.where(is_new).withColumn("load_no", F.lit(load_no))
         seen = Observation()
         observed = new.observe(seen, F.max(changed_at).cast("string").alias("latest"))
         self.table(name).put(f"after {mark}", observed)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from dataclasses import replace
-from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +14,6 @@ from tallyard.plans.staging.live import ITEMS, LiveStaging
 from tallyard.sinks.table import Table, output_table
 from tallyard.sources.files import read_table
 
-WEEK_BEFORE = Batch.starting(datetime(2025, 6, 30, 5))
 COMMISSION = "commission_item_sales_commission"
 
 
@@ -23,19 +21,20 @@ def run_history_backfill(
     spark: SparkSession,
     data_dir: str,
     *,
-    backfill: Batch = WEEK_BEFORE,
+    backfill: Batch | None = None,
     batch: Batch = DEFAULT_BATCH,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Keep a history of the items of all runs, and give its rows and commission per run.
 
     A history that doesn't exist yet is first backfilled with the items known when ``backfill``
-    started. Then ``batch`` replaces the current runs; the files of the others aren't touched.
+    started, by default a week before ``batch``. Then ``batch`` replaces the current runs; the files
+    of the others aren't touched.
     """
     history = output_table(spark, output_dir, "commission_item_history")
     if not history.exists():
-        everything = LiveStaging.as_it_was(spark, data_dir, replace(backfill, all_runs=True))
-        history.put_by("run_key", everything.read(ITEMS))
+        backfill = replace(backfill or batch.days_before(7), all_runs=True)
+        history.put_by("run_key", LiveStaging.as_it_was(spark, data_dir, backfill).read(ITEMS))
     tonight = LiveStaging(spark, data_dir, batch).read(ITEMS)
     history.put_by("run_key", tonight, replacing=_stored_current_runs(history, data_dir, batch))
     return (
@@ -57,11 +56,14 @@ def staging_snapshot_diff(
     spark: SparkSession,
     data_dir: str,
     *,
-    earlier: Batch = WEEK_BEFORE,
+    earlier: Batch | None = None,
     batch: Batch = DEFAULT_BATCH,
 ) -> DataFrame:
-    """The staged items that appeared, vanished or changed between two full refreshes."""
-    old = LiveStaging.as_it_was(spark, data_dir, earlier).read(ITEMS)
+    """The staged items that appeared, vanished or changed between two full refreshes.
+
+    The ``earlier`` one is by default a week before ``batch``.
+    """
+    old = LiveStaging.as_it_was(spark, data_dir, earlier or batch.days_before(7)).read(ITEMS)
     return changed_items(old, LiveStaging(spark, data_dir, batch).read(ITEMS))
 
 

@@ -47,7 +47,9 @@ def crm_id_crosswalk(
         for name, (_, table, column) in ID_COLUMNS.items()
     )
     records = stack(
-        staging.read(crm_table(name)).selectExpr(f"'{name}' AS object_name", "id", f"{column} AS value")
+        staging.read(crm_table(name)).selectExpr(
+            f"'{name}' AS object_name", "id", f"{column} AS value"
+        )
         for name, (column, _, _) in ID_COLUMNS.items()
     )
     wanted = warehouse_ids.dropna().distinct().withColumn("key", ids.folded(F.col("warehouse_id")))

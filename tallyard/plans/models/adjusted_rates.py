@@ -7,14 +7,13 @@ the items are read once, and the optimiser iterates over a few thousand rows.
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyard.batch import DEFAULT_BATCH, Batch
 from tallyard.functions.money import is_plausible
 from tallyard.scratch import checkpoint_and_count
 from tallyard.sources.files import read_table
@@ -28,17 +27,19 @@ BANDS_PER_DOUBLING = 2
 # Bills beyond about 16,000 are all alike; a mistyped amount mustn't make the model certain.
 LARGEST_BAND = 28
 REGULARISATION = 0.01
+TOLERANCE = 1e-4
 
 
 def adjusted_rate_model(
-    spark: SparkSession, data_dir: str, *, scored_from: date = date(2025, 5, 1)
+    spark: SparkSession, data_dir: str, *, batch: Batch = DEFAULT_BATCH, months_back: int = 2
 ) -> DataFrame:
-    """Train on the runs before ``scored_from``, and give each later item's chance of a set rate.
+    """Give each recent item's chance of a hand-set rate, as learned from all earlier runs.
 
-    Without any item to learn from, every chance is one half.
+    Recent are the runs from ``months_back`` months before the batch's as-of date on. Without any
+    item to learn from, every chance is one half.
     """
     items = _sized_items(spark, data_dir)
-    is_recent = F.col("run_first_day_of_month") >= scored_from
+    is_recent = F.col("run_first_day_of_month") >= batch.month_start(months_back)
     label = F.col("is_adjusted_rate").cast("double").alias("label")
     per_rep = (
         items.where(~is_recent & F.col("is_adjusted_rate").isNotNull())
@@ -62,7 +63,9 @@ def _fit(examples: DataFrame) -> LogisticRegressionModel:
     stages = [
         OneHotEncoder(inputCols=CATEGORIES, outputCols=encoded, dropLast=False),
         VectorAssembler(inputCols=[*encoded, *NUMBERS], outputCol="features"),
-        LogisticRegression(family="binomial", weightCol="weight", regParam=REGULARISATION, tol=1e-4),
+        LogisticRegression(
+            family="binomial", weightCol="weight", regParam=REGULARISATION, tol=TOLERANCE
+        ),
     ]
     return Pipeline(stages=stages).fit(examples).stages[-1]
 

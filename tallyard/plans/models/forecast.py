@@ -9,12 +9,13 @@ months are forecast the same way.
 
 from __future__ import annotations
 
-from datetime import date
 from itertools import product
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyard.batch import DEFAULT_BATCH, Batch
+from tallyard.functions.times import month_number
 from tallyard.plans.analytics.months import dated_items, monthly_commission
 from tallyard.scratch import checkpoint
 
@@ -27,10 +28,13 @@ BLENDS = [blend for blend in product((1.0, 0.5, 0.0), repeat=3) if sum(blend) <=
 
 
 def account_commission_forecast(
-    spark: SparkSession, data_dir: str, *, month: date = date(2025, 6, 1)
+    spark: SparkSession, data_dir: str, *, batch: Batch = DEFAULT_BATCH
 ) -> DataFrame:
-    """What each recently active account should bring in ``month``, beside what has arrived."""
-    age = month.year * 12 + month.month - 1 - F.col("month")
+    """What each recently active account should bring in the open month, beside what has arrived.
+
+    The open month is the one before the batch's as-of date, whose statements are still coming in.
+    """
+    age = month_number(F.lit(batch.month_start(1))) - F.col("month")
     items = dated_items(spark, data_dir, "account_key")
     recent = items.where(age.between(0, BACKTEST_MONTHS + max(LAGS)))
     # At most ten entries per account: its commission by age in months.

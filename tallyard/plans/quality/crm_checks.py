@@ -101,6 +101,35 @@ def crm_primary_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return versions.where("id IS NULL OR records > 1").withColumn("problem", problem)
 
 
+def crm_outdated_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ids whose first live record has since been changed or deleted in the CRM.
+
+    The full refresh prefers the record that landed first, and a deletion removes nothing, so these
+    are the ids for which staging can show what the CRM no longer does.
+    """
+    versions = crm.versions(read_table(spark, data_dir, "crm_records"))
+    landed = F.when(~F.col("is_deleted"), F.struct("record_seq", "modified_at"))
+    return (
+        versions.where("reject_reason IS NULL")
+        .groupBy("object_name", "id")
+        .agg(
+            F.min(landed).alias("first"),
+            F.max(F.struct("modified_at", "record_seq", "is_deleted")).alias("newest"),
+        )
+        .where("first IS NOT NULL")
+        .where("newest.is_deleted OR newest.modified_at IS DISTINCT FROM first.modified_at")
+        .selectExpr(
+            "object_name",
+            "id",
+            "first.record_seq AS first_seq",
+            "first.modified_at AS first_modified_at",
+            "newest.record_seq AS newest_seq",
+            "newest.modified_at AS newest_modified_at",
+            "if(newest.is_deleted, 'deleted', 'changed') AS problem",
+        )
+    )
+
+
 def crm_dangling_references(
     spark: SparkSession, data_dir: str, *, staging: Staging | None = None
 ) -> DataFrame:

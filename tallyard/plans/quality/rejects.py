@@ -109,7 +109,10 @@ def extract_row_conservation(
         .agg(
             F.sum("source_rows").alias("source_rows"),
             (F.sum("source_rows") - F.sum("current_rows")).alias("not_current"),
-            *(F.sum(name).alias(name) for name in ("unmatched", "extra_rows", "extracted", "rejected")),
+            F.sum("unmatched").alias("unmatched"),
+            F.sum("extra_rows").alias("extra_rows"),
+            F.sum("extracted").alias("extracted"),
+            F.sum("rejected").alias("rejected"),
             (F.sum("extracted") - F.sum("rejected")).alias("staged"),
         )
     )

@@ -90,7 +90,8 @@ def _orphan_keys(warehouse: FileWarehouse, table: str, keys: tuple[str, ...]) ->
 
     def known_values(key: str) -> DataFrame:
         target, column = KEY_TARGETS[key]
-        return warehouse.table(target).selectExpr(f"'{key}' AS column_name", f"{column} AS key_value")
+        values = warehouse.table(target)
+        return values.selectExpr(f"'{key}' AS column_name", f"{column} AS key_value")
 
     value = ["column_name", "key_value"]
     used = warehouse.table(table).unpivot([], list(keys), *value).groupBy(*value).count()
@@ -108,15 +109,14 @@ def run_window_status(
     spark: SparkSession, data_dir: str, *, batch: Batch = DEFAULT_BATCH
 ) -> DataFrame:
     """Per run, whether the batch takes it, what it holds and what was added after it closed."""
-    runs = read_table(spark, data_dir, "commission_runs")
-    items = skew_join(read_table(spark, data_dir, "commission_items"), runs, "run_key")
+    table = FileWarehouse(spark, data_dir).table
+    runs = table("commission_runs")
+    items = skew_join(table("commission_items"), runs, "run_key")
     is_late = "if(commission_item_date_added > run_date_closed, 1, NULL) AS items_after_close"
     lines = [
         items.selectExpr("run_key", "1 AS item_rows", is_late),
-        read_table(spark, data_dir, "referral_payments").selectExpr("run_key", "1 AS referral_rows"),
-        read_table(spark, data_dir, "commission_adjustments").selectExpr(
-            "run_key", "1 AS adjustment_rows"
-        ),
+        table("referral_payments").selectExpr("run_key", "1 AS referral_rows"),
+        table("commission_adjustments").selectExpr("run_key", "1 AS adjustment_rows"),
     ]
     counts = ("item_rows", "referral_rows", "adjustment_rows", "items_after_close")
     contents = stack(lines).groupBy("run_key").agg(*(F.count(name).alias(name) for name in counts))
@@ -129,7 +129,8 @@ def run_window_status(
     )
     return (
         runs.join(contents, "run_key", "left")
-        .select("run_key", "run_ym", status.alias("status"), is_current.alias("is_current"), *counts)
+        .withColumns({"status": status, "is_current": is_current})
+        .select("run_key", "run_ym", "status", "is_current", *counts)
         .fillna(0, counts)
     )
 

@@ -48,8 +48,9 @@ def load_kpi_trend(
     figures = checkpoint(key_figures(metrics.parse_documents(history)).drop("metrics_timestamp"))
     volume = F.col("current_volume")
     counted = figures.withColumns({"volume": volume.cast("decimal(28,0)"), "loads": F.lit(1)})
-    day = F.substring("batch_id", 1, len("yyyyMMdd"))
-    running = with_preceding(counted, ["volume", "loads"], SUM, order=["batch_id"], buckets=[day])
+    running = with_preceding(
+        counted, ["volume", "loads"], SUM, order=["batch_id"], buckets=[metrics.batch_day()]
+    )
 
     average = F.col("preceding_volume").cast("double") / F.col("preceding_loads")
     is_above = F.col("volume") * F.col("preceding_loads") > F.col("preceding_volume")

@@ -11,7 +11,7 @@ from tallyard.functions.ratios import percent_of_rows
 from tallyard.functions.times import seconds_between
 from tallyard.operators.joins import stack
 from tallyard.operators.ordered import MAX, with_preceding
-from tallyard.scratch import new_folder
+from tallyard.scratch import checkpoint, new_folder
 from tallyard.sinks.table import output_table
 from tallyard.sources import metrics
 from tallyard.sources.files import read_table
@@ -53,6 +53,33 @@ def load_metrics_history(
     return stored.read()
 
 
+def load_volume_drops(
+    spark: SparkSession, data_dir: str, *, history: DataFrame | None = None, drop_pct: float = 50
+) -> DataFrame:
+    """Queries that returned far fewer rows than in the last load before that had any.
+
+    A cut-short extract loads without an error and at a success rate of 100%, so only its volume
+    gives it away.
+    """
+    history = history or read_table(spark, data_dir, "load_history")
+    query, volume = ["source", "query_name"], F.col("rows_queried")
+    counts = metrics.query_counts(metrics.parse_documents(history))
+    filled = F.when(volume > 0, F.struct("batch_id", "rows_queried"))
+    volumes = checkpoint(counts.select("batch_id", *query, volume, filled.alias("load")))
+    compared = with_preceding(
+        volumes, ["load"], MAX, keys=query, order=["batch_id"], buckets=[metrics.batch_day()]
+    )
+    before = F.col("preceding_load.rows_queried")
+    return compared.select(
+        "batch_id",
+        *query,
+        volume,
+        F.col("preceding_load.batch_id").alias("previous_batch_id"),
+        before.alias("previous_rows"),
+        ((before - volume) * 100.0 / before).alias("drop_pct"),
+    ).where(F.col("drop_pct") >= drop_pct)
+
+
 def execution_log_summary(
     spark: SparkSession, data_dir: str, *, history: DataFrame | None = None
 ) -> DataFrame:

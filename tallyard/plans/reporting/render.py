@@ -7,6 +7,13 @@ from html import escape
 
 from pyspark.sql import Row
 
+_PAGE = """<!DOCTYPE html>
+<meta charset="utf-8">
+<title>{title}</title>
+<h1>{title}</h1>
+{body}
+"""
+
 
 def html_page(name: str, lines: Sequence[Row], if_empty: str) -> str:
     """A complete page with the lines as a table, or with a notice if there are none."""
@@ -20,7 +27,7 @@ def html_page(name: str, lines: Sequence[Row], if_empty: str) -> str:
         rows = "".join(table_row("td", map(_cell, line)) for line in lines)
         body = f'<table border="1" cellpadding="6" cellspacing="0">\n{head}{rows}</table>'
     title = escape(_heading(name))
-    return f'<!DOCTYPE html>\n<meta charset="utf-8">\n<title>{title}</title>\n<h1>{title}</h1>\n{body}\n'
+    return _PAGE.format(title=title, body=body)
 
 
 def markdown_table(lines: Sequence[Row]) -> str:

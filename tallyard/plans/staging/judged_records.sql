@@ -25,7 +25,8 @@ WITH widths (object_name, member, width) AS (
     FROM {parsed_records}
     WHERE record IS NULL OR NOT is_deleted
 ), firsts AS (
-    SELECT *, min(record_seq) FILTER (fault IS NULL) OVER (PARTITION BY object_name, id) AS first_seq
+    SELECT *, min(record_seq) FILTER (fault IS NULL) OVER (PARTITION BY object_name, id)
+               AS first_seq
     FROM checked
 )
 SELECT *, coalesce(fault, CASE WHEN record_seq > first_seq THEN 'duplicate_key' END) AS reason

@@ -4,7 +4,8 @@ WITH crm_queries (object_name) AS (
 ), counts (source, prefix, query_name, rows_queried, rows_inserted) AS (
     SELECT 'redshift', 'stg_', query_name, extracted, staged FROM {extract_row_conservation}
     UNION ALL
-    SELECT 'salesforce', 'stg_sf_', object_name, count(record), count(record) FILTER (reason IS NULL)
+    SELECT 'salesforce', 'stg_sf_', object_name,
+           count(record), count(record) FILTER (reason IS NULL)
     FROM crm_queries LEFT JOIN {judged_records} USING (object_name)
     GROUP BY object_name
 )

@@ -76,8 +76,9 @@ def refresh(
             area.spark, lambda entry: _extract(entry, sources, area, batch, resuming), entries
         )
     except Exception as error:
-        finish(FAILED, 0, _describe(error))
-        raise RefreshFailed(f"batch {batch.batch_id} changed nothing: {_describe(error)}") from error
+        message = _describe(error)
+        finish(FAILED, 0, message)
+        raise RefreshFailed(f"batch {batch.batch_id} changed nothing: {message}") from error
 
     outcomes = in_parallel(
         area.spark,
@@ -94,7 +95,8 @@ def refresh(
 
 def faults(outcomes: Sequence[Outcome]) -> str | None:
     """What went wrong with single entries, in one line; None if nothing did."""
-    return "; ".join(f"{each.entry.name}: {each.message}" for each in outcomes if each.message) or None
+    messages = [f"{each.entry.name}: {each.message}" for each in outcomes if each.message]
+    return "; ".join(messages) or None
 
 
 def counts_by_source(outcomes: Sequence[Outcome]) -> dict[str, dict[str, dict[str, int]]]:

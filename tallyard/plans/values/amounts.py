@@ -83,7 +83,8 @@ def _monitor(rows: DataFrame, table: str) -> DataFrame:
     profiles = [
         _value_counts(field.name)
         for field in rows.schema
-        if isinstance(field.dataType, FractionalType) and names.mentions(field.name, MONITORED_WORDS)
+        if isinstance(field.dataType, FractionalType)
+        and names.mentions(field.name, MONITORED_WORDS)
     ]
     counted = rows.agg(F.array(*profiles).alias("columns"))
     return counted.select(F.lit(table).alias("table_name"), F.inline("columns"))

@@ -11,7 +11,7 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # The rows of a hot key are alike and compress well, so their partition looks smaller than it is.
+    # A hot key's rows are alike and compress well, so their partition looks smaller than it is.
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "96m",
     # Beyond 2,000 shuffle partitions Spark reports average block sizes, which would hide a hot

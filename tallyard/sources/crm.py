@@ -17,9 +17,11 @@ from pyspark.sql.types import MapType, StringType, StructField, StructType
 from tallyard.batch import Batch
 from tallyard.catalog import Definition
 from tallyard.functions import json_values
+from tallyard.functions.times import parse_wall_clock
 from tallyard.operators.columns import with_column_once
 from tallyard.operators.conform import PAYLOAD, SEQUENCE, UNREADABLE
 from tallyard.operators.documents import last_entries, with_json_object
+from tallyard.operators.groups import greatest_per_key
 from tallyard.sources.files import read_table
 
 ID, DELETED, CREATED, MODIFIED = "Id", "IsDeleted", "CreatedDate", "SystemModstamp"
@@ -77,6 +79,35 @@ def is_live() -> Column:
     return member(DELETED) == json_values.FALSE
 
 
+def versions(records: DataFrame) -> DataFrame:
+    """Each record as a version of its id, with its time of change and whether it is a deletion.
+
+    ``reject_reason`` is set unless the record has a text id and a boolean delete flag.
+    """
+    record_id = json_values.as_text(member(ID))
+    is_deleted = json_values.as_boolean(member(DELETED))
+    reason = (
+        F.when(~is_readable(), "unreadable")
+        .when(record_id.isNull(), "null_key")
+        .when(is_deleted.isNull(), "no_delete_flag")
+    )
+    return with_members(records, [ID, MODIFIED]).select(
+        "object_name",
+        record_id.alias("id"),
+        SEQUENCE,
+        parse_wall_clock(json_values.as_text(member(MODIFIED))).alias("modified_at"),
+        PAYLOAD,
+        is_deleted.alias("is_deleted"),
+        reason.alias("reject_reason"),
+    )
+
+
+def newest(record_versions: DataFrame) -> DataFrame:
+    """The last changed version of each id. No time is oldest, and a tie goes to the last landed."""
+    recency = F.struct("modified_at", SEQUENCE)
+    return greatest_per_key(record_versions, ["object_name", "id"], recency)
+
+
 def all_members(records: DataFrame, live_only: bool = False) -> DataFrame:
     """A row with ``field`` and ``value`` for each member of each readable record, of any layout."""
     schema = MapType(StringType(), StringType())

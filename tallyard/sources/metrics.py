@@ -61,3 +61,8 @@ def query_counts(documents: DataFrame) -> DataFrame:
 def count_of(source: str, query: str, count: str) -> Column:
     """One count of a parsed document; 0 if the source, the query or the count is missing."""
     return F.coalesce(F.col("document.sources")[source][query][count], F.lit(0))
+
+
+def batch_day() -> Column:
+    """The day in a ``batch_id``. Ids are unique seconds, so a day has at most 86,400 loads."""
+    return F.substring("batch_id", 1, len("yyyyMMdd"))

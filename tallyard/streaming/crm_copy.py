@@ -3,11 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tallyard.functions import json_values
-from tallyard.functions.times import parse_wall_clock
-from tallyard.operators.groups import greatest_per_key
 from tallyard.sinks.keyed import KeyedTable
 from tallyard.sinks.table import Table
 from tallyard.sources import crm
@@ -21,11 +17,11 @@ def keep_crm_copy(records: DataFrame, folder: str, *, every: str | None = None)
     bring it back. Records without a text id or a boolean delete flag are quarantined.
     """
     spark = records.sparkSession
-    copy = KeyedTable(Table(spark, f"{folder}/records"), _newest_versions)
+    copy = KeyedTable(Table(spark, f"{folder}/records"), crm.newest)
     quarantine = Table(spark, f"{folder}/quarantine")
 
     def store(arrived: DataFrame, number: int) -> None:
-        parsed = _parse(arrived).persist()
+        parsed = crm.versions(arrived).persist()
         try:
             quarantine.put(str(number), parsed.dropna(subset="reject_reason"))
             copy.merge(parsed.where("reject_reason IS NULL").drop("reject_reason"), str(number))
@@ -37,26 +33,3 @@ def keep_crm_copy(records: DataFrame, folder: str, *, every: str | None = None)
 
     wanted = records.select("object_name", "record_seq", "payload")
     return RunningStream(start(wanted, store, folder, every), read)
-
-
-def _parse(records: DataFrame) -> DataFrame:
-    record_id = json_values.as_text(crm.member(crm.ID))
-    is_deleted = json_values.as_boolean(crm.member(crm.DELETED))
-    reason = (
-        F.when(~crm.is_readable(), "unreadable")
-        .when(record_id.isNull(), "null_key")
-        .when(is_deleted.isNull(), "no_delete_flag")
-    )
-    return crm.with_members(records, [crm.ID, crm.MODIFIED]).select(
-        "object_name",
-        record_id.alias("id"),
-        "record_seq",
-        parse_wall_clock(json_values.as_text(crm.member(crm.MODIFIED))).alias("modified_at"),
-        "payload",
-        is_deleted.alias("is_deleted"),
-        reason.alias("reject_reason"),
-    )
-
-
-def _newest_versions(versions: DataFrame) -> DataFrame:
-    return greatest_per_key(versions, ["object_name", "id"], F.struct("modified_at", "record_seq"))

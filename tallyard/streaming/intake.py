@@ -29,7 +29,7 @@ _MERGE_BEFORE_SHUFFLE = {
 def watch_daily_intake(
     items: DataFrame, products: DataFrame, folder: str, *, every: str | None = None
 ) -> RunningStream:
-    """Per event day and supplier: items, missing and out-of-range commission, and the rest's sum."""
+    """Per event day and supplier: items, missing and out-of-range values, and commission."""
     is_missing = F.col(GROSS).isNull() | F.isnan(GROSS)
     days = (
         with_supplier(items.where(F.col(ADDED).isNotNull()), products)

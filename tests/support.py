@@ -6,17 +6,19 @@ import json
 import math
 import os
 from collections import Counter
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from datetime import datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tallyard.sources.inline import inline_rows
 from tallyard.sources.schemas import SCHEMAS
 
 
@@ -88,8 +90,15 @@ def _exact_values(row: tuple) -> list[str]:
 
 
 def _is_close(actual: tuple, expected: tuple) -> bool:
-    return all(
-        one == other
-        or (isinstance(one, float) and other is not None and math.isclose(one, other, rel_tol=1e-11))
-        for one, other in zip(actual, expected, strict=True)
-    )
+    def agree(one, other) -> bool:
+        if isinstance(one, float) and other is not None:
+            return math.isclose(one, other, rel_tol=1e-11)
+        return one == other
+
+    return all(map(agree, actual, expected))
+
+
+def evaluate(spark: SparkSession, function: Callable, data_type: str, values: Iterable) -> list:
+    """The result of a column function for each of the values, in order."""
+    rows = inline_rows(spark, [(value,) for value in values], f"value {data_type}")
+    return [result for (result,) in rows.select(function(F.col("value"))).collect()]
