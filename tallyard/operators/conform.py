@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tallyard.catalog.layout import Field, Layout
 from tallyard.functions import money, times
-from tallyard.operators.groups import greatest_per_key
+from tallyard.operators.groups import least_per_key
 
 # Columns with which a source describes a record rather than its content.
 SEQUENCE, PAYLOAD, UNREADABLE = "record_seq", "payload", "unreadable"
@@ -52,7 +52,7 @@ def accepted(rows: DataFrame, layout: Layout) -> DataFrame:
     if layout.key is None:
         return sound.select(*values)
     keyed = sound.select(*values, SEQUENCE).where(F.col(layout.key).isNotNull())
-    return greatest_per_key(keyed, [layout.key], -F.col(SEQUENCE)).select(*layout.names)
+    return least_per_key(keyed, [layout.key], F.col(SEQUENCE)).select(*layout.names)
 
 
 def screen(rows: DataFrame, layout: Layout) -> DataFrame:

@@ -57,15 +57,16 @@ def with_component(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
 
     ``edges`` has two non-null columns, in either direction. A node without edges is its own label.
 
-    Every pass merges each node into a leader among its neighbours, and keeps only the edges
-    between different leaders, so the graph shrinks geometrically. Leaders are chosen by a hash
-    that changes with the pass, which no ordering of ids can defeat. A hub is only ever aggregated
-    over or joined on; its neighbours are never gathered into a list.
+    In every pass each node picks a leader among its neighbours and merges into that one's leader.
+    Only the edges between different leaders are kept, so the graph shrinks geometrically. Leaders
+    are chosen by a hash that changes with the pass, which no ordering of ids can defeat. A hub is
+    only ever aggregated over or joined on; its neighbours are never gathered into a list.
     """
     merges = []
     remaining, size = checkpoint_and_count(_simple(edges))
     while size:
-        leaders = checkpoint(_choose_leaders(remaining, seed=len(merges)))
+        chosen = _choose_leaders(remaining, seed=len(merges))
+        leaders = checkpoint(_relabel(chosen, "leader", chosen))
         merges.append(leaders)
         shrunk = _relabel(_relabel(remaining, "low", leaders), "high", leaders)
         remaining, size = checkpoint_and_count(_simple(shrunk))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,8 +15,17 @@ def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Column) -> Dat
 
     To break ties, order by a struct; its fields compare in turn, with nulls lowest.
     """
+    return _one_per_key(rows, keys, F.max_by, order)
+
+
+def least_per_key(rows: DataFrame, keys: Sequence[str], order: Column) -> DataFrame:
+    """The whole row with the least ``order`` for each key."""
+    return _one_per_key(rows, keys, F.min_by, order)
+
+
+def _one_per_key(rows: DataFrame, keys: Sequence[str], pick: Callable, order: Column) -> DataFrame:
     others = [name for name in rows.columns if name not in keys]
-    winners = rows.groupBy(*keys).agg(F.max_by(F.struct(*others), order).alias("winner"))
+    winners = rows.groupBy(*keys).agg(pick(F.struct(*others), order).alias("winner"))
     return winners.select(*keys, "winner.*")
 
 

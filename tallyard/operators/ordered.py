@@ -40,7 +40,8 @@ def with_preceding(
     """Add ``preceding_<value>``: the value accumulated over the group's earlier rows, or null.
 
     ``buckets`` go from coarse to fine, and each must never decrease along ``order``. They decide
-    how evenly the work spreads, never the result. Keys and buckets must not be null.
+    how evenly the work spreads, never the result. Keys and buckets must not be null. Without
+    keys, the one window that has no partitioning sees just a row per coarsest bucket.
     """
     levels = {f"bucket_{depth}": bucket for depth, bucket in enumerate(buckets)}
 

@@ -24,6 +24,8 @@ from tallyard.filesystem import FileSystem
 from tallyard.scratch import new_folder
 
 WHOLE_TABLE = "all"
+BUNDLE_SIZE = 200
+_BUNDLE = "bundle-"
 
 
 class SchemaMismatch(Exception):
@@ -98,6 +100,19 @@ class Table:
         kept = {name: part for name, part in self.current().parts.items() if name not in dropped}
         self.publish(rows.schema, {**kept, **written})
 
+    def bundle(self, but: str) -> None:
+        """Rewrite the folders of many micro-batches as one, once there are enough of them.
+
+        Their names are given up, so the batch that may still be repeated is named in ``but``.
+        Earlier bundles are left alone: no row is rewritten twice.
+        """
+        current = self.current()
+        loose = [name for name in current.parts if name != but and not name.startswith(_BUNDLE)]
+        if len(loose) >= BUNDLE_SIZE:
+            kept = {name: part for name, part in current.parts.items() if name not in loose}
+            folder = self.write_folder(self.read(loose))
+            self.publish(current.schema, {**kept, f"{_BUNDLE}{current.number}": folder})
+
     def clear(self) -> None:
         """Leave the table empty, with its schema. A table that doesn't exist stays that way."""
         if schema := self.current().schema:

@@ -10,12 +10,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyard.operators.columns import with_column_once
 from tallyard.operators.documents import last_entries, with_json_object
 
-DOCUMENT_SCHEMA = """
-    sources map<string, map<string, struct<rows_queried: bigint, rows_inserted: bigint>>>,
-    timestamp string
-"""
+# Declared level by level: in one nested schema, a single misshapen source would void all others.
+DOCUMENT_SCHEMA = "sources map<string,string>, timestamp string"
+SOURCE_SCHEMA = "map<string,string>"
+QUERY_SCHEMA = "rows_queried bigint, rows_inserted bigint"
+
 FILE_NAME = "etl_metrics_{batch_id}.json"
 
 
@@ -33,11 +35,20 @@ def latest_written(history: DataFrame) -> DataFrame:
 
 
 def parse_documents(history: DataFrame) -> DataFrame:
-    """``batch_id``, ``metrics_json`` and the parsed ``document``, which is null if unreadable."""
+    """Per written document: ``batch_id``, ``metrics_json``, ``document`` and ``sources``.
+
+    ``document`` is null if the text is unreadable. ``sources`` maps source and query to counts.
+    """
     written = history.select(F.col("execution_id").alias("batch_id"), "metrics_json")
     schema = StructType.fromDDL(DOCUMENT_SCHEMA)
     text = F.col("metrics_json")
-    return with_json_object(written.where(text.isNotNull()), "document", text, schema)
+    parsed = with_json_object(written.where(text.isNotNull()), "document", text, schema)
+
+    def queries_of(_: Column, source: Column) -> Column:
+        queries = F.from_json(source, SOURCE_SCHEMA)
+        return F.transform_values(queries, lambda _, query: F.from_json(query, QUERY_SCHEMA))
+
+    return with_column_once(parsed, "sources", F.transform_values("document.sources", queries_of))
 
 
 def query_counts(documents: DataFrame) -> DataFrame:
@@ -45,7 +56,7 @@ def query_counts(documents: DataFrame) -> DataFrame:
     sources = documents.select(
         "batch_id",
         F.col("document.timestamp").alias("metrics_timestamp"),
-        F.inline(last_entries(F.col("document.sources"))).alias("source", "queries"),
+        F.inline(last_entries(F.col("sources"))).alias("source", "queries"),
     )
     queries = sources.select("*", F.inline(last_entries(F.col("queries"))).alias("name", "counts"))
     return queries.select(
@@ -60,7 +71,7 @@ def query_counts(documents: DataFrame) -> DataFrame:
 
 def count_of(source: str, query: str, count: str) -> Column:
     """One count of a parsed document; 0 if the source, the query or the count is missing."""
-    return F.coalesce(F.col("document.sources")[source][query][count], F.lit(0))
+    return F.coalesce(F.col("sources")[source][query][count], F.lit(0))
 
 
 def batch_day() -> Column:

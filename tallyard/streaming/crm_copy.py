@@ -27,6 +27,7 @@ def keep_crm_copy(records: DataFrame, folder: str, *, every: str | None = None)
             copy.merge(parsed.where("reject_reason IS NULL").drop("reject_reason"), str(number))
         finally:
             parsed.unpersist()
+        quarantine.bundle(but=str(number))
 
     def read() -> DataFrame:
         return copy.read().where("NOT is_deleted").drop("is_deleted")

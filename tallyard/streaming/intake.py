@@ -1,7 +1,7 @@
 """Watching each supplier's items while they arrive.
 
-The state of both jobs is bounded by the suppliers and the calendar, not by the number of items, so
-each micro-batch simply replaces the result table.
+The state of both jobs is bounded by the suppliers and the calendar, not by the number of items. A
+few partitions hold it, and each micro-batch simply replaces the result table.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from tallyard.streaming.runner import RunningStream, start
 
 ADDED = "commission_item_date_added"
 GROSS = "commission_item_gross_commission"
+STATE_PARTITIONS = 8
 
 # Without this, all items of a supplier would be shuffled to the one task that holds its sessions.
 _MERGE_BEFORE_SHUFFLE = {
@@ -79,5 +80,6 @@ def _keep_replacing(
     settings: Mapping[str, str] | None = None,
 ) -> RunningStream:
     table = Table(result.sparkSession, f"{folder}/{name}")
+    settings = {"spark.sql.shuffle.partitions": str(STATE_PARTITIONS), **(settings or {})}
     query = start(result, lambda rows, _: table.replace(rows), folder, every, "complete", settings)
     return RunningStream(query, table.read)

@@ -46,6 +46,8 @@ def match_referrals(
             _pairs(payments=near_new("item", earlier), items=new),
         ]
         matches.put(name, stack(pairs))
+        for table in (arrivals, matches):
+            table.bundle(but=name)
 
     both = stack([_narrow_payments(payments), _narrow_items(items)])
     return RunningStream(start(both, store, folder, every), matches.read)

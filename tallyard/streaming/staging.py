@@ -42,5 +42,7 @@ def stage_arriving_items(
         area.append(ITEMS, batch, extract)
         counts = {"rows_queried": extract.rows_queried, "rows_inserted": extract.rows_accepted}
         area.write_metrics(batch, {entry.source: {entry.name: counts}})
+        for table in (area.table(ITEMS), area.quarantine_of(ITEMS)):
+            table.bundle(but=batch.batch_id)
 
     return RunningStream(start(items, store, folder, every), lambda: area.read(ITEMS))

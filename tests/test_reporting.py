@@ -31,7 +31,8 @@ def loads(folder, *documents):
 
 def test_rates_are_computed_from_sums_and_names_are_escaped(spark, tmp_path):
     queries = {"<a>": {"rows_queried": 1000, "rows_inserted": 1000}, "b": {"rows_queried": 3000}}
-    data_dir = loads(tmp_path, json.dumps({"sources": {"s": queries, "empty": {}}}), None)
+    sources = {"misshapen": [], "s": queries, "empty": {}}
+    data_dir = loads(tmp_path, json.dumps({"sources": sources}), None)
     report = latest_load_report(spark, data_dir, output_dir=str(tmp_path / "out"))
     assert [(row.level, row.query_name, row.success_rate) for row in report.collect()] == [
         ("query", "<a>", 100),

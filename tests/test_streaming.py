@@ -47,7 +47,8 @@ class Feed:
 
 
 @pytest.fixture
-def feed(spark, tmp_path):
+def feed(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tallyard.sinks.table.BUNDLE_SIZE", 1)
     return Feed(spark, tmp_path)
 
 

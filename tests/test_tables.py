@@ -43,6 +43,14 @@ def test_a_name_holds_its_rows_once(spark, table):
     assert ids(table) == [0, 5]
 
 
+def test_bundling_keeps_all_rows_and_the_name_of_the_last_batch(spark, table, monkeypatch):
+    monkeypatch.setattr("tallyard.sinks.table.BUNDLE_SIZE", 2)
+    for number in (0, 1, 2, 2, 3):
+        table.put(str(number), spark.range(number, number + 1))
+        table.bundle(but=str(number))
+    assert ids(table) == [0, 1, 2, 3] and len(table.current().parts) == 3
+
+
 def test_put_by_replaces_only_the_named_and_the_written_values(spark, table):
     def labelled(*labels):
         return spark.range(len(labels)).withColumn("label", F.lit(list(labels))[F.col("id")])
