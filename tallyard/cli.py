@@ -26,6 +26,7 @@ from tallyard.plans.staging.live import LiveStaging
 from tallyard.plans.staging.loads import outcome_rows
 from tallyard.plans.staging.refresh import RefreshFailed, faults, refresh
 from tallyard.plans.staging.relational import DatabaseStaging
+from tallyard.plans.staging.status import table_status
 from tallyard.session import build_session
 from tallyard.sources.crm import read_pages
 from tallyard.sources.files import read_stream, read_table
@@ -69,6 +70,13 @@ def _create_tables(args: Namespace) -> None:
     target.create_tables(Catalog.read(*args.catalog).entries)
 
 
+def _status(args: Namespace) -> None:
+    """Show what each staging table holds, and whether that is the newest load."""
+    area = StagingArea(build_session(), args.staging)
+    status = table_status(area, Catalog.read(*args.catalog).entries)
+    print(render.markdown_table(sorted(status.collect())))
+
+
 def _report(args: Namespace) -> None:
     """Report on the latest load of a staging area."""
     spark = build_session()
@@ -179,6 +187,9 @@ def _parser() -> ArgumentParser:
     argument = add("create-tables", _create_tables, "--catalog")
     argument("database", help="name of a configured database")
 
+    argument = add("status", _status, "--catalog")
+    argument("--staging", required=True, help="folder of the staging area")
+
     argument = add("report", _report)
     argument("--staging", required=True, help="folder of the staging area")
     argument("--output", required=True, help="folder for the report's pages and tables")

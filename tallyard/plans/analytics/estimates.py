@@ -14,10 +14,12 @@ from tallyard.sources.files import read_table
 
 # 2**14 retained hashes give a standard error of 0.8%, and exact counts below that size.
 SKETCH_SIZE_LOG2 = 14
+# The sketches of a run's input files are merged in this many lanes before they meet.
+MERGE_LANES = 256
 ACTIVE_KEYS = {"active_accounts": "account_key", "active_reps": "rep_key"}
 
 # A quantile's rank is off by at most one part in this many.
-QUANTILE_ACCURACY = 10_000
+QUANTILE_ACCURACY = 4000
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 HEAVY_KEY_COLUMNS = ["account_key", "rep_key", "product_key"]
@@ -26,12 +28,13 @@ HEAVY_KEY_COLUMNS = ["account_key", "rep_key", "product_key"]
 def approx_active_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct accounts and reps per run, per year and overall.
 
-    Items are sketched once per run, and years and the total are unions of those sketches. A theta
+    Items are sketched once, and runs, years and the total are unions of those sketches. A theta
     sketch depends only on the set of keys, so neither repeats nor row order change an estimate.
     """
     per_run = (
         read_table(spark, data_dir, "commission_items")
-        .groupBy("run_key")
+        .withColumn("lane", F.spark_partition_id() % MERGE_LANES)
+        .groupBy("run_key", "lane")
         .agg(
             F.count("*").alias("item_rows"),
             *(F.theta_sketch_agg(key, SKETCH_SIZE_LOG2).alias(key) for key in ACTIVE_KEYS.values()),

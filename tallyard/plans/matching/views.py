@@ -113,10 +113,15 @@ def enriched_items_view(
         for match in BARE_MATCHES
         if match.shown_as
     ]
+    # Matches are found per distinct combination of ids, so the wide rows are joined only once.
+    combination = F.struct(*MATCHED_COLUMNS).alias("combination")
+    matches = _with_copies(items.select(*MATCHED_COLUMNS).distinct(), staging).select(
+        combination, "copies", F.struct(*matched_ids).alias("matched")
+    )
     return (
-        _with_copies(items, staging)
+        skew_join(items.select("*", combination), matches, "combination")
         .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
-        .select(*items.columns, *_display_columns(prefix), *matched_ids)
+        .select(*items.columns, *_display_columns(prefix), "matched.*")
         .withColumnRenamed("account_id", "rpm_account_id")
     )
 

@@ -25,8 +25,8 @@ _STATE_ON_DISK = {
 def keep_rep_totals(items: DataFrame, folder: str, *, every: str | None = None) -> RunningStream:
     """After each micro-batch, add the items that weren't seen before to a stored totals table.
 
-    Rows are the same item if they agree in id, run, rep and both rounded amounts. The items seen are
-    spread over the ``spark.sql.shuffle.partitions`` that are set when the job first starts.
+    Rows are the same item if they agree in id, run, rep and both rounded amounts. The items seen
+    are spread over the ``spark.sql.shuffle.partitions`` that are set when the job first starts.
     """
     totals = KeyedTable(Table(items.sparkSession, f"{folder}/totals"), _add_up)
     # ``dropDuplicates`` would shuffle every copy of an item to one task; an aggregation merges

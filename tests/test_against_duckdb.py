@@ -7,6 +7,7 @@ import pytest
 import tallyard.plans
 from tallyard.crosscheck import statement
 from tallyard.jobs import JOBS
+from tests.damage import write_damaged_copy
 from tests.support import assert_matches_sql, sample_dir, write_tables
 
 STATED = {file.stem for file in Path(tallyard.plans.__file__).parent.rglob("*.sql")} & set(JOBS)
@@ -20,12 +21,15 @@ ROWS_WITHOUT_INPUT = {
 }
 
 
-@pytest.mark.parametrize("sample", ["sf0.001", "odd"])
+@pytest.fixture(scope="module", params=["sample", "damaged"])
+def data_dir(request, tmp_path_factory):
+    if request.param == "sample":
+        return sample_dir("sf0.001")
+    return write_damaged_copy(sample_dir("sf0.01"), tmp_path_factory.mktemp("damaged"))
+
+
 @pytest.mark.parametrize("name", sorted(STATED))
-def test_job_matches_its_statement(spark, name, sample):
-    data_dir = sample_dir(sample)
-    if sample == "odd" and not Path(data_dir).exists():
-        pytest.skip("this data folder has no sample with odd rows")
+def test_job_matches_its_statement(spark, data_dir, name):
     assert_matches_sql(JOBS[name](spark, data_dir), statement(name), data_dir)
 
 

@@ -11,6 +11,8 @@ def test_refresh_then_report_then_query_the_stored_tables(spark, tmp_path, capsy
     assert main(["refresh", data, staging, "--start=2025-07-07T05:00"]) == 0
     assert main(["report", staging, f"--output={tmp_path}/report"]) == 0
     assert "| 20250707050000 | total |" in capsys.readouterr().out
+    assert main(["status", staging]) == 0
+    assert capsys.readouterr().out.count("| 20250707050000 | 0 | 1 |") == 9
     assert (tmp_path / "report" / "load_summary.html").exists()
 
     assert main(["run", "formatted_items_view", data, staging, f"--save={tmp_path}/view"]) == 0

@@ -12,6 +12,7 @@ from tallyard.catalog import CRM, WAREHOUSE, Catalog
 from tallyard.plans.staging.area import StagingArea
 from tallyard.plans.staging.extract import file_sources
 from tallyard.plans.staging.refresh import RefreshFailed, refresh
+from tallyard.plans.staging.status import table_status
 from tallyard.sources.crm import CrmExport
 from tests.builders import adjustment, live, warehouse
 from tests.support import crm_rows, tuples
@@ -79,6 +80,8 @@ def test_a_restart_reuses_finished_extracts_and_holds_the_batch_once(area, sourc
     with pytest.raises(KeyboardInterrupt):
         refresh(ENTRIES, sources, area, SECOND, Mock(replace=stop_at_the_crm))
     assert stored_batches(area) == [[SECOND.batch_id], [FIRST.batch_id], [FIRST.batch_id]]
+    status = table_status(area, ENTRIES)
+    assert tuples(status, "stale_rows", "last_status") == {(0, "running"): 1, (1, "running"): 2}
 
     unused = Mock()
     refresh(ENTRIES, {WAREHOUSE: unused, CRM: unused}, area, SECOND)
