@@ -57,6 +57,10 @@ class FileSystem:
             raise FileExistsError(path)
         self._rename_over(draft, self._path(path))
 
+    def remove_on_exit(self, folder: str) -> None:
+        """Have Hadoop remove a working folder that this application made, when it ends."""
+        self._fs.deleteOnExit(self._path(folder))
+
     def _rename_over(self, source, target) -> None:
         hadoop = self._context._jvm.org.apache.hadoop.fs
         options = self._context._gateway.new_array(hadoop.Options.Rename, 1)

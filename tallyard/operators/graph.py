@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.operators.joins import skew_join, stack
-from tallyard.scratch import checkpoint, checkpoint_and_count
+from tallyard.scratch import materialize, materialize_and_count
 
 
 def find_roots(nodes: DataFrame) -> DataFrame:
@@ -18,23 +18,24 @@ def find_roots(nodes: DataFrame) -> DataFrame:
     Every pass doubles the stretch that each unfinished node has climbed. It always finishes the
     shallowest node that has a root, so a pass that finishes none leaves only loops.
     """
-    start = nodes.select(
+    chains = nodes.select(
         "id",
         F.col("id").alias("root"),
         F.lit(0).cast("bigint").alias("depth"),
         "parent",
         F.col("parent").isNotNull().alias("climbing"),
     )
-    latest, climbers = checkpoint_and_count(start, "climbing")
-    finished = [latest.where("NOT climbing")]
-    climbers_before = None
-    while climbers not in (0, climbers_before):
-        climbers_before, unfinished = climbers, latest.where("climbing")
-        climbed = _climb(unfinished, stack([*finished, unfinished]))
-        latest, climbers = checkpoint_and_count(climbed, "climbing")
-        finished.append(latest.where("NOT climbing"))
+    finished, climbers_before = [], None
+    while True:
+        chains, climbers = materialize_and_count(chains, "climbing")
+        finished.append(chains.where("NOT climbing"))
+        unfinished = chains.where("climbing")
+        if climbers in (0, climbers_before):
+            break
+        climbers_before = climbers
+        chains = _climb(unfinished, stack([*finished, unfinished]))
     rooted = stack(finished).select("id", "root", "depth", F.col("parent").alias("missing_parent"))
-    return stack([rooted, latest.where("climbing").select("id")])
+    return stack([rooted, unfinished.select("id")])
 
 
 def _climb(unfinished: DataFrame, everyone: DataFrame) -> DataFrame:
@@ -57,19 +58,18 @@ def with_component(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
 
     ``edges`` has two non-null columns, in either direction. A node without edges is its own label.
 
-    In every pass each node picks a leader among its neighbours and merges into that one's leader.
-    Only the edges between different leaders are kept, so the graph shrinks geometrically. Leaders
-    are chosen by a hash that changes with the pass, which no ordering of ids can defeat. A hub is
-    only ever aggregated over or joined on; its neighbours are never gathered into a list.
+    Every pass merges each node into a low node at most two edges away. Only the edges between
+    different such leaders are kept, so chains shrink geometrically and stars collapse at once.
+    Nodes are ordered by a hash that changes with the pass, which no pattern of ids can defeat. A
+    hub is only ever aggregated over or joined on; its neighbours are never gathered into a list.
     """
     merges = []
-    remaining, size = checkpoint_and_count(_simple(edges))
-    while size:
-        chosen = _choose_leaders(remaining, seed=len(merges))
-        leaders = checkpoint(_relabel(chosen, "leader", chosen))
+    edges, edge_count = materialize_and_count(_simple(edges))
+    while edge_count:
+        leaders = materialize(_choose_leaders(edges, seed=len(merges)))
         merges.append(leaders)
-        shrunk = _relabel(_relabel(remaining, "low", leaders), "high", leaders)
-        remaining, size = checkpoint_and_count(_simple(shrunk))
+        shrunk = _relabel(_relabel(edges, "low", leaders), "high", leaders)
+        edges, edge_count = materialize_and_count(_simple(shrunk))
 
     labelled = rows.withColumn("component", F.col(node))
     if not merges:
@@ -78,7 +78,7 @@ def with_component(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
     final = merges.pop()
     for leaders in reversed(merges):
         final = _relabel(leaders, "leader", final)
-    return checkpoint(_relabel(labelled, "component", final))
+    return materialize(_relabel(labelled, "component", final))
 
 
 def _simple(edges: DataFrame) -> DataFrame:
@@ -89,14 +89,19 @@ def _simple(edges: DataFrame) -> DataFrame:
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """For each ``member`` of the graph, the ``leader``: itself or a neighbour, by lowest hash."""
-    ends = edges.columns
-    bids = [F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("node")) for end in ends]
-    return (
-        edges.select(F.explode(F.array(*ends)).alias("member"), F.least(*bids).alias("bid"))
+    """For each ``member``, its ``leader``: the lowest node at or beside its lowest neighbour."""
+
+    def ranked(node: str) -> Column:
+        return F.struct(F.xxhash64(F.lit(seed), node).alias("rank"), F.col(node).alias("node"))
+
+    choices = (
+        edges.selectExpr("stack(2, low, high, high, low) AS (member, neighbour)")
         .groupBy("member")
-        .agg(F.min("bid")["node"].alias("leader"))
+        .agg(F.min(ranked("neighbour")).alias("lowest"))
     )
+    neighbours = choices.select("member", F.col("lowest.node").alias("leader"))
+    lowest = choices.select("member", F.least(ranked("member"), "lowest")["node"].alias("leader"))
+    return _relabel(neighbours, "leader", lowest)
 
 
 def _relabel(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyard.operators.joins import skew_join, stack
-from tallyard.scratch import checkpoint
+from tallyard.scratch import materialize
 
 
 class Accumulation(NamedTuple):
@@ -75,7 +75,7 @@ def lower_median(
 
     Works on the histogram of distinct values, so only counts are shuffled.
     """
-    histogram = checkpoint(rows.groupBy(*keys, value).agg(F.count("*").alias("copies")))
+    histogram = materialize(rows.groupBy(*keys, value).agg(F.count("*").alias("copies")))
     sizes = histogram.groupBy(*keys).agg(F.sum("copies").alias("size"))
     ranked = with_preceding(histogram, ["copies"], SUM, keys=keys, order=[value], buckets=buckets)
     starts_in_lower_half = F.coalesce("preceding_copies", F.lit(0)) * 2 < F.col("size")
@@ -124,7 +124,7 @@ def as_of_join(
     instant = [*keys, time]
     offers = candidates.select(*instant, F.struct(time, value).alias("offer"))
     questions = probes.select(*instant, F.lit(True).alias("asked"))
-    timeline = checkpoint(
+    timeline = materialize(
         stack([offers, questions])
         .dropna(subset=instant)
         .groupBy(*instant)

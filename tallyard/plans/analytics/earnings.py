@@ -11,7 +11,7 @@ from tallyard.operators.groups import rollup_level
 from tallyard.operators.joins import skew_join
 from tallyard.operators.ordered import top_ranks
 from tallyard.plans.analytics.dimensions import with_supplier
-from tallyard.scratch import checkpoint
+from tallyard.scratch import materialize
 from tallyard.sources.files import read_table
 
 ROLLUP_AMOUNTS = ("net_billed", "gross_commission", "gross_profit")
@@ -44,7 +44,7 @@ def supplier_product_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_reps_per_run(spark: SparkSession, data_dir: str, *, places: int = 10) -> DataFrame:
     """The best-earning reps of every run, with their share of it. Tied reps share a rank."""
     reps = read_table(spark, data_dir, "reps").select("rep_key", "rep_name")
-    earned = checkpoint(
+    earned = materialize(
         read_table(spark, data_dir, "commission_items")
         .dropna(subset="run_key")
         .groupBy("run_key", "rep_key")

@@ -10,7 +10,7 @@ from tallyard.functions import ids
 from tallyard.operators.joins import skew_join, stack
 from tallyard.operators.near_match import pairs_within_one_edit
 from tallyard.plans.staging.live import LiveStaging, Staging, crm_table
-from tallyard.scratch import checkpoint
+from tallyard.scratch import materialize
 from tallyard.sinks.table import output_table
 from tallyard.sources.files import read_table
 
@@ -90,7 +90,7 @@ def account_match_suggestions(
     """
     table = crm_table("commission_account")
     records = (staging or LiveStaging(spark, data_dir)).read(table)
-    records = checkpoint(
+    records = materialize(
         records.selectExpr(
             "id AS record_id",
             "account_id__c AS account_id",

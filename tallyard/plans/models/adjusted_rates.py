@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tallyard.batch import DEFAULT_BATCH, Batch
 from tallyard.functions.money import is_plausible
-from tallyard.scratch import checkpoint_and_count
+from tallyard.scratch import materialize_and_count
 from tallyard.sources.files import read_table
 
 CATEGORIES = ["supplier", "tier"]
@@ -47,7 +47,7 @@ def adjusted_rate_model(
         .count()
     )
     reps = read_table(spark, data_dir, "reps")
-    examples, example_count = checkpoint_and_count(
+    examples, example_count = materialize_and_count(
         _with_tier(per_rep, reps)
         .groupBy(*CATEGORIES, *NUMBERS, "label")
         .agg(F.sum("count").alias("weight"))

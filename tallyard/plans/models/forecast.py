@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tallyard.batch import DEFAULT_BATCH, Batch
 from tallyard.functions.times import month_number
 from tallyard.plans.analytics.months import dated_items, monthly_commission
-from tallyard.scratch import checkpoint
+from tallyard.scratch import materialize
 
 LAGS = (1, 2, 3)
 BACKTEST_MONTHS = 6
@@ -39,7 +39,7 @@ def account_commission_forecast(
     recent = items.where(age.between(0, BACKTEST_MONTHS + max(LAGS)))
     # At most ten entries per account: its commission by age in months.
     by_age = F.map_from_entries(F.collect_list(F.struct(age, "commission"))).alias("by_age")
-    accounts = checkpoint(
+    accounts = materialize(
         monthly_commission(recent, "account_key").groupBy("account_key").agg(by_age)
     )
 

@@ -9,7 +9,7 @@ from tallyard.functions.money import CENT, cents, total
 from tallyard.operators.graph import with_component
 from tallyard.operators.groups import with_group_totals
 from tallyard.operators.joins import skew_join, stack
-from tallyard.scratch import checkpoint
+from tallyard.scratch import materialize
 from tallyard.sources.files import read_table
 
 AGENCY_PAIR = ("from_agency_id", "to_agency_id")
@@ -65,7 +65,7 @@ def referral_agency_flows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def referral_networks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of agencies that chains of referral payments tie together."""
-    flows = checkpoint(_flows(spark, data_dir))
+    flows = materialize(_flows(spark, data_dir))
     outgoing = flows.selectExpr("from_agency_id AS agency_id", "to_agency_id AS partner", "amount")
     incoming = flows.selectExpr("to_agency_id AS agency_id", "from_agency_id AS partner")
     agencies = (

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyard.functions.ratios import health, percent_of_rows
 from tallyard.operators.ordered import SUM, with_preceding
-from tallyard.scratch import checkpoint
+from tallyard.scratch import materialize
 from tallyard.sources import metrics
 from tallyard.sources.files import read_table
 
@@ -45,7 +45,7 @@ def load_kpi_trend(
 ) -> DataFrame:
     """Every load's key figures, and its volume against the mean of all earlier loads."""
     history = history or read_table(spark, data_dir, "load_history")
-    figures = checkpoint(key_figures(metrics.parse_documents(history)).drop("metrics_timestamp"))
+    figures = materialize(key_figures(metrics.parse_documents(history)).drop("metrics_timestamp"))
     volume = F.col("current_volume")
     counted = figures.withColumns({"volume": volume.cast("decimal(28,0)"), "loads": F.lit(1)})
     running = with_preceding(

@@ -11,7 +11,7 @@ from tallyard.functions.ratios import percent_of_rows
 from tallyard.functions.times import seconds_between
 from tallyard.operators.joins import stack
 from tallyard.operators.ordered import MAX, with_preceding
-from tallyard.scratch import checkpoint, new_folder
+from tallyard.scratch import materialize, new_folder
 from tallyard.sinks.table import output_table
 from tallyard.sources import metrics
 from tallyard.sources.files import read_table
@@ -65,7 +65,7 @@ def load_volume_drops(
     query, volume = ["source", "query_name"], F.col("rows_queried")
     counts = metrics.query_counts(metrics.parse_documents(history))
     filled = F.when(volume > 0, F.struct("batch_id", "rows_queried"))
-    volumes = checkpoint(counts.select("batch_id", *query, volume, filled.alias("load")))
+    volumes = materialize(counts.select("batch_id", *query, volume, filled.alias("load")))
     compared = with_preceding(
         volumes, ["load"], MAX, keys=query, order=["batch_id"], buckets=[metrics.batch_day()]
     )

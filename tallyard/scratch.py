@@ -9,6 +9,8 @@ import uuid
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tallyard.filesystem import FileSystem
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -19,25 +21,32 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="tallyard-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyard-"))
+        folder = context.getCheckpointDir()
     return folder.rstrip("/")
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """An unused path in the shared folder, for a job that was given no output folder."""
+    """An unused path in the shared folder."""
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder and cut their lineage."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into a table in the shared folder, kept until the application ends.
+
+    Like ``checkpoint()`` this cuts the lineage, but Spark also learns the table's true size. A
+    checkpoint inherits the plan's estimate, which every join multiplies: in a loop, the number's
+    digits soon take longer to compute than the data.
+    """
+    spark = rows.sparkSession
+    folder = new_folder(spark, "step")
+    rows.write.parquet(folder)
+    FileSystem(spark, folder).remove_on_exit(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
 
 
-def checkpoint_and_count(rows: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:
-    """Checkpoint ``rows`` and, in the same pass, count those that meet ``condition``."""
+def materialize_and_count(rows: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:
+    """Materialise ``rows`` and, in the same pass, count those that meet ``condition``."""
     seen = Observation()
-    stored = checkpoint(rows.observe(seen, F.count_if(F.expr(condition)).alias("rows")))
+    stored = materialize(rows.observe(seen, F.count_if(F.expr(condition)).alias("rows")))
     return stored, seen.get["rows"]

@@ -23,7 +23,6 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # One load generates more classes than the default cache holds, and would compile them anew.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column triples the time to build a wide plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

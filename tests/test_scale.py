@@ -1,6 +1,7 @@
 """Properties of the plans that matter on a cluster and that results alone don't show."""
 
 import re
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,8 +9,10 @@ from pyspark.sql import functions as F
 from tallyard.catalog import Layout
 from tallyard.jobs import JOBS
 from tallyard.operators import conform
+from tallyard.operators.graph import with_component
 from tallyard.operators.joins import skew_join
 from tallyard.plans.staging.live import ITEMS, LiveStaging
+from tallyard.scratch import shared_folder
 from tallyard.session import settings_applied
 from tests.builders import warehouse
 from tests.support import sample_dir
@@ -92,3 +95,18 @@ def test_plans_stay_in_the_jvm_and_compare_no_pairs(spark, capsys, name):
 def test_each_payload_is_parsed_once(spark, capsys):
     screened = LiveStaging(spark, sample_dir("sf0.001")).screened("stg_sf_commission_account")
     assert plan_of(screened, capsys).count("regexp_replace(payload") == 1
+
+
+def test_a_chain_of_many_passes_is_one_component(spark):
+    nodes = spark.range(ROWS)
+    labelled = with_component(nodes, "id", nodes.selectExpr("id AS one", "id + 1 AS other"))
+    assert labelled.select("component").distinct().count() == 1
+
+
+def test_a_cluster_must_name_its_shared_folder():
+    cluster = Mock(**{"conf.get.return_value": None, "sparkContext.master": "yarn"})
+    cluster.sparkContext.getCheckpointDir.return_value = None
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(cluster)
+    cluster.conf.get.return_value = "hdfs:///shared/"
+    assert shared_folder(cluster) == "hdfs:///shared"
