@@ -1,7 +1,7 @@
 """Fit extracted rows to a staging layout, and tell the rows that fit from those that don't.
 
 Columns are matched by name. Numbers are rounded and capped, never rejected. A row is rejected for
-the first of these reasons that applies:
+one of these reasons; among faulty values, the first column's counts:
 
 ``unreadable``     its source record could not be parsed
 ``null_key``       the layout has a key, and the row has none
@@ -127,19 +127,13 @@ def _conversion(field: Field, source_type: str) -> _Conversion:
     """Cached, because building the expressions of a wide table takes as long as planning them."""
     name, number_format = field.name, field.number_format
     source, is_text = F.col(name), source_type == "string"
-
-    def rejecting(reason: str, fails: Column) -> dict[str, Column]:
-        problem = F.expr(f"struct('{name}', '{reason}', cast(`{name}` AS string))")
-        return {"fits": ~F.coalesce(fails, F.lit(False)), "problem": F.when(fails, problem)}
-
     if number_format:
         number = source.try_cast("double") if is_text else source
         capped = F.when(money.is_capped(number, number_format), 1).otherwise(0)
         if not is_text:
             return _Conversion(money.narrow(source, number_format).alias(name), capped=capped)
         value = money.typed_number(source, number_format).alias(name)
-        check = rejecting("not_a_number", money.is_typed_invalid(source))
-        return _Conversion(value, capped=capped, **check)
+        return _checked(name, value, "not_a_number", money.is_typed_invalid(source), capped)
     if field.kind == "timestamp" and is_text:
         return _Conversion(times.parse_wall_clock(source).alias(name))
     if field.kind == "timestamp":
@@ -149,7 +143,14 @@ def _conversion(field: Field, source_type: str) -> _Conversion:
     value = source.try_cast(field.spark_type).alias(name) if is_converted else source
     is_short_number = source_type in ("int", "bigint") and (field.width or 0) >= _WIDEST_INTEGER
     if field.width and not is_short_number:
-        return _Conversion(value, **rejecting("too_long", F.length(value) > field.width))
+        return _checked(name, value, "too_long", F.length(value) > field.width)
     if is_converted and field.kind != "text":
-        return _Conversion(value, **rejecting("wrong_type", source.isNotNull() & value.isNull()))
+        return _checked(name, value, "wrong_type", source.isNotNull() & value.isNull())
     return _Conversion(value)
+
+
+def _checked(
+    name: str, value: Column, reason: str, fails: Column, capped: Column | None = None
+) -> _Conversion:
+    problem = F.expr(f"struct('{name}', '{reason}', cast(`{name}` AS string))")
+    return _Conversion(value, ~F.coalesce(fails, F.lit(False)), F.when(fails, problem), capped)

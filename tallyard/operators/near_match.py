@@ -23,7 +23,8 @@ def pairs_within_one_edit(
     differs = F.col(left_text) != F.col(right_text)
     return (
         _variants(left, left_text)
-        .join(_variants(right, right_text), "variant")
+        # Spark's size estimate doesn't grow with the expansion, and could choose a broadcast.
+        .join(_variants(right, right_text).hint("merge"), "variant")
         .where(one_edit & (differs | (here == _NOTHING_DELETED)))
         .select(left_text, right_text, differs.cast("int").alias("distance"))
         .distinct()
