@@ -112,7 +112,8 @@ def _run(args: Namespace) -> None:
 
 def _import_pages(args: Namespace) -> None:
     """Turn saved CRM API responses into the crm_records table of a data folder."""
-    read_pages(build_session(), args.pages).write.parquet(f"{args.data}/crm_records.parquet")
+    records = read_pages(build_session(), args.pages)
+    records.write.partitionBy("object_name").parquet(f"{args.data}/crm_records.parquet")
 
 
 def _incremental(args: Namespace) -> None:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyard.functions.times import wall_clock_literal
@@ -71,15 +71,19 @@ class IncrementalLoad:
         return rows.join(F.broadcast(self.marks.read()), "source_name")
 
     def _append(self, name: str, rows: DataFrame, mark: datetime, load_no: int) -> datetime:
-        """Store the rows after ``mark``, and return the time up to which the source is loaded."""
-        changed_at = F.col(TIMED_SOURCES[name][0])
-        is_new = changed_at > wall_clock_literal(mark)
-        new = rows.where(is_new).withColumn("load_no", F.lit(load_no))
-        seen = Observation()
-        observed = new.observe(seen, F.max(changed_at).cast("string").alias("latest"))
-        self.table(name).put(f"after {mark}", observed)
-        latest = seen.get["latest"]
-        return datetime.fromisoformat(latest) if latest else mark
+        """Store the rows after ``mark``, and return the time up to which the source is loaded.
+
+        Spark can't skip Parquet row groups by a zone-less time. A narrow scan therefore first finds
+        the lowest new id, by which it can, and spares the wide scan if there is nothing new.
+        """
+        changed_at, row_id = map(F.col, TIMED_SOURCES[name])
+        new = rows.where(changed_at > wall_clock_literal(mark))
+        latest, lowest_id = new.agg(F.max(changed_at), F.min(row_id)).first()
+        numbered = new.where(row_id >= lowest_id).withColumn("load_no", F.lit(load_no))
+        table = self.table(name)
+        folder = table.write_folder(numbered) if latest else None
+        table.attach(f"after {mark}", numbered.schema, folder)
+        return latest or mark
 
     def _store_marks(self, marks: Mapping[str, datetime]) -> None:
         self.marks.replace(inline_rows(self._spark, marks.items(), MARKS_SCHEMA))

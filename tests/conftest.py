@@ -6,7 +6,8 @@ from tallyard.session import build_session
 @pytest.fixture(scope="session")
 def spark():
     settings = {
-        "spark.master": "local[4]",
+        # Four cores, and a second attempt for a task that fails.
+        "spark.master": "local[4,2]",
         "spark.driver.memory": "4g",
         # Tests are short; the optimising compiler would cost more than it gains.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",

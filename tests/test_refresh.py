@@ -6,11 +6,12 @@ from datetime import datetime
 from unittest.mock import Mock
 
 import pytest
+from pyspark import TaskContext
 
 from tallyard.batch import Batch
-from tallyard.catalog import CRM, WAREHOUSE, Catalog
+from tallyard.catalog import CRM, WAREHOUSE, Catalog, Definition, Layout
 from tallyard.plans.staging.area import StagingArea
-from tallyard.plans.staging.extract import file_sources
+from tallyard.plans.staging.extract import file_sources, land
 from tallyard.plans.staging.refresh import RefreshFailed, refresh
 from tallyard.plans.staging.status import table_status
 from tallyard.sources.crm import CrmExport
@@ -120,3 +121,16 @@ def test_an_empty_extract_empties_its_table(spark, area, tmp_path):
     assert {outcome.status for outcome in outcomes} == {"empty"}
     assert stored_batches(area) == [[], [], []]
     assert [area.read(table).dtypes for table in TABLES] == columns
+
+
+def test_tasks_that_die_halfway_are_neither_counted_nor_stored_twice(spark, tmp_path):
+    def dying_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("made-up loss of an executor")
+
+    rows = spark.range(100_000).mapInArrow(dying_once, "id bigint")
+    definition = Definition("", Layout.parse({"id": "text(4)"}))
+    extract = land(Mock(extract=lambda *_: rows), definition, FIRST, str(tmp_path / "landed"))
+    assert (extract.rows_queried, extract.rows_accepted) == (100_000, 10_000)
+    assert spark.read.parquet(extract.rejected_folder).count() == extract.rows_quarantined == 90_000

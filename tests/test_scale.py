@@ -14,8 +14,9 @@ from tallyard.operators.joins import skew_join
 from tallyard.plans.staging.live import ITEMS, LiveStaging
 from tallyard.scratch import shared_folder
 from tallyard.session import settings_applied
-from tests.builders import warehouse
-from tests.support import sample_dir
+from tallyard.sources.files import read_table
+from tests.builders import DIMENSIONS, warehouse
+from tests.support import sample_dir, tuples
 
 ROWS = 120_000
 
@@ -84,6 +85,17 @@ def test_the_item_scan_skips_old_runs_and_unused_columns(spark, capsys):
     assert "note_for_staff" not in scan[2] and "net_billed" not in scan[2]
 
 
+def test_partitioned_sources_give_the_same_rows_from_fewer_folders(spark, capsys, tmp_path):
+    layouts = {"commission_items": ["run_key"], "crm_records": ["object_name"]}
+    for table in (*DIMENSIONS, *layouts):
+        rows = read_table(spark, sample_dir("sf0.001"), table)
+        rows.write.partitionBy(layouts.get(table, [])).parquet(f"{tmp_path}/{table}.parquet")
+    for table in (ITEMS, "stg_sf_agency"):
+        staged = LiveStaging(spark, str(tmp_path)).read(table)
+        assert re.search(r"PartitionFilters: \[.*(run_key|object_name)", plan_of(staged, capsys))
+        assert tuples(staged) == tuples(LiveStaging(spark, sample_dir("sf0.001")).read(table))
+
+
 @pytest.mark.parametrize(
     "name", ["enriched_items_view", "account_match_suggestions", "crm_normalize_by_name"]
 )
