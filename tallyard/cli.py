@@ -77,6 +77,12 @@ def _status(args: Namespace) -> None:
     print(render.markdown_table(sorted(status.collect())))
 
 
+def _unused(args: Namespace) -> None:
+    """List the folders of earlier loads that can be deleted. Ask while nothing writes."""
+    for folder in StagingArea(build_session(), args.staging).unused_folders():
+        print(folder)
+
+
 def _report(args: Namespace) -> None:
     """Report on the latest load of a staging area."""
     spark = build_session()
@@ -162,6 +168,7 @@ def _batch(args: Namespace) -> Batch:
 
 _OPTIONS = {
     "--data": dict(required=True, help="folder of the source tables"),
+    "--staging": dict(required=True, help="folder of the staging area"),
     "--catalog": dict(action="append", default=[], help="catalog file; repeat to combine several"),
     "--start": dict(type=datetime.fromisoformat, help="start time, which names the batch"),
     "--as-of": dict(type=date.fromisoformat, help="day that decides which runs are current"),
@@ -179,8 +186,7 @@ def _parser() -> ArgumentParser:
             subparser.add_argument(option, **_OPTIONS[option])
         return subparser.add_argument
 
-    argument = add("refresh", _refresh, "--data", "--catalog", "--start", "--as-of")
-    argument("--staging", required=True, help="folder of the staging area")
+    argument = add("refresh", _refresh, "--data", "--staging", "--catalog", "--start", "--as-of")
     argument("--warehouse-database", metavar="NAME", help="extract from this database")
     argument("--staging-database", metavar="NAME", help="stage in this database")
     argument("--new-layouts", action="store_true", help="let tables take on changed columns")
@@ -188,11 +194,10 @@ def _parser() -> ArgumentParser:
     argument = add("create-tables", _create_tables, "--catalog")
     argument("database", help="name of a configured database")
 
-    argument = add("status", _status, "--catalog")
-    argument("--staging", required=True, help="folder of the staging area")
+    add("status", _status, "--staging", "--catalog")
+    add("unused", _unused, "--staging")
 
-    argument = add("report", _report)
-    argument("--staging", required=True, help="folder of the staging area")
+    argument = add("report", _report, "--staging")
     argument("--output", required=True, help="folder for the report's pages and tables")
 
     add("list", _list)

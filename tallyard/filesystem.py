@@ -27,14 +27,14 @@ class FileSystem:
         """Bytes in a file, or in everything under a folder."""
         return self._fs.getContentSummary(self._path(path)).getLength()
 
-    def names(self, pattern: str) -> list[str]:
-        """Base names of the files and folders that match a glob pattern."""
-        return [match.getPath().getName() for match in self._matches(pattern)]
+    def paths(self, pattern: str) -> list[str]:
+        """The files and folders that match a glob pattern."""
+        return [match.getPath().toString() for match in self._matches(pattern)]
 
-    def last_name(self, pattern: str) -> str | None:
-        """The base name that sorts last among the matches of a glob pattern."""
+    def last_path(self, pattern: str) -> str | None:
+        """The match of a glob pattern that sorts last."""
         matches = self._matches(pattern)
-        return matches[len(matches) - 1].getPath().getName() if matches else None
+        return matches[len(matches) - 1].getPath().toString() if matches else None
 
     def read_text(self, path: str) -> str:
         stream = self._fs.open(self._path(path))

@@ -16,6 +16,7 @@ import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyard.batch import Batch
 from tallyard.filesystem import FileSystem
@@ -131,6 +132,16 @@ class StagingArea:
         """Each load's log row beside its metrics document, like the ``load_history`` table."""
         return self.read_log().join(self.read_metrics(), "execution_id", "left")
 
+    def unused_folders(self) -> list[str]:
+        """Landed rows that no table uses and no restart can reuse. Ask while nothing writes."""
+        tables = f"{self.root}/{{tables,quarantine}}/*"
+        versions = (Table(self.spark, path).current() for path in self._files.paths(tables))
+        used = {folder for version in versions for folder in version.parts.values()}
+        running = self.read_log().where(F.col("status") == RUNNING).collect()
+        resumable = tuple(f"{self.root}/extracts/{load.execution_id}/" for load in running)
+        written = self._files.paths(f"{self.root}/extracts/*/*/verdict=*")
+        return [path for path in written if path not in used and not path.startswith(resumable)]
+
     def _existing(self, name: str) -> list[str]:
         """The named folder, or no folder before the first load has made it."""
         folder = f"{self.root}/{name}"

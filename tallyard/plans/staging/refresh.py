@@ -47,7 +47,12 @@ class Outcome:
     rows_queried: int | None = None
     rows_inserted: int | None = None
     capped_values: int | None = None
-    message: str | None = None
+    fault: str | None = None
+
+    @property
+    def message(self) -> str | None:
+        """Why the table has no new rows. An empty extract is worth a remark, but is no fault."""
+        return self.fault or ("the query returned no rows" if self.status == EMPTY else None)
 
 
 def refresh(
@@ -95,7 +100,7 @@ def refresh(
 
 def faults(outcomes: Sequence[Outcome]) -> str | None:
     """What went wrong with single entries, in one line; None if nothing did."""
-    messages = [f"{each.entry.name}: {each.message}" for each in outcomes if each.message]
+    messages = [f"{each.entry.name}: {each.fault}" for each in outcomes if each.fault]
     return "; ".join(messages) or None
 
 
@@ -137,17 +142,17 @@ def _load(
     target: Target,
 ) -> Outcome:
     if isinstance(extract, DefinitionError):
-        return Outcome(entry, SKIPPED, message=_give_up(entry, target, extract))
+        return Outcome(entry, SKIPPED, fault=_give_up(entry, target, extract))
     try:
         area.quarantine(entry.table, batch, extract)
         target.replace(entry.table, extract)
     except Exception as error:
-        status, inserted, message = FAILED, 0, _give_up(entry, target, error)
+        status, inserted, fault = FAILED, 0, _give_up(entry, target, error)
     else:
-        status, inserted, message = LOADED, extract.rows_accepted, None
+        status, inserted, fault = LOADED, extract.rows_accepted, None
         log.info("%s: staged %d of %d rows", entry.table, inserted, extract.rows_queried)
     status = status if extract.rows_queried else EMPTY
-    return Outcome(entry, status, extract.rows_queried, inserted, extract.capped_values, message)
+    return Outcome(entry, status, extract.rows_queried, inserted, extract.capped_values, fault)
 
 
 def _give_up(entry: Entry, target: Target, fault: Exception) -> str:

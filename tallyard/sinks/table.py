@@ -52,10 +52,10 @@ class Table:
         self.path = self.files.absolute(path)
 
     def current(self) -> Version:
-        name = self.files.last_name(f"{self.path}/versions/*.json")
-        if name is None:
+        file = self.files.last_path(f"{self.path}/versions/*.json")
+        if file is None:
             return Version()
-        stored = json.loads(self.files.read_text(f"{self.path}/versions/{name}"))
+        stored = json.loads(self.files.read_text(file))
         return Version(**{**stored, "schema": StructType.fromJson(stored["schema"])})
 
     def exists(self) -> bool:
@@ -92,10 +92,8 @@ class Table:
         """
         folder, label = self._new_folder(), f"by_{column}"
         rows.withColumn(label, F.col(column)).write.partitionBy(label).parquet(folder)
-        written = {
-            unquote(name.removeprefix(f"{label}=")): f"{folder}/{name}"
-            for name in self.files.names(f"{folder}/{label}=*")
-        }
+        folders = self.files.paths(f"{folder}/{label}=*")
+        written = {unquote(part.rpartition("=")[2]): part for part in folders}
         dropped = set(replacing)
         kept = {name: part for name, part in self.current().parts.items() if name not in dropped}
         self.publish(rows.schema, {**kept, **written})

@@ -13,6 +13,7 @@ def test_refresh_then_report_then_query_the_stored_tables(spark, tmp_path, capsy
     assert "| 20250707050000 | total |" in capsys.readouterr().out
     assert main(["status", staging]) == 0
     assert capsys.readouterr().out.count("| 20250707050000 | 0 | 1 |") == 9
+    assert main(["unused", staging]) == 0 and capsys.readouterr().out == ""
     assert (tmp_path / "report" / "load_summary.html").exists()
 
     assert main(["run", "formatted_items_view", data, staging, f"--save={tmp_path}/view"]) == 0

@@ -83,6 +83,8 @@ def test_a_restart_reuses_finished_extracts_and_holds_the_batch_once(area, sourc
     assert stored_batches(area) == [[SECOND.batch_id], [FIRST.batch_id], [FIRST.batch_id]]
     status = table_status(area, ENTRIES)
     assert tuples(status, "stale_rows", "last_status") == {(0, "running"): 1, (1, "running"): 2}
+    (replaced,) = area.unused_folders()
+    assert f"/{FIRST.batch_id}/{TABLES[0]}-" in replaced and replaced.endswith("=accepted")
 
     unused = Mock()
     refresh(ENTRIES, {WAREHOUSE: unused, CRM: unused}, area, SECOND)
