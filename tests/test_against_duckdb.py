@@ -1,5 +1,6 @@
 """Every job that has a DuckDB statement must give exactly that statement's rows."""
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -21,19 +22,40 @@ ROWS_WITHOUT_INPUT = {
 }
 
 
+def side_by_side(request, check):
+    """Run a check on the jobs of all selected tests that use the fixture, a few at a time.
+
+    On small data a job mostly waits for planning, which leaves the cores idle.
+    """
+    tests = (test for test in request.session.items if request.fixturename in test.fixturenames)
+    names = dict.fromkeys(test.callspec.params["name"] for test in tests)
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(check, name) for name in names}
+
+
 @pytest.fixture(scope="module", params=["sample", "damaged"])
-def data_dir(request, tmp_path_factory):
-    if request.param == "sample":
-        return sample_dir("sf0.001")
-    return write_damaged_copy(sample_dir("sf0.01"), tmp_path_factory.mktemp("damaged"))
+def comparisons(request, spark, tmp_path_factory):
+    data_dir = sample_dir("sf0.001")
+    if request.param == "damaged":
+        data_dir = write_damaged_copy(sample_dir("sf0.01"), tmp_path_factory.mktemp("damaged"))
+
+    def compare(name):
+        assert_matches_sql(JOBS[name](spark, data_dir), statement(name), data_dir)
+
+    return side_by_side(request, compare)
+
+
+@pytest.fixture(scope="module")
+def results_without_input(request, spark, tmp_path_factory):
+    data_dir = write_tables(tmp_path_factory.mktemp("empty"))
+    return side_by_side(request, lambda name: JOBS[name](spark, data_dir).collect())
 
 
 @pytest.mark.parametrize("name", sorted(STATED))
-def test_job_matches_its_statement(spark, data_dir, name):
-    assert_matches_sql(JOBS[name](spark, data_dir), statement(name), data_dir)
+def test_job_matches_its_statement(comparisons, name):
+    comparisons[name].result()
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_job_copes_with_empty_tables(spark, tmp_path, name):
-    rows = JOBS[name](spark, write_tables(tmp_path))
-    assert len(rows.collect()) == ROWS_WITHOUT_INPUT.get(name, 0)
+def test_job_copes_with_empty_tables(results_without_input, name):
+    assert len(results_without_input[name].result()) == ROWS_WITHOUT_INPUT.get(name, 0)
