@@ -3,11 +3,11 @@
 import json
 import random
 
+from tallyard.cli import main
 from tallyard.plans.quality.crm_checks import crm_page_completeness, crm_schema_drift
 from tallyard.plans.quality.rejects import crm_rejects
 from tallyard.plans.staging.loads import stage_crm_agency
 from tallyard.plans.values.crm_fields import crm_flatten_records, crm_normalize_timestamps
-from tallyard.sources.crm import read_pages
 from tests.builders import live
 from tests.support import crm_rows, tuples, write_tables
 
@@ -130,7 +130,7 @@ def test_saved_pages_become_export_records(spark, tmp_path):
     (request / "2.json").write_text('{"totalSize": 4, "done": false, "records": [{"Id": "cut')
     last = {"totalSize": 4, "done": True, "records": [live("a"), live("b")]}
     (request / "10.json").write_text(json.dumps(last))
-    read_pages(spark, str(tmp_path / "pages")).write.parquet(str(tmp_path / "crm_records.parquet"))
+    assert main(["import-pages", f"--pages={tmp_path}/pages", f"--data={tmp_path}"]) == 0
 
     staged = stage_crm_agency(spark, str(tmp_path))
     assert set(tuples(staged, "id", "agency_id__c")) == {("a", "1.10"), ("b", None)}
