@@ -139,7 +139,8 @@ class StagingArea:
         used = {folder for version in versions for folder in version.parts.values()}
         running = self.read_log().where(F.col("status") == RUNNING).collect()
         resumable = tuple(f"{self.root}/extracts/{load.execution_id}/" for load in running)
-        written = self._files.paths(f"{self.root}/extracts/*/*/verdict=*")
+        # A write that was killed leaves its rows in Spark's temporary folder.
+        written = self._files.paths(f"{self.root}/extracts/*/*/{{verdict=*,_temporary}}")
         return [path for path in written if path not in used and not path.startswith(resumable)]
 
     def _existing(self, name: str) -> list[str]:

@@ -96,6 +96,12 @@ def test_a_restart_reuses_finished_extracts_and_holds_the_batch_once(area, sourc
     assert tuples(area.read_log(), "status") == {("succeeded",): 2}
 
 
+def test_the_remains_of_a_killed_write_are_listed_as_unused(area, tmp_path):
+    remains = f"extracts/{FIRST.batch_id}/killed/_temporary"
+    (tmp_path / "staging" / remains).mkdir(parents=True)
+    assert area.unused_folders() == [f"{area.root}/{remains}"]
+
+
 def test_faulty_entries_end_empty_and_do_not_stop_the_others(spark, area, sources, tmp_path):
     wider = tmp_path / "wider.toml"
     wider.write_text(ENTRIES[2].definition_file.read_text() + 'Name = "text"\n')
