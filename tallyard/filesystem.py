@@ -44,11 +44,14 @@ class FileSystem:
             stream.close()
 
     def write_text(self, path: str, text: str, *, overwrite: bool = True) -> None:
+        self.write_bytes(path, text.encode(), overwrite=overwrite)
+
+    def write_bytes(self, path: str, content: bytes, *, overwrite: bool = True) -> None:
         """Write a file that no reader ever sees half-written, by renaming a finished draft."""
         draft = self._path(f"{posixpath.dirname(path)}/.draft-{uuid.uuid4().hex}")
         stream = self._fs.create(draft)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if not self.exists(path) and self._fs.rename(draft, self._path(path)):
