@@ -47,6 +47,15 @@ def ranges(starts: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return owners, np.arange(len(owners)) + np.repeat(starts - np.cumsum(counts) + counts, counts)
 
 
+def look_up(known: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places of the values that the sorted array ``known`` holds, and their places in it."""
+    if not len(known):
+        return np.zeros(0, int), np.zeros(0, int)
+    places = np.minimum(np.searchsorted(known, values), len(known) - 1)
+    found = np.flatnonzero(known[places] == values)
+    return found, places[found]
+
+
 def _doubling_steps(width: int) -> Iterator[int]:
     """The offsets at which two windows combine into a wider one, from 1 up to ``width``."""
     covered = 1
