@@ -8,16 +8,45 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyard.llm import bpe, exact_dedup, pii, repeats, simhash
+from tallyard.llm import (
+    bpe,
+    decontamination,
+    exact_dedup,
+    main_text,
+    pii,
+    quality,
+    repeats,
+    simhash,
+    token_counts,
+    toxicity,
+)
 from tallyard.llm.tables import SCHEMAS, read_table, table_path
+from tallyard.llm.training import HeldOutFold
 from tallyard.llm.vocabulary import tokenizer_path
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
+PIECE_TOKENIZER = "piece_bpe_32k.model"
+QUALITY_FOLD, QUALITY_THRESHOLD = HeldOutFold(folds=5, remainder=0), 0.3
+TOXICITY_FOLD, TOXICITY_THRESHOLD = HeldOutFold(folds=3, remainder=1), 0.7
 REPEAT_BYTES = 400
 SHINGLE_WORDS = 3
 MAX_BIT_DISTANCE = 2
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be good. A fifth of the labels is held out for checking."""
+    docs = read_table(spark, data_dir, "documents")
+    model = quality.fit_quality(docs, _training_labels(spark, data_dir, "quality", QUALITY_FOLD))
+    return _with_prediction(quality.score_quality(docs, model), QUALITY_FOLD, QUALITY_THRESHOLD)
+
+
+def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article on each web page, with weights learnt from the pages that declare theirs."""
+    pages = read_table(spark, data_dir, "pages")
+    texts = main_text.extract_main_text(pages, main_text.fit_weights(pages))
+    return texts.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
 def repeated_string_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document lies in strings of 400 bytes that occur twice, and what is left."""
     docs = read_table(spark, data_dir, "documents")
@@ -53,6 +82,37 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return decisions.select("doc_id", "keep_id", "group_size", "kept", digest)
 
 
+def unigram_token_counts(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """The number of tokens in each document's likeliest segmentation."""
+    docs = read_table(spark, data_dir, "documents")
+    return token_counts.count_tokens(docs, tokenizer_path(PIECE_TOKENIZER, tokenizer_dir))
+
+
+def benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    return decontamination.split_items(read_table(spark, data_dir, "benchmark"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every pair of a document and a benchmark item that it holds. Clean documents have no row."""
+    docs = read_table(spark, data_dir, "documents")
+    return decontamination.find_leaks(docs, benchmark_items(spark, data_dir))
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
+    labels = _training_labels(spark, data_dir, "toxic", TOXICITY_FOLD)
+    return toxicity.fit_toxicity(read_table(spark, data_dir, "documents"), labels)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be toxic, and where. A third of the labels is held out."""
+    docs = read_table(spark, data_dir, "documents")
+    scored = toxicity.score_toxicity(docs, toxicity_model(spark, data_dir))
+    listed = scored.withColumn("sentences", _listed("sentences", "start", "end"))
+    return _with_prediction(listed, TOXICITY_FOLD, TOXICITY_THRESHOLD)
+
+
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's spans of personal data, with counts of the four base kinds."""
     base_kinds = [detector.kind for detector in pii.DETECTORS if detector.base]
@@ -60,15 +120,11 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     def of_kinds(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
 
-    def listed(spans: Column | str) -> Column:
-        named = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
-        return F.array_join(named, ",")
-
     return pii.find_personal_data(read_table(spark, data_dir, "documents")).select(
         "doc_id",
         *(_count(of_kinds(kind)).alias(f"n_{kind}") for kind in base_kinds),
-        F.sha2(listed(of_kinds(*base_kinds)), 256).alias("base_sha256"),
-        listed("spans").alias("spans"),
+        F.sha2(_listed(of_kinds(*base_kinds), "kind", "start", "end"), 256).alias("base_sha256"),
+        _listed("spans", "kind", "start", "end").alias("spans"),
     )
 
 
@@ -79,5 +135,26 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
 
+def _training_labels(spark: SparkSession, data_dir: str, name: str, fold: HeldOutFold) -> DataFrame:
+    labels = read_table(spark, data_dir, "labels")
+    return labels.where(~fold.holds()).select("doc_id", F.col(name).alias("label"))
+
+
+def _with_prediction(scored: DataFrame, fold: HeldOutFold, threshold: float) -> DataFrame:
+    return scored.select(
+        "doc_id",
+        fold.holds().alias("held_out"),
+        "score",
+        (F.col("score") >= threshold).cast("int").alias("predicted"),
+        *scored.drop("doc_id", "score").columns,
+    )
+
+
+def _listed(spans: Column | str, *fields: str) -> Column:
+    """The spans' fields joined by colons, and the spans by commas."""
+    named = F.transform(spans, lambda span: F.concat_ws(":", *(span[name] for name in fields)))
+    return F.array_join(named, ",")
+
+
 def _count(values: Column | str) -> Column:
     return F.size(values).cast("bigint")
