@@ -7,25 +7,24 @@ the items are read once, and the optimiser iterates over a few thousand rows.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyard.batch import DEFAULT_BATCH, Batch
 from tallyard.functions.money import is_plausible
+from tallyard.operators.joins import skew_join
 from tallyard.scratch import materialize_and_count
 from tallyard.sources.files import read_table
 
 CATEGORIES = ["supplier", "tier"]
 NUMBERS = ["size", "lacks_size"]
-# Categories are hashed into this many slots, which bounds the model however many there are.
-SLOTS = 4096
 
 BANDS_PER_DOUBLING = 2
-# Bills beyond about 16,000 are all alike; a mistyped amount mustn't make the model certain.
-LARGEST_BAND = 28
+# Where the size is lacking, its own weight applies on top of this band's: a bill of about 130.
+NEUTRAL_BAND = 14
 REGULARISATION = 0.01
 TOLERANCE = 1e-4
 
@@ -58,35 +57,37 @@ def adjusted_rate_model(
     return recent.select("commission_item_id", "run_key", "is_adjusted_rate", chance)
 
 
-def _fit(examples: DataFrame) -> LogisticRegressionModel:
+def _fit(examples: DataFrame) -> PipelineModel:
+    indexed = [f"{name}_index" for name in CATEGORIES]
     encoded = [f"{name}_encoded" for name in CATEGORIES]
     stages = [
-        OneHotEncoder(inputCols=CATEGORIES, outputCols=encoded, dropLast=False),
+        # The indexer adds a last index for unseen values, which the encoder drops.
+        StringIndexer(inputCols=CATEGORIES, outputCols=indexed, handleInvalid="keep"),
+        OneHotEncoder(inputCols=indexed, outputCols=encoded),
         VectorAssembler(inputCols=[*encoded, *NUMBERS], outputCol="features"),
         LogisticRegression(
             family="binomial", weightCol="weight", regParam=REGULARISATION, tol=TOLERANCE
         ),
     ]
-    return Pipeline(stages=stages).fit(examples).stages[-1]
+    return Pipeline(stages=stages).fit(examples)
 
 
-def _log_odds(model: LogisticRegressionModel) -> Column:
+def _log_odds(model: PipelineModel) -> Column:
     """The fitted model as a column expression, so that scoring builds no vector per item."""
-    weights = model.coefficients.toArray().tolist()
-    log_odds = F.lit(model.intercept)
-    for position, name in enumerate(CATEGORIES):
-        own = weights[position * SLOTS : (position + 1) * SLOTS]
-        learned = [F.lit(value) for entry in enumerate(own) if entry[1] for value in entry]
-        if learned:
-            log_odds += F.zeroifnull(F.create_map(*learned)[F.col(name)])
-    for name, weight in zip(NUMBERS, weights[len(CATEGORIES) * SLOTS :], strict=True):
+    indexer, *_, regression = model.stages
+    weights = iter(regression.coefficients.toArray().tolist())
+    log_odds = F.lit(regression.intercept)
+    for name, values in zip(CATEGORIES, indexer.labelsArray, strict=True):
+        learned = [F.lit(part) for value in values for part in (value, next(weights))]
+        log_odds += F.zeroifnull(F.create_map(*learned)[F.col(name)])
+    for name, weight in zip(NUMBERS, weights, strict=True):
         log_odds += weight * F.col(name)
     return log_odds
 
 
 def _sized_items(spark: SparkSession, data_dir: str) -> DataFrame:
     billed = F.abs("commission_item_net_billed")
-    band = F.least(F.rint(F.log2(billed + 1) * BANDS_PER_DOUBLING), F.lit(LARGEST_BAND))
+    band = F.rint(F.log2(billed + 1) * BANDS_PER_DOUBLING)
     size = F.when(is_plausible(billed) & (billed > 0), band)
     return (
         read_table(spark, data_dir, "commission_items")
@@ -98,18 +99,18 @@ def _sized_items(spark: SparkSession, data_dir: str) -> DataFrame:
             "rep_key",
             "run_first_day_of_month",
             F.col("commission_item_is_adjusted_rate").alias("is_adjusted_rate"),
-            _slot("product_supplier_id", "supplier"),
-            F.coalesce(size, F.lit(LARGEST_BAND / 2)).alias("size"),
+            _category("product_supplier_id").alias("supplier"),
+            F.coalesce(size, F.lit(NEUTRAL_BAND)).alias("size"),
             size.isNull().cast("double").alias("lacks_size"),
         )
     )
 
 
 def _with_tier(rows: DataFrame, reps: DataFrame) -> DataFrame:
-    tier = _slot(F.lower(F.trim("rep_agency_group")), "tier")
-    return rows.join(reps, "rep_key", "left").select(*rows.columns, tier)
+    tier = _category(F.lower(F.trim("rep_agency_group"))).alias("tier")
+    return skew_join(rows, reps, "rep_key", "left").select(*rows.columns, tier)
 
 
-def _slot(value: Column | str, name: str) -> Column:
-    nominal = {"ml_attr": {"type": "nominal", "num_vals": SLOTS}}
-    return F.pmod(F.hash(value), SLOTS).alias(name, metadata=nominal)
+def _category(value: Column | str) -> Column:
+    """Text that is never null, and differs for any two values, null being one of them."""
+    return F.coalesce(F.concat(F.lit("="), value), F.lit("null"))

@@ -3,8 +3,8 @@
 Most commission recurs unchanged, but months get skipped or paid twice and accounts leave, so
 squared-error regression chases outliers. The forecast is instead a blend of three robust guesses:
 last month, the median and the maximum of the three. Accounts are told apart by which of those
-months had items, and each such pattern gets the blend with the least absolute error when earlier
-months are forecast the same way.
+months had items, and each such pattern gets the blend with the least absolute error when all
+earlier months are forecast the same way.
 """
 
 from __future__ import annotations
@@ -20,7 +20,6 @@ from tallyard.plans.analytics.months import dated_items, monthly_commission
 from tallyard.scratch import materialize
 
 LAGS = (1, 2, 3)
-BACKTEST_MONTHS = 6
 
 # Weights of (last month, median, maximum). They may sum to less than 1: a quiet account is
 # probably gone. The first blend, repeating last month, wins ties and serves unseen patterns.
@@ -35,16 +34,17 @@ def account_commission_forecast(
     The open month is the one before the batch's as-of date, whose statements are still coming in.
     """
     age = month_number(F.lit(batch.month_start(1))) - F.col("month")
-    items = dated_items(spark, data_dir, "account_key")
-    recent = items.where(age.between(0, BACKTEST_MONTHS + max(LAGS)))
-    # At most ten entries per account: its commission by age in months.
+    items = dated_items(spark, data_dir, "account_key").where(age >= 0)
+    # One entry per calendar month in which the account had items: its commission by age in months.
     by_age = F.map_from_entries(F.collect_list(F.struct(age, "commission"))).alias("by_age")
     accounts = materialize(
-        monthly_commission(recent, "account_key").groupBy("account_key").agg(by_age)
+        monthly_commission(items, "account_key").groupBy("account_key").agg(by_age)
     )
 
-    past = accounts.withColumn("age", F.explode(F.sequence(F.lit(1), F.lit(BACKTEST_MONTHS))))
-    model = _best_blends(_examples(past))
+    # Every closed month that follows one of the account's active months closely is an example.
+    following = F.transform(F.map_keys("by_age"), lambda at: F.array(*(at - lag for lag in LAGS)))
+    past = accounts.withColumn("age", F.explode(F.array_distinct(F.flatten(following))))
+    model = _best_blends(_examples(past.where("age > 0")))
     return (
         _examples(accounts.withColumn("age", F.lit(0)))
         .join(F.broadcast(model), "pattern", "left")

@@ -65,6 +65,33 @@ def test_without_a_past_the_forecast_repeats_last_month(spark, tmp_path):
     assert tuples(found) == {(1, 12.5, 0, 12.5): 1}
 
 
+@pytest.mark.parametrize(("old_months", "forecast"), [(range(1, 13), 10), (range(1, 2), 0)])
+def test_the_forecast_learns_from_years_ago(spark, tmp_path, old_months, forecast):
+    """A new account is expected to stay only if new accounts once did."""
+    runs = [{"run_key": key, "run_first_day_of_month": date(2020, key, 1)} for key in old_months]
+    items = [item(key, run_key=key, gross_commission=7.0) for key in old_months]
+    runs.append({"run_key": 99, "run_first_day_of_month": date(2025, 5, 1)})
+    items.append(item(99, run_key=99, account_key=2, gross_commission=10.0))
+    data_dir = warehouse(tmp_path, commission_runs=runs, commission_items=items)
+    assert tuples(account_commission_forecast(spark, data_dir)) == {(2, 10, 0, forecast): 1}
+
+
+def test_the_rate_model_tells_all_suppliers_and_large_bills_apart(spark, tmp_path):
+    runs = [{"run_key": month, "run_first_day_of_month": date(2025, month, 1)} for month in (1, 6)]
+    keys = range(600)
+    items = [item(key, product_key=key, is_adjusted_rate=key % 2 == 1) for key in keys]
+    items += [item(key, run_key=6, product_key=key) for key in keys]
+    for digits in (5, 8):
+        bill = dict(product_key=None, net_billed=10.0**digits, is_adjusted_rate=digits == 8)
+        items += [item(0, **bill)] * 50 + [item(-digits, run_key=6, **bill)]
+    products = [{"product_key": key, "product_supplier_id": f"S{key}"} for key in keys]
+    data_dir = warehouse(tmp_path, commission_runs=runs, commission_items=items, products=products)
+    scored = adjusted_rate_model(spark, data_dir)
+    chances = dict(scored.select("commission_item_id", "probability").collect())
+    assert all(abs(chances[key] - key % 2) < 0.2 for key in keys)
+    assert chances[-8] > chances[-5] + 0.1
+
+
 def test_the_rate_model_beats_the_base_rate_without_seeing_its_labels(spark, data_dir, tmp_path):
     lines = adjusted_rate_model(spark, data_dir).collect()
     ((share, recent_items),) = duckdb_rows(TRAINING_SHARE, data_dir)[1]
