@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallyard.functions import money
 from tallyard.operators.groups import rollup_level
 from tallyard.plans.analytics.dimensions import with_supplier
+from tallyard.scratch import materialize
 from tallyard.sources.files import read_table
 
 # 2**14 retained hashes give a standard error of 0.8%, and exact counts below that size.
@@ -77,22 +78,13 @@ def approx_heavy_keys(
 ) -> DataFrame:
     """The accounts, reps and products that hold at least ``share`` of all items.
 
-    A frequent-items sketch names at most ``2 / share`` candidates per column, among them every
-    heavy key. A second pass counts only those, so the mass of ordinary keys is never shuffled.
+    Counting needs no sketch: one scan adds up each task's rows per key before the shuffle, and the
+    total comes from those counts. The result is therefore exact.
     """
-    items = read_table(spark, data_dir, "commission_items")
     key = ["column_name", "key_value"]
-    candidates = (
-        items.freqItems(HEAVY_KEY_COLUMNS, float(share) / 2)
-        .toDF(*HEAVY_KEY_COLUMNS)
-        .unpivot([], HEAVY_KEY_COLUMNS, *key)
-        .withColumn("key_value", F.explode("key_value"))
-    )
-    all_rows = items.agg(F.count("*")).scalar()
-    return (
-        items.unpivot([], HEAVY_KEY_COLUMNS, *key)
-        .join(F.broadcast(candidates), key, "semi")
-        .groupBy(*key)
-        .agg(F.count("*").alias("estimated_rows"))
-        .where(F.col("estimated_rows") >= all_rows * share)
-    )
+    items = read_table(spark, data_dir, "commission_items")
+    keys = items.unpivot([], HEAVY_KEY_COLUMNS, *key)
+    counts = materialize(keys.groupBy(*key).agg(F.count("*").alias("estimated_rows")))
+    one_column = counts.where(F.col("column_name") == HEAVY_KEY_COLUMNS[0])
+    all_rows = one_column.agg(F.sum("estimated_rows")).scalar()
+    return counts.dropna().where(F.col("estimated_rows") >= all_rows * share)

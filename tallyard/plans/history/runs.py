@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyard.batch import DEFAULT_BATCH, LINEAGE_COLUMNS, Batch
 from tallyard.functions import money
+from tallyard.functions.digests import row_digest
 from tallyard.operators.joins import stack
 from tallyard.plans.staging.live import ITEMS, LiveStaging
 from tallyard.sinks.table import Table, output_table
@@ -69,9 +70,9 @@ def staging_snapshot_diff(
 
 def changed_items(old: DataFrame, new: DataFrame) -> DataFrame:
     """The item ids whose rows differ between two snapshots, counting repeats, lineage aside."""
-    content = [name for name in new.columns if name not in LINEAGE_COLUMNS]
+    content = row_digest(new.drop(*LINEAGE_COLUMNS))
     both = stack([old.withColumn("is_new", F.lit(False)), new.withColumn("is_new", F.lit(True))])
-    versions = both.groupBy(*content).agg(
+    versions = both.groupBy("commission_item_id", COMMISSION, content).agg(
         F.count_if(~F.col("is_new")).alias("old_rows"), F.count_if("is_new").alias("new_rows")
     )
     old_rows, new_rows = F.col("old_rows"), F.col("new_rows")

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyard.batch import DEFAULT_BATCH, Batch
+from tallyard.functions.digests import row_digest
 from tallyard.operators.joins import skew_join, stack
 from tallyard.sources.files import read_table
 from tallyard.sources.warehouse import FileWarehouse
@@ -70,7 +71,7 @@ def warehouse_repeated_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _repeated_ids(rows: DataFrame, table: str, column: str) -> DataFrame:
-    versions = rows.where(F.col(column).isNotNull()).groupBy(*rows.columns).count()
+    versions = rows.where(F.col(column).isNotNull()).groupBy(column, row_digest(rows)).count()
     return (
         versions.groupBy(column)
         .agg(F.sum("count").alias("row_count"), F.count("*").alias("versions"))
