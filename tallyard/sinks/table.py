@@ -11,6 +11,7 @@ its rows, which is what makes reruns harmless. A table has one writer at a time.
 from __future__ import annotations
 
 import json
+import posixpath
 import uuid
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
@@ -25,6 +26,8 @@ from tallyard.scratch import new_folder
 
 WHOLE_TABLE = "all"
 BUNDLE_SIZE = 200
+# A stream writes versions without end, so they are filed in folders of this many.
+VERSIONS_PER_FOLDER = 1000
 _BUNDLE = "bundle-"
 
 
@@ -52,11 +55,12 @@ class Table:
         self.path = self.files.absolute(path)
 
     def current(self) -> Version:
-        file = self.files.last_path(f"{self.path}/versions/*.json")
-        if file is None:
-            return Version()
-        stored = json.loads(self.files.read_text(file))
-        return Version(**{**stored, "schema": StructType.fromJson(stored["schema"])})
+        # A writer that was killed can leave the newest folder without a version.
+        for folder in sorted(self.files.paths(f"{self.path}/versions*"), reverse=True):
+            if file := self.files.last_path(f"{folder}/*.json"):
+                stored = json.loads(self.files.read_text(file))
+                return Version(**{**stored, "schema": StructType.fromJson(stored["schema"])})
+        return Version()
 
     def exists(self) -> bool:
         return self.current().number > 0
@@ -98,18 +102,29 @@ class Table:
         kept = {name: part for name, part in self.current().parts.items() if name not in dropped}
         self.publish(rows.schema, {**kept, **written})
 
-    def bundle(self, but: str) -> None:
+    def bundle(self, but: str, prefixes: Iterable[str] = ("",)) -> None:
         """Rewrite the folders of many micro-batches as one, once there are enough of them.
 
         Their names are given up, so the batch that may still be repeated is named in ``but``.
-        Earlier bundles are left alone: no row is rewritten twice.
+        Earlier bundles are left alone: no row is rewritten twice. Where a name is one of some
+        ``prefixes`` followed by the batch, each prefix gets bundles of its own.
         """
         current = self.current()
-        loose = [name for name in current.parts if name != but and not name.startswith(_BUNDLE)]
-        if len(loose) >= BUNDLE_SIZE:
-            kept = {name: part for name, part in current.parts.items() if name not in loose}
-            folder = self.write_folder(self.read(loose))
-            self.publish(current.schema, {**kept, f"{_BUNDLE}{current.number}": folder})
+        for prefix in prefixes:
+            own = (name for name in current.parts if name.startswith(prefix))
+            loose = {name for name in own if not name.startswith(prefix + _BUNDLE)} - {prefix + but}
+            if len(loose) >= BUNDLE_SIZE:
+                kept = {name: part for name, part in current.parts.items() if name not in loose}
+                kept[f"{prefix}{_BUNDLE}{current.number}"] = self.write_folder(self.read(loose))
+                self.publish(current.schema, kept)
+                current = self.current()
+
+    def unused_folders(self) -> list[str]:
+        """The table's own folders that hold no present rows. Ask while nothing writes."""
+        # A part is either such a folder or lies directly in one.
+        parts = self.current().parts.values()
+        used = {*parts, *map(posixpath.dirname, parts)}
+        return [path for path in self.files.paths(f"{self.path}/data/*") if path not in used]
 
     def clear(self) -> None:
         """Leave the table empty, with its schema. A table that doesn't exist stays that way."""
@@ -136,7 +151,9 @@ class Table:
                 raise SchemaMismatch(f"{self.path} differs in {', '.join(sorted(stored ^ given))}")
         number = current.number + 1
         version = dict(number=number, schema=schema.jsonValue(), parts=parts, change_id=change_id)
-        file = f"{self.path}/versions/{number:012d}.json"
+        shelf = number // VERSIONS_PER_FOLDER
+        folder = f"versions-{shelf:09d}" if shelf else "versions"
+        file = f"{self.path}/{folder}/{number:012d}.json"
         self.files.write_text(file, json.dumps(version), overwrite=False)
 
     def _new_folder(self) -> str:
@@ -148,5 +165,12 @@ def output_table(spark: SparkSession, output_dir: str | None, name: str) -> Tabl
     return Table(spark, f"{output_dir or new_folder(spark, 'output')}/{name}")
 
 
+def tables_in(spark: SparkSession, folder: str) -> list[Table]:
+    """The tables that a job keeps in its output folder, which may itself be one."""
+    files = FileSystem(spark, folder)
+    found = (path for depth in range(3) for path in files.paths(f"{folder}{'/*' * depth}/versions"))
+    return [Table(spark, posixpath.dirname(path)) for path in found]
+
+
 def _columns(schema: StructType) -> set[str]:
     return {column.simpleString() for column in schema}

@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyard.sinks.keyed import KeyedTable
-from tallyard.sinks.table import SchemaMismatch, Table
+from tallyard.sinks.table import SchemaMismatch, Table, tables_in
 
 
 def ids(table):
@@ -91,3 +91,16 @@ def test_small_changes_wait_and_large_ones_rewrite_the_table(spark, table):
     totals.merge(ones(20_000), "large")
     assert len(table.current().parts) == 1
     assert dict(totals.read().groupBy("amount").count().collect()) == {3: 2, 2: 19_998}
+
+
+def test_versions_span_folders_and_replaced_rows_are_listed(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tallyard.sinks.table.VERSIONS_PER_FOLDER", 2)
+    table = Table(spark, str(tmp_path / "table"))
+    table.replace(spark.range(9))
+    (replaced,) = table.current().parts.values()
+    table.put_by("id", spark.range(2), replacing=table.current().parts)
+    for name in "abc":
+        table.attach(name, spark.range(0).schema, None)
+    (tmp_path / "table" / "versions-000000003").mkdir()
+    assert table.current().number == 5 and table.read().count() == 2
+    assert [found.unused_folders() for found in tables_in(spark, str(tmp_path))] == [[replaced]]
