@@ -2,13 +2,13 @@
 
 A partner may arrive any time later, so nothing can be forgotten. A stream-stream join would keep
 all rows in executor state, and those of a hot item id in a single partition of it. Here arrivals
-are kept as narrow Parquet rows instead, and each micro-batch is joined with them as a batch, where
-a hot id can be split and files outside the batch's range of ids are skipped.
+are kept as narrow Parquet rows instead, filed by side and by block of ids. Each micro-batch is
+joined as a batch, where a hot id can be split, and only with the blocks that its own ids fall into.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.functions.money import narrow
@@ -18,6 +18,11 @@ from tallyard.streaming.runner import RunningStream, start
 
 ITEM_ID = "commission_item_id"
 
+# A block is a range of about a million ids. Block numbers wrap around, so that scattered ids can't
+# make more folders than this.
+BLOCK_BITS = 20
+BLOCKS = 4096
+
 
 def match_referrals(
     payments: DataFrame, items: DataFrame, folder: str, *, every: str | None = None
@@ -27,32 +32,34 @@ def match_referrals(
     arrivals, matches = Table(spark, f"{folder}/arrivals"), Table(spark, f"{folder}/matches")
 
     def store(arrived: DataFrame, number: int) -> None:
-        name, ids = str(number), Observation()
-        bounds = (
-            bound(F.when(F.col(side).isNotNull(), F.col(ITEM_ID))).alias(f"{side} {end}")
-            for side in ("payment", "item")
-            for end, bound in (("low", F.min), ("high", F.max))
-        )
-        arrivals.put(name, arrived.observe(ids, *bounds))
-        earlier_names = arrivals.current().parts.keys() - {name}
-        new, earlier, everything = (arrivals.read(part) for part in ([name], earlier_names, None))
-
-        def near_new(side: str, rows: DataFrame) -> DataFrame:
-            low, high = (ids.get[f"{side} {end}"] for end in ("low", "high"))
-            return rows.where(F.col(ITEM_ID).between(low, high))
+        batch = str(number)
+        arrivals.put_by("part", arrived.withColumn("part", _part_name(batch)))
+        parts = [tuple(name.split("_")) for name in arrivals.current().parts]
+        new = [part for part in parts if part[2] == batch]
+
+        def rows_of(side: str, among: list[tuple], meeting: list[tuple]) -> DataFrame:
+            blocks = {block for other, block, _ in meeting if other != side}
+            return arrivals.read("_".join(p) for p in among if p[0] == side and p[1] in blocks)
 
+        earlier = [part for part in parts if part[2] != batch]
         pairs = [
-            _pairs(payments=new, items=near_new("payment", everything)),
-            _pairs(payments=near_new("item", earlier), items=new),
+            _pairs(rows_of("payment", new, parts), rows_of("item", parts, new)),
+            _pairs(rows_of("payment", earlier, new), rows_of("item", new, earlier)),
         ]
-        matches.put(name, stack(pairs))
-        for table in (arrivals, matches):
-            table.bundle(but=name)
+        matches.put(batch, stack(pairs))
+        matches.bundle(but=batch)
+        arrivals.bundle(but=batch, prefixes=[f"{side}_{block}_" for side, block, _ in new])
 
     both = stack([_narrow_payments(payments), _narrow_items(items)])
     return RunningStream(start(both, store, folder, every), matches.read)
 
 
+def _part_name(batch: str) -> Column:
+    """``<side>_<block>_<batch>``: the name under which an arrival is stored."""
+    side = F.when(F.col("item").isNull(), "payment").otherwise("item")
+    return F.concat_ws("_", side, F.pmod(F.shiftright(ITEM_ID, BLOCK_BITS), BLOCKS), F.lit(batch))
+
+
 def _narrow_payments(payments: DataFrame) -> DataFrame:
     payment = F.struct(
         F.col("referral_payment_referral_id").alias("referral_id"),
@@ -70,9 +77,7 @@ def _narrow_items(items: DataFrame) -> DataFrame:
 
 
 def _pairs(payments: DataFrame, items: DataFrame) -> DataFrame:
-    """Join the payments among some arrivals with the items among others."""
-    paid = payments.select(ITEM_ID, "payment").where("payment.referral_id IS NOT NULL")
-    sold = items.select(ITEM_ID, "item").where("item IS NOT NULL")
+    paid, sold = payments.select(ITEM_ID, "payment"), items.select(ITEM_ID, "item")
     return paid.join(sold, ITEM_ID).select(
         "payment.referral_id",
         ITEM_ID,

@@ -29,17 +29,16 @@ def keep_rep_totals(items: DataFrame, folder: str, *, every: str | None = None)
     are spread over the ``spark.sql.shuffle.partitions`` that are set when the job first starts.
     """
     totals = KeyedTable(Table(items.sparkSession, f"{folder}/totals"), _add_up)
-    # ``dropDuplicates`` would shuffle every copy of an item to one task; an aggregation merges
-    # copies first. The clock stands still during a micro-batch, also when that is repeated.
-    sightings = items.groupBy(
-        "commission_item_id",
-        "run_key",
-        "rep_key",
-        *(cents(f"commission_item_{name}").alias(name) for name in AMOUNTS),
-    ).agg((F.min(F.now()) == F.max(F.now())).alias("is_new"))
+    amounts = (cents(f"commission_item_{name}").alias(name) for name in AMOUNTS)
+    rounded = items.select("commission_item_id", "run_key", "rep_key", *amounts)
+    # ``dropDuplicates`` would shuffle every copy of an item to one task; counting merges copies
+    # first. An item is new if its copies in this micro-batch are all that the state has counted.
+    counted = rounded.groupBy(*rounded.columns).count()
+    sightings = counted.union(rounded.withColumn("count", F.lit(-1)))
 
     def store(seen: DataFrame, number: int) -> None:
-        totals.merge(seen.where("is_new").withColumn("item_count", F.lit(1)), str(number))
+        earlier = seen.groupBy(*rounded.columns).agg(F.sum("count").alias("earlier"))
+        totals.merge(earlier.where("earlier = 0").withColumn("item_count", F.lit(1)), str(number))
 
     query = start(sightings, store, folder, every, "update", _STATE_ON_DISK)
     return RunningStream(query, totals.read)

@@ -12,7 +12,7 @@ from tallyard.sinks.table import Table
 from tallyard.sources.files import read_stream, read_table
 from tallyard.streaming.crm_copy import keep_crm_copy
 from tallyard.streaming.intake import watch_daily_intake, watch_import_sessions
-from tallyard.streaming.referral_match import match_referrals
+from tallyard.streaming.referral_match import BLOCK_BITS, match_referrals
 from tallyard.streaming.rep_totals import keep_rep_totals
 from tallyard.streaming.staging import stage_arriving_items
 from tests.builders import item, live, payment, warehouse
@@ -131,3 +131,18 @@ def test_payments_and_items_match_whichever_comes_first(feed):
     feed.deliver(job, commission_items=[item(2), item(2), item(3), item(4)])
     pairs = feed.deliver(job, referral_payments=[payment(1), payment(5)])
     assert tuples(pairs, "commission_item_id") == {(1,): 1, (2,): 2, (3,): 2}
+
+
+def test_a_batch_reads_only_the_blocks_of_its_own_ids(feed, tmp_path):
+    def job():
+        return match_referrals(feed.stream("referral_payments"), feed.stream(), feed.output)
+
+    old, between, new = (block << BLOCK_BITS for block in (0, 1, 2))
+    feed.deliver(job, commission_items=map(item, (old, between, new)))
+    feed.deliver(job, commission_items=[])
+    # Made-up damage: reading the block in between would now fail.
+    files = list(tmp_path.glob("output/arrivals/data/*/*=item_1_0/*.parquet"))
+    for file in files:
+        file.write_bytes(bytes(file.stat().st_size))
+    pairs = feed.deliver(job, referral_payments=map(payment, (old, new)))
+    assert files and tuples(pairs, "commission_item_id") == {(old,): 1, (new,): 1}
