@@ -59,6 +59,11 @@ def is_capped(value: Column, number_format: NumberFormat = MONEY) -> Column:
     return (F.abs(value) > number_format.limit + CENT) & ~F.isnan(value)
 
 
+def is_held_back(staged: Column) -> Column:
+    """Whether a staged amount is missing or stands at the cap, and so is reviewed, not paid."""
+    return staged.isNull() | (F.abs(staged) == MONEY.limit)
+
+
 def is_plausible(amount: Column | str) -> Column:
     """Whether an amount can be real money: it is no NaN, and it rounds to less than 1e15."""
     return F.abs(amount) < _ROUNDS_TO_1E15

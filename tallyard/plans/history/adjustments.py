@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import replace
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyard.batch import DEFAULT_BATCH
 from tallyard.functions import money
 from tallyard.operators.groups import greatest_per_key
 from tallyard.operators.joins import stack
+from tallyard.plans.staging.live import ADJUSTMENTS, LiveStaging
 from tallyard.sinks.keyed import KeyedTable
 from tallyard.sinks.table import Table
 from tallyard.sources.files import read_table
@@ -40,37 +44,45 @@ class CurrentAdjustments:
 def superseded_adjustments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run and agency, how much commission stands in copies and outdated adjustment versions.
 
-    Staging keeps every version of an adjustment, so statements are off by this much.
+    Staging keeps every sound version of an adjustment, so a run's statements are off by this much.
+    Only what they pay counts: not versions that staging rejects, nor amounts that are held back.
     """
-    versions = _versions(read_table(spark, data_dir, "commission_adjustments"))
+    every_run = replace(DEFAULT_BATCH, all_runs=True)
+
+    def staged(rows: DataFrame, sign: int) -> DataFrame:
+        staging = LiveStaging(spark, data_dir, every_run, commission_adjustments=rows)
+        return staging.read(ADJUSTMENTS).withColumn("sign", F.lit(sign))
+
+    adjustments = read_table(spark, data_dir, "commission_adjustments")
+    columns = _version_columns()
+    order = F.struct(F.struct(*(columns[name] for name in VERSION_ORDER)), "*")
+    newest = greatest_per_key(adjustments, ["commission_adjustment_id"], order)
+    commission = F.col("commission_adjustment_sales_commission")
+    paid = F.when(~money.is_held_back(commission), commission)
     # All rows less the newest of each id leaves the superseded ones, without joining the two.
-    signed = stack(
-        [
-            versions.withColumn("sign", F.lit(1)),
-            _newest_versions(versions).withColumn("sign", F.lit(-1)),
-        ]
-    )
     return (
-        signed.groupBy("run_key", "agency_key")
+        stack([staged(adjustments, 1), staged(newest, -1)])
+        .groupBy(*(F.col(key).cast("bigint").alias(key) for key in ("run_key", "agency_key")))
         .agg(
             F.sum("sign").alias("superseded_rows"),
-            money.total(F.col("sales_commission") * F.col("sign")).alias("superseded_commission"),
+            money.total(paid * F.col("sign")).alias("superseded_commission"),
         )
         .where("superseded_rows > 0")
     )
 
 
+def _version_columns() -> dict[str, Column]:
+    keys = ("commission_adjustment_id", "run_key", "agency_key", "supplier_key")
+    return {
+        **{key: F.col(key) for key in keys},
+        "sales_commission": money.typed_number(F.col("commission_adjustment_sales_commission")),
+        "note": F.col("commission_adjustment_note"),
+        "last_modified": F.col("commission_adjustment_last_modified"),
+    }
+
+
 def _versions(adjustments: DataFrame) -> DataFrame:
-    commission = money.typed_number(F.col("commission_adjustment_sales_commission"))
-    return adjustments.select(
-        "commission_adjustment_id",
-        "run_key",
-        "agency_key",
-        "supplier_key",
-        commission.alias("sales_commission"),
-        F.col("commission_adjustment_note").alias("note"),
-        F.col("commission_adjustment_last_modified").alias("last_modified"),
-    )
+    return adjustments.select(*(value.alias(name) for name, value in _version_columns().items()))
 
 
 def _newest_versions(versions: DataFrame) -> DataFrame:

@@ -81,7 +81,7 @@ def agency_payout_statements(
     A line whose amount is missing or was capped is held back for review rather than paid.
     """
     payable = F.col("payable")
-    is_held = payable.isNull() | (F.abs(payable) == money.MONEY.limit)
+    is_held = money.is_held_back(payable)
     sums = (
         money.total(F.when((F.col("item_type") == item_type) & ~is_held, payable)).alias(name)
         for item_type, name in STATEMENT_SUMS.items()

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyard.catalog import CRM, CRM_ACCOUNTS, NIGHTLY, Catalog
 from tallyard.functions import json_values
 from tallyard.operators.joins import skew_join, stack
 from tallyard.plans.staging.live import LiveStaging, Staging, crm_table
@@ -102,27 +103,34 @@ def crm_primary_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def crm_outdated_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ids whose first live record has since been changed or deleted in the CRM.
+    """Staged records that have since been changed or deleted in the CRM.
 
-    The full refresh prefers the record that landed first, and a deletion removes nothing, so these
-    are the ids for which staging can show what the CRM no longer does.
+    The full refresh takes the first sound record of an id, and a deletion removes nothing. So the
+    staged record is outdated if the id's newest version is a deletion or has another payload.
     """
-    versions = crm.versions(read_table(spark, data_dir, "crm_records"))
-    landed = F.when(~F.col("is_deleted"), F.struct("record_seq", "modified_at"))
+    staging = LiveStaging(spark, data_dir)
+    staged = stack(
+        staging.screened(entry.table).where("reject_reason IS NULL").select("record_seq")
+        for entry in Catalog.read(NIGHTLY, CRM_ACCOUNTS).of_kind(CRM)
+    )
+    digest = F.unhex(F.sha2("payload", 256)).alias("digest")
+    version = F.struct("modified_at", "record_seq", "is_deleted", digest).alias("version")
     return (
-        versions.where("reject_reason IS NULL")
+        crm.versions(read_table(spark, data_dir, "crm_records"))
+        .where("reject_reason IS NULL")
+        .select("object_name", "id", "record_seq", version)
+        .join(staged.withColumn("is_staged", F.lit(True)), "record_seq", "left")
         .groupBy("object_name", "id")
         .agg(
-            F.min(landed).alias("first"),
-            F.max(F.struct("modified_at", "record_seq", "is_deleted")).alias("newest"),
+            F.max(F.when(F.col("is_staged"), F.col("version"))).alias("staged"),
+            F.max("version").alias("newest"),
         )
-        .where("first IS NOT NULL")
-        .where("newest.is_deleted OR newest.modified_at IS DISTINCT FROM first.modified_at")
+        .where("staged.digest <> newest.digest")
         .selectExpr(
             "object_name",
             "id",
-            "first.record_seq AS first_seq",
-            "first.modified_at AS first_modified_at",
+            "staged.record_seq AS staged_seq",
+            "staged.modified_at AS staged_modified_at",
             "newest.record_seq AS newest_seq",
             "newest.modified_at AS newest_modified_at",
             "if(newest.is_deleted, 'deleted', 'changed') AS problem",

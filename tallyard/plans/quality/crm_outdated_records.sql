@@ -1,15 +1,15 @@
 WITH versions AS (
     FROM {parsed_records} JOIN {crm_normalize_timestamps} USING (record_seq, object_name)
     WHERE json_type(record, '$.Id') = 'VARCHAR' AND is_deleted IS NOT NULL
-), firsts AS (
-    SELECT DISTINCT ON (object_name, id) * FROM versions WHERE NOT is_deleted ORDER BY record_seq
+), staged AS (
+    FROM versions WHERE record_seq IN (SELECT record_seq FROM {judged_records} WHERE reason IS NULL)
 ), newest AS (
     SELECT DISTINCT ON (object_name, id) *
     FROM versions ORDER BY modified_at DESC NULLS LAST, record_seq DESC
 )
 SELECT object_name, id,
-       firsts.record_seq AS first_seq, firsts.modified_at AS first_modified_at,
+       staged.record_seq AS staged_seq, staged.modified_at AS staged_modified_at,
        newest.record_seq AS newest_seq, newest.modified_at AS newest_modified_at,
        if(newest.is_deleted, 'deleted', 'changed') AS problem
-FROM firsts JOIN newest USING (object_name, id)
-WHERE newest.is_deleted OR newest.modified_at IS DISTINCT FROM firsts.modified_at
+FROM staged JOIN newest USING (object_name, id)
+WHERE newest.payload <> staged.payload

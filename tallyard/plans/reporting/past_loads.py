@@ -59,13 +59,23 @@ def load_volume_drops(
     """Queries that returned far fewer rows than in the last load before that had any.
 
     A cut-short extract loads without an error and at a success rate of 100%, so only its volume
-    gives it away.
+    gives it away. A query that a load's metrics don't list at all has returned no rows.
     """
     history = history or read_table(spark, data_dir, "load_history")
     query, volume = ["source", "query_name"], F.col("rows_queried")
-    counts = metrics.query_counts(metrics.parse_documents(history))
+    documents = metrics.parse_documents(history).where("document IS NOT NULL")
+    documents = materialize(documents.drop("metrics_json"))
+    listed = metrics.query_counts(documents)
+    # As many names as the catalog has ever had entries.
+    names = listed.agg(F.collect_set(F.struct(*query))).scalar().alias("names")
+    expected = documents.select("batch_id", names).select("batch_id", F.inline("names"))
+    counts = (
+        stack([listed, expected])
+        .groupBy("batch_id", *query)
+        .agg(F.zeroifnull(F.max(volume)).alias("rows_queried"))
+    )
     filled = F.when(volume > 0, F.struct("batch_id", "rows_queried"))
-    volumes = materialize(counts.select("batch_id", *query, volume, filled.alias("load")))
+    volumes = materialize(counts.withColumn("load", filled))
     compared = with_preceding(
         volumes, ["load"], MAX, keys=query, order=["batch_id"], buckets=[metrics.batch_day()]
     )
