@@ -5,6 +5,7 @@ definition file with its staging columns. ``nightly.toml`` is the catalog of the
 """
 
 from tallyard.catalog.entries import (
+    BILLED_ACCOUNTS,
     CRM,
     CRM_ACCOUNTS,
     NIGHTLY,
@@ -13,10 +14,12 @@ from tallyard.catalog.entries import (
     Definition,
     DefinitionError,
     Entry,
+    Lookup,
 )
 from tallyard.catalog.layout import Field, Layout
 
 __all__ = [
+    "BILLED_ACCOUNTS",
     "CRM",
     "CRM_ACCOUNTS",
     "NIGHTLY",
@@ -27,4 +30,5 @@ __all__ = [
     "Entry",
     "Field",
     "Layout",
+    "Lookup",
 ]

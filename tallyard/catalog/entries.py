@@ -7,10 +7,11 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from pathlib import Path
 
-from tallyard.catalog.layout import Layout
+from tallyard.catalog.layout import Field, Layout
 
 NIGHTLY = Path(__file__).with_name("nightly.toml")
 CRM_ACCOUNTS = Path(__file__).with_name("crm_accounts.toml")
+BILLED_ACCOUNTS = Path(__file__).with_name("billed_accounts.toml")
 
 WAREHOUSE, CRM = "warehouse", "crm"
 
@@ -19,17 +20,33 @@ class DefinitionError(Exception):
     """A query's definition is missing or malformed."""
 
 
+@dataclass(frozen=True)
+class Lookup:
+    """A query's promise to use only the rows of ``table`` whose ``key`` the SQL ``wanted`` gives.
+
+    The key is a whole number. Files are read faster for it; a database has its indexes instead.
+    """
+
+    table: str
+    key: str
+    wanted: str
+
+
 @dataclass(frozen=True)
 class Definition:
     """What to extract, and the layout to stage it in.
 
     ``query`` is SQL text for a warehouse, and the object's name for the CRM. ``split_by`` names a
-    whole-number column by which a database extract is read in parallel.
+    whole-number column by which a database is read in parallel. A CRM query may have a Spark SQL
+    condition ``where``, on its columns as staged and on ``filter_fields`` that aren't staged.
     """
 
     query: str
     layout: Layout
     split_by: str | None = None
+    lookup: Lookup | None = None
+    where: str | None = None
+    filter_fields: tuple[Field, ...] = ()
 
 
 @dataclass(frozen=True)
@@ -48,10 +65,17 @@ class Entry:
             settings = tomllib.loads(self.definition_file.read_text(encoding="utf-8"))
             layout = Layout.parse(settings["columns"], settings.get("key"))
             if self.kind == CRM:
-                return Definition(settings["object"], layout)
+                everything = Layout.parse(settings["columns"] | settings.get("filter_columns", {}))
+                return Definition(
+                    settings["object"],
+                    layout,
+                    where=settings.get("where"),
+                    filter_fields=everything.fields[len(layout.fields) :],
+                )
             query_file = self.definition_file.parent / settings["query_file"]
             query = query_file.read_text(encoding="utf-8")
-            return Definition(query, layout, settings.get("split_by"))
+            lookup = Lookup(**settings["lookup"]) if "lookup" in settings else None
+            return Definition(query, layout, settings.get("split_by"), lookup)
         except (OSError, ValueError, KeyError, TypeError) as error:
             raise DefinitionError(f"can't read {self.definition_file}: {error!r}") from error
 

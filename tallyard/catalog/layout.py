@@ -23,28 +23,43 @@ _SPARK_TYPES = {
 
 @dataclass(frozen=True)
 class Field:
-    """One staging column. ``width`` is the most code points that a text column takes."""
+    """One staging column. ``width`` is the most code points that a text column takes.
+
+    A CRM column holds the record's member of the same name, unless ``member`` names another. That
+    may lead into a related record, as in ``Supplier__r.Name``.
+    """
 
     source_name: str
     kind: str
     width: int | None = None
+    member: str | None = None
 
     @classmethod
-    def parse(cls, source_name: str, declaration: str) -> Field:
-        """Read a declaration such as ``money``, ``text`` or ``text(50)``."""
+    def parse(cls, source_name: str, declaration: str | Mapping[str, str]) -> Field:
+        """Read a type such as ``money`` or ``text(50)``, or a table of ``type`` and ``member``."""
         if not source_name.isidentifier():
             raise ValueError(f"{source_name!r} is no valid column name")
+        member = None
+        if isinstance(declaration, Mapping):
+            member, declaration = declaration["member"], declaration["type"]
+            if not re.fullmatch(r"\w+(\.\w+)*", member):
+                raise ValueError(f"{member!r} is no valid member name")
         if sized := re.fullmatch(r"text\((\d+)\)", declaration):
-            return cls(source_name, "text", int(sized[1]))
+            return cls(source_name, "text", int(sized[1]), member)
         if declaration not in _SPARK_TYPES:
             raise ValueError(f"column {source_name} has the unknown type {declaration!r}")
-        return cls(source_name, declaration)
+        return cls(source_name, declaration, member=member)
 
     @property
     def name(self) -> str:
         """The name in staging. The CRM's member names have mixed case; staging's have none."""
         return self.source_name.lower()
 
+    @property
+    def path(self) -> list[str]:
+        """The names that lead from a CRM record to this column's value."""
+        return (self.member or self.source_name).split(".")
+
     @property
     def spark_type(self) -> str:
         return _SPARK_TYPES[self.kind]

@@ -32,9 +32,3 @@ JOIN {accounts} account ON account.account_key = payment.account_key
 JOIN {products} product ON product.product_key = payment.product_key
 JOIN {commission_runs} run ON run.run_key = payment.run_key
 WHERE payment.run_key IN ({selected_runs})
-  -- Implied by the join, but it keeps the years of older items out of the scan and the shuffle.
-  AND commission_item_id >= (
-      SELECT MIN(referral_payment_commission_item_id)
-      FROM {referral_payments}
-      WHERE run_key IN ({selected_runs})
-  )

@@ -18,17 +18,19 @@ from tallyard.catalog import WAREHOUSE, Catalog
 from tallyard.database import Database
 from tallyard.jobs import JOBS
 from tallyard.plans.history.adjustments import CurrentAdjustments
-from tallyard.plans.history.incremental import TIMED_SOURCES, IncrementalLoad
-from tallyard.plans.reporting import latest, render
+from tallyard.plans.history.crm_versions import RecordHistory
+from tallyard.plans.history.incremental import IncrementalLoad
+from tallyard.plans.reporting import document, latest, render
 from tallyard.plans.staging.area import StagingArea
 from tallyard.plans.staging.extract import file_sources
 from tallyard.plans.staging.live import LiveStaging
-from tallyard.plans.staging.loads import outcome_rows
-from tallyard.plans.staging.refresh import RefreshFailed, faults, refresh
+from tallyard.plans.staging.loads import outcome_rows, stage_saved_responses
+from tallyard.plans.staging.refresh import RefreshFailed, raise_on_faults, refresh
 from tallyard.plans.staging.relational import DatabaseStaging
 from tallyard.plans.staging.status import table_status
 from tallyard.session import build_session
-from tallyard.sources.crm import read_pages
+from tallyard.sinks.table import tables_in
+from tallyard.sources.crm_pages import PagesRefused, import_pages
 from tallyard.sources.files import read_stream, read_table
 from tallyard.sources.warehouse import DatabaseWarehouse
 from tallyard.streaming import crm_copy, intake, referral_match, rep_totals, staging
@@ -44,7 +46,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     try:
         args.command(args)
-    except (RefreshFailed, latest.MetricsUnreadable) as error:
+    except (RefreshFailed, PagesRefused, latest.MetricsUnreadable) as error:
         log.error("%s", error)
         return 1
     return 0
@@ -58,10 +60,10 @@ def _refresh(args: Namespace) -> None:
         sources[WAREHOUSE] = DatabaseWarehouse(Database(spark, args.warehouse_database))
     target = args.staging_database and DatabaseStaging(Database(spark, args.staging_database))
     area = StagingArea(spark, args.staging, new_layouts=args.new_layouts)
-    outcomes = refresh(Catalog.read(*args.catalog).entries, sources, area, _batch(args), target)
+    entries = Catalog.read(*args.catalog).entries
+    outcomes = refresh(entries, sources, area, _batch(args), target, partial=args.partial)
     print(render.markdown_table(outcome_rows(spark, outcomes).collect()))
-    if trouble := faults(outcomes):
-        raise RefreshFailed(trouble)
+    raise_on_faults(outcomes)
 
 
 def _create_tables(args: Namespace) -> None:
@@ -79,14 +81,20 @@ def _status(args: Namespace) -> None:
 
 def _unused(args: Namespace) -> None:
     """List the folders of earlier loads that can be deleted. Ask while nothing writes."""
-    for folder in StagingArea(build_session(), args.staging).unused_folders():
-        print(folder)
+    spark = build_session()
+    holders = [table for folder in args.output for table in tables_in(spark, folder)]
+    if args.staging:
+        holders.append(StagingArea(spark, args.staging))
+    for holder in holders:
+        for folder in holder.unused_folders():
+            print(folder)
 
 
 def _report(args: Namespace) -> None:
     """Report on the latest load of a staging area."""
     spark = build_session()
     history = StagingArea(spark, args.staging).read_metrics()
+    document.write_report(history, f"{args.output}/report.html")
     for job in (latest.latest_load_summary, latest.latest_load_report):
         report = job(spark, args.staging, history=history, output_dir=args.output, strict=True)
         print(render.markdown_table(report.collect()), end="\n\n")
@@ -117,16 +125,26 @@ def _run(args: Namespace) -> None:
 
 
 def _import_pages(args: Namespace) -> None:
-    """Turn saved CRM API responses into the crm_records table of a data folder."""
-    records = read_pages(build_session(), args.pages)
-    records.write.partitionBy("object_name").parquet(f"{args.data}/crm_records.parquet")
+    """Add saved CRM API responses to the crm_records table of a data folder."""
+    import_pages(build_session(), args.pages, args.data, filtered=args.filtered)
+
+
+def _stage_pages(args: Namespace) -> None:
+    """Replace the CRM's staging tables straight from saved API responses."""
+    options = dict(filtered=args.filtered, batch=_batch(args), output_dir=args.staging)
+    stage_saved_responses(build_session(), args.pages, **options)
 
 
 def _incremental(args: Namespace) -> None:
     """Append the items and adjustments that are newer than their high-water marks."""
+    loader = IncrementalLoad(build_session(), args.output, args.first_mark)
+    loader.load(args.data, args.load_no, args.before)
+
+
+def _merge_crm_history(args: Namespace) -> None:
+    """Merge CRM records into a table that keeps every version of each."""
     spark = build_session()
-    sources = {name: read_table(spark, args.data, name) for name in TIMED_SOURCES}
-    IncrementalLoad(spark, args.output, args.first_mark).load(sources, args.load_no)
+    RecordHistory(spark, args.output).merge(read_table(spark, args.data, "crm_records"))
 
 
 def _merge_adjustments(args: Namespace) -> None:
@@ -172,6 +190,8 @@ _OPTIONS = {
     "--catalog": dict(action="append", default=[], help="catalog file; repeat to combine several"),
     "--start": dict(type=datetime.fromisoformat, help="start time, which names the batch"),
     "--as-of": dict(type=date.fromisoformat, help="day that decides which runs are current"),
+    "--pages": dict(required=True, help="folder of <object>/<request>/<page>.json files"),
+    "--filtered": dict(action="store_true", help="the CRM has left out the deleted records"),
 }
 
 
@@ -190,12 +210,16 @@ def _parser() -> ArgumentParser:
     argument("--warehouse-database", metavar="NAME", help="extract from this database")
     argument("--staging-database", metavar="NAME", help="stage in this database")
     argument("--new-layouts", action="store_true", help="let tables take on changed columns")
+    argument("--partial", action="store_true", help="the catalog is only a part of the night's")
 
     argument = add("create-tables", _create_tables, "--catalog")
     argument("database", help="name of a configured database")
 
     add("status", _status, "--staging", "--catalog")
-    add("unused", _unused, "--staging")
+
+    argument = add("unused", _unused)
+    argument("--staging", help="folder of a staging area")
+    argument("--output", action="append", default=[], help="output folder of a job or stream")
 
     argument = add("report", _report, "--staging")
     argument("--output", required=True, help="folder for the report's pages and tables")
@@ -208,13 +232,17 @@ def _parser() -> ArgumentParser:
     argument("--output", help="folder for the tables that the job keeps")
     argument("--save", help="new folder to write the result to, as Parquet")
 
-    argument = add("import-pages", _import_pages, "--data")
-    argument("--pages", required=True, help="folder of <object>/<request>/<page>.json files")
+    add("import-pages", _import_pages, "--pages", "--filtered", "--data")
+    add("stage-pages", _stage_pages, "--pages", "--filtered", "--staging", "--start", "--as-of")
 
     argument = add("incremental", _incremental, "--data")
     argument("--output", required=True, help="folder of the loaded tables and their marks")
     argument("--load-no", required=True, type=int, help="number to record with the new rows")
     argument("--first-mark", type=datetime.fromisoformat, default=datetime.min, help="first mark")
+    argument("--before", type=datetime.fromisoformat, help="leave rows from this time on for later")
+
+    argument = add("merge-crm-history", _merge_crm_history, "--data")
+    argument("--output", required=True, help="folder of the history and its quarantine")
 
     argument = add("merge-adjustments", _merge_adjustments, "--data", "--start", "--as-of")
     argument("--output", required=True, help="folder of the merged table")

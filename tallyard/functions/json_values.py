@@ -43,6 +43,11 @@ def tagged_name(member: str) -> str:
     return f":{member}"
 
 
+def of_text(text: Column) -> Column:
+    """The parsed value of a JSON string with this text."""
+    return F.concat(F.lit(":"), text)
+
+
 def is_text(value: Column) -> Column:
     return value.startswith(":")
 
@@ -77,32 +82,29 @@ def as_written(scalar: Column) -> Column:
     return F.when(is_text(scalar), _after_tag(scalar)).otherwise(F.substring_index(scalar, ":", 1))
 
 
+def member_of(value: Column, name: str) -> Column:
+    """A member of a nested object; null if it is missing or the value is no object."""
+    tagged = tagged_name(name)
+    return F.when(value.startswith("{"), F.from_json(value, f"`{tagged}` string")[tagged])
+
+
 def flattened(value: Column) -> Column:
     """Any value as the text that fits one table cell.
 
     A related list becomes ``<n> records``. Another object loses its metadata member and becomes
     compact JSON, or null if nothing is left of it. An array becomes compact JSON.
     """
-    related = tagged_name(RELATED_LIST_MEMBER)
-    records = F.from_json(value, f"`{related}` string")[related]
-    content = F.when(value.startswith("["), value).otherwise(_without_metadata(value))
+    records = member_of(value, RELATED_LIST_MEMBER)
+    content = F.when(value.startswith("["), value).otherwise(without(value, METADATA_MEMBER))
     return (
         F.when(value.isNull() | ~is_nested(value), as_written(value))
         .when(records.startswith("["), F.format_string("%s records", F.json_array_length(records)))
-        .otherwise(_untag(content))
+        .otherwise(untag(content))
     )
 
 
-def _after_tag(value: Column) -> Column:
-    return F.substr(value, F.lit(2))
-
-
-def _quoted(text: Column) -> Column:
-    return F.btrim(F.to_json(F.array(text)), F.lit("[]"))
-
-
-def _without_metadata(tagged_object: Column) -> Column:
-    """A tagged object without its own metadata member; null if it has no other."""
+def without(tagged_object: Column, name: str) -> Column:
+    """A tagged object without its own member ``name``; null if it has no other."""
 
     def member_text(member: Column) -> Column:
         value = member["value"]
@@ -110,12 +112,12 @@ def _without_metadata(tagged_object: Column) -> Column:
         return F.concat_ws(":", _quoted(member["key"]), value_text)
 
     members = F.map_entries(F.from_json(tagged_object, "map<string,string>"))
-    kept = F.filter(members, lambda member: member["key"] != tagged_name(METADATA_MEMBER))
+    kept = F.filter(members, lambda member: member["key"] != tagged_name(name))
     body = F.nullif(F.array_join(F.transform(kept, member_text), ","), F.lit(""))
     return F.concat(F.lit("{"), body, F.lit("}"))
 
 
-def _untag(tagged_json: Column) -> Column:
+def untag(tagged_json: Column) -> Column:
     """Undo :func:`tag` on compact JSON, writing non-ASCII characters unescaped."""
 
     def restore(token: Column) -> Column:
@@ -127,3 +129,11 @@ def _untag(tagged_json: Column) -> Column:
 
     tokens = F.regexp_extract_all(tagged_json, F.lit(f'"{_CHARACTERS}"|[^"]++'), 0)
     return F.array_join(F.transform(tokens, restore), "")
+
+
+def _after_tag(value: Column) -> Column:
+    return F.substr(value, F.lit(2))
+
+
+def _quoted(text: Column) -> Column:
+    return F.btrim(F.to_json(F.array(text)), F.lit("[]"))

@@ -12,7 +12,7 @@ from tallyard.plans.matching import crosswalk, enrichment, families, views
 from tallyard.plans.models import adjusted_rates, forecast
 from tallyard.plans.payouts import ledger, referrals
 from tallyard.plans.quality import crm_checks, rejects, warehouse_checks
-from tallyard.plans.reporting import kpis, latest, past_loads
+from tallyard.plans.reporting import document, kpis, latest, past_loads
 from tallyard.plans.staging import loads
 from tallyard.plans.values import amounts, crm_fields
 
@@ -28,6 +28,8 @@ _JOBS = (
     loads.stage_crm_strategist,
     loads.stage_crm_supplier,
     loads.catalog_added_object,
+    loads.catalog_filtered_relationship,
+    document.nightly_report_document,
     amounts.normalize_item_values,
     amounts.normalize_referral_amounts,
     amounts.parse_adjustment_amounts,

@@ -28,6 +28,7 @@ from tallyard.operators.groups import least_per_key
 
 # Columns with which a source describes a record rather than its content.
 SEQUENCE, PAYLOAD, UNREADABLE = "record_seq", "payload", "unreadable"
+DUPLICATE = "duplicate_key"
 
 _PROBLEMS_TYPE = "array<struct<column_name:string,reason:string,bad_value:string>>"
 _WIDEST_INTEGER = 20
@@ -55,12 +56,21 @@ def accepted(rows: DataFrame, layout: Layout) -> DataFrame:
     return least_per_key(keyed, [layout.key], F.col(SEQUENCE)).select(*layout.names)
 
 
+def matching(rows: DataFrame, layout: Layout, condition: str) -> DataFrame:
+    """The unchanged rows whose values, once converted to the layout's types, meet ``condition``."""
+    values = (conversion.value for conversion in _conversions(rows, layout))
+    others = (name for name in rows.columns if name not in layout.names)
+    converted = rows.select(*values, *others, F.struct("*").alias("unconverted"))
+    return converted.where(condition).select("unconverted.*")
+
+
 def screen(rows: DataFrame, layout: Layout) -> DataFrame:
     """Every row with the layout's columns and types, and the verdict on it.
 
     Adds ``reject_reason`` (null if the row is accepted), ``problems`` (each offending value,
-    unchanged) and ``capped_values``. Keyed rows also keep ``record_seq`` and, when rejected, their
-    ``payload``; ``repeats_seq`` names an earlier record that a duplicate repeats.
+    unchanged) and ``capped_values``. Keyed rows also keep ``record_seq``, and ``repeats_seq`` names
+    an earlier record that a duplicate repeats. Only faulty records keep their ``payload``. Sound
+    ones lose it before their keys are shuffled, so that of a duplicate has to be fetched again.
     """
     conversions = _conversions(rows, layout)
     provenance = [name for name in (SEQUENCE, PAYLOAD, UNREADABLE) if name in rows.columns]
@@ -79,12 +89,10 @@ def screen(rows: DataFrame, layout: Layout) -> DataFrame:
     if UNREADABLE in provenance:
         reasons.insert(0, F.when(F.col(UNREADABLE), "unreadable"))
     screened = screened.withColumn("reject_reason", F.coalesce(*reasons)).drop(UNREADABLE)
-    if layout.key:
-        screened = _reject_repeated_keys(screened, layout.key)
     if PAYLOAD in provenance:
         is_rejected = F.col("reject_reason").isNotNull()
         screened = screened.withColumn(PAYLOAD, F.when(is_rejected, F.col(PAYLOAD)))
-    return screened
+    return _reject_repeated_keys(screened, layout.key) if layout.key else screened
 
 
 def _reject_repeated_keys(screened: DataFrame, key: str) -> DataFrame:
@@ -102,7 +110,7 @@ def _reject_repeated_keys(screened: DataFrame, key: str) -> DataFrame:
         return F.when(is_sound & (first < sequence), first)
 
     final = F.when(is_sound & earlier.isNull(), _LANES).otherwise(lane)
-    reason = F.when(earlier.isNotNull(), "duplicate_key").otherwise(F.col("reject_reason"))
+    reason = F.when(earlier.isNotNull(), DUPLICATE).otherwise(F.col("reject_reason"))
     return (
         screened.withColumn("repeats_seq", earlier_in(lane))
         .withColumn("repeats_seq", F.coalesce(earlier, earlier_in(final)))

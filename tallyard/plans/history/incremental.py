@@ -12,6 +12,7 @@ from tallyard.functions.times import wall_clock_literal
 from tallyard.operators.joins import stack
 from tallyard.parallel import in_parallel
 from tallyard.sinks.table import Table
+from tallyard.sources.files import read_table
 from tallyard.sources.inline import inline_rows
 
 # For each source: the column that times a row, and the row's id.
@@ -20,6 +21,12 @@ TIMED_SOURCES = {
     "commission_adjustments": ("commission_adjustment_last_modified", "commission_adjustment_id"),
 }
 MARKS_SCHEMA = "source_name string, last_extract_ts timestamp_ntz"
+FILES_SCHEMA = "file string, greatest timestamp_ntz"
+
+# Names one state of a file: a file that is written again counts as another.
+_FILE_STATE = """concat_ws(
+    ' ', _metadata.file_path, _metadata.file_size, unix_micros(_metadata.file_modification_time)
+)"""
 
 
 class IncrementalLoad:
@@ -38,19 +45,21 @@ class IncrementalLoad:
     def table(self, source_name: str) -> Table:
         return Table(self._spark, f"{self._folder}/{source_name}")
 
-    def load(self, sources: Mapping[str, DataFrame], load_no: int) -> None:
+    def load(self, data_dir: str, load_no: int, before: datetime | None = None) -> None:
         """Append each source's rows that are later than its mark, then advance the marks.
 
+        Rows timed from ``before`` on are left to a later load, such as while they still trickle in.
+
         The rows are stored under the mark that they follow. A load that stops before the marks
         move is simply run again: it replaces its own rows instead of doubling them.
         """
         marks = dict(self.marks.read().collect())
         reached = in_parallel(
             self._spark,
-            lambda name: self._append(name, sources[name], marks[name], load_no),
-            sources,
+            lambda name: self._append(data_dir, name, marks[name], before, load_no),
+            TIMED_SOURCES,
         )
-        advanced = {**marks, **dict(zip(sources, reached))}
+        advanced = dict(zip(TIMED_SOURCES, reached, strict=True))
         if advanced != marks:
             self._store_marks(advanced)
 
@@ -70,20 +79,49 @@ class IncrementalLoad:
         )
         return rows.join(F.broadcast(self.marks.read()), "source_name")
 
-    def _append(self, name: str, rows: DataFrame, mark: datetime, load_no: int) -> datetime:
+    def _append(
+        self, data_dir: str, name: str, mark: datetime, before: datetime | None, load_no: int
+    ) -> datetime:
         """Store the rows after ``mark``, and return the time up to which the source is loaded.
 
-        Spark can't skip Parquet row groups by a zone-less time. A narrow scan therefore first finds
-        the lowest new id, by which it can, and spares the wide scan if there is nothing new.
+        Spark can't skip Parquet row groups by a zone-less time. So each file's greatest time is
+        kept, and a known file with nothing after the mark isn't opened again. In the others, a
+        narrow scan first finds the lowest new id, by which the wide scan can skip.
         """
         changed_at, row_id = map(F.col, TIMED_SOURCES[name])
-        new = rows.where(changed_at > wall_clock_literal(mark))
-        latest, lowest_id = new.agg(F.max(changed_at), F.min(row_id)).first()
-        numbered = new.where(row_id >= lowest_id).withColumn("load_no", F.lit(load_no))
+        is_new = changed_at > wall_clock_literal(mark)
+        if before:
+            is_new &= changed_at < wall_clock_literal(before)
+
+        paths = self._list_files(data_dir, name)
+        file_times = Table(self._spark, f"{self._folder}/file_times/{name}")
+        known = dict(file_times.read().collect()) if file_times.exists() else {}
+        unread = [file for file in paths if file not in known or (known[file] or mark) > mark]
+        in_unread = F.col("_metadata.file_path").isin([paths[file] for file in unread])
+        rows = read_table(self._spark, data_dir, name).where(in_unread)
+        per_file = rows.groupBy(F.expr(_FILE_STATE).alias("file")).agg(
+            F.max(changed_at).alias("greatest"),
+            F.max(F.when(is_new, changed_at)).alias("latest"),
+            F.min(F.when(is_new, row_id)).alias("lowest_id"),
+        )
+        scanned = per_file.collect()
+
+        with_news = [file for file in scanned if file.latest]
+        lowest_id = min((file.lowest_id for file in with_news), default=None)
+        numbered = rows.where(is_new & (row_id >= lowest_id)).withColumn("load_no", F.lit(load_no))
         table = self.table(name)
-        folder = table.write_folder(numbered) if latest else None
+        folder = table.write_folder(numbered) if with_news else None
         table.attach(f"after {mark}", numbered.schema, folder)
-        return latest or mark
+        if unread:
+            known |= {each.file: each.greatest for each in scanned}
+            times = [(file, known.get(file)) for file in paths]
+            file_times.replace(inline_rows(self._spark, times, FILES_SCHEMA))
+        return max((file.latest for file in with_news), default=mark)
+
+    def _list_files(self, data_dir: str, name: str) -> dict[str, str]:
+        """The path of each of a source's files, by its state. No file is opened."""
+        files = self._spark.read.format("binaryFile").load(f"{data_dir}/{name}.parquet")
+        return dict(files.selectExpr(_FILE_STATE, "_metadata.file_path").collect())
 
     def _store_marks(self, marks: Mapping[str, datetime]) -> None:
         self.marks.replace(inline_rows(self._spark, marks.items(), MARKS_SCHEMA))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyard.functions import ids, money
 from tallyard.functions.ratios import percent
 from tallyard.operators.joins import skew_join
-from tallyard.plans.staging.live import ITEMS, LiveStaging, Staging, crm_table
+from tallyard.plans.staging.live import ITEMS, LiveStaging, Staging, crm_table, read_to_reuse
 
 
 class Link(NamedTuple):
@@ -33,6 +33,7 @@ LINKS = {
     "rep": Link("strategist", {"primary_rep_id": "sales_rep_id__c"}, is_prefixed=True),
     "company": Link("company", {"account_customer_id": "company_id__c"}, is_prefixed=True),
 }
+LINKING_IDS = tuple(dict.fromkeys(column for link in LINKS.values() for column in link.columns))
 COMMISSION = "commission_item_sales_commission"
 
 
@@ -45,7 +46,12 @@ def enriched_items_corrected(
 ) -> DataFrame:
     """Each staged item exactly once, with the id of its record in each CRM object, or null."""
     staging = staging or LiveStaging(spark, data_dir)
-    return with_record_ids(staging.read(ITEMS), staging, prefix).select(
+    items = read_to_reuse(staging, ITEMS, "commission_item_id", "run_key", COMMISSION, *LINKING_IDS)
+    # Records are looked up per distinct combination of ids, so the items are joined only once.
+    combination = F.struct(*LINKING_IDS).alias("combination")
+    resolved = with_record_ids(items.select(*LINKING_IDS).distinct(), staging, prefix)
+    records = resolved.select("*", combination).drop(*LINKING_IDS)
+    return skew_join(items.select("*", combination), records, "combination").select(
         "commission_item_id",
         "run_key",
         "account_id",
@@ -66,8 +72,7 @@ def crm_match_coverage(
 ) -> DataFrame:
     """Per run and link, how many staged items, and how much commission, find no CRM record."""
     staging = staging or LiveStaging(spark, data_dir)
-    linking_ids = dict.fromkeys(column for link in LINKS.values() for column in link.columns)
-    alike = _item_totals(staging, "run_key", *linking_ids)
+    alike = _item_totals(staging, "run_key", *LINKING_IDS)
     found = {name: F.col(f"{name}_record_id").isNotNull() for name in LINKS}
     is_matched = F.col("is_matched")
     coverage = (

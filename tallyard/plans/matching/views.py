@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyard.functions import ids, money
 from tallyard.operators.joins import skew_join, stack
-from tallyard.plans.staging.live import ITEMS, LiveStaging, Staging, crm_table
+from tallyard.plans.staging.live import ITEMS, LiveStaging, Staging, crm_table, read_to_reuse
 
 # The formatted view's columns, each with the staged column that it shows.
 BUSINESS_NAMES = {
@@ -107,7 +107,7 @@ def enriched_items_view(
     :func:`join_fanout_overstatement` measures the repeats; ``enriched_items_corrected`` has none.
     """
     staging = staging or LiveStaging(spark, data_dir)
-    items = staging.read(ITEMS)
+    items = read_to_reuse(staging, ITEMS)
     matched_ids = [
         F.when(F.col(match.crm_object) > 0, F.col(match.item_column)).alias(match.shown_as)
         for match in BARE_MATCHES
@@ -115,12 +115,15 @@ def enriched_items_view(
     ]
     # Matches are found per distinct combination of ids, so the wide rows are joined only once.
     combination = F.struct(*MATCHED_COLUMNS).alias("combination")
-    matches = _with_copies(items.select(*MATCHED_COLUMNS).distinct(), staging).select(
-        combination, "copies", F.struct(*matched_ids).alias("matched")
-    )
+    counted = _with_copies(items.select(*MATCHED_COLUMNS).distinct(), staging)
+    # One object at a time, so that no array is as long as their product, and ahead of the join, so
+    # that adaptive execution sees the repeats.
+    for match in BARE_MATCHES:
+        repeats = F.sequence(F.lit(1), F.greatest(match.crm_object, F.lit(1)))
+        counted = counted.withColumn("repeat", F.explode(repeats))
+    matches = counted.select(combination, F.struct(*matched_ids).alias("matched"))
     return (
         skew_join(items.select("*", combination), matches, "combination")
-        .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
         .select(*items.columns, *_display_columns(prefix), "matched.*")
         .withColumnRenamed("account_id", "rpm_account_id")
     )

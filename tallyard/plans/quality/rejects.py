@@ -73,9 +73,8 @@ def _quarantine(
     staging, area = LiveStaging(spark, data_dir, batch), StagingArea(spark, output_dir)
 
     def store(entry: Entry) -> tuple[str, DataFrame]:
-        rejected = staging.screened(entry.table).where(F.col("reject_reason").isNotNull())
         quarantine = area.quarantine_of(entry.table)
-        quarantine.put(batch.batch_id, batch.stamp(rejected))
+        quarantine.put(batch.batch_id, batch.stamp(staging.rejected(entry.table)))
         return entry.name, quarantine.read().where(F.col("etl_batch_id") == batch.batch_id)
 
     return dict(in_parallel(spark, store, Catalog.read().of_kind(kind)))

@@ -38,7 +38,7 @@ def latest_load_report(
     Writes ``load_report.html``. If the metrics can't be read, that is logged and the result is
     empty; with ``strict`` it raises :class:`MetricsUnreadable`.
     """
-    document = _latest_document(history or read_table(spark, data_dir, "load_history"))
+    document = latest_document(history or read_table(spark, data_dir, "load_history"))
     # A line without counts keeps the total in the report when the document lists no query.
     blank = document.selectExpr("batch_id", "0L AS rows_queried", "0L AS rows_inserted")
     names = ["batch_id", "source", "query_name"]
@@ -76,11 +76,12 @@ def latest_load_summary(
 
     Writes ``load_summary.html``. Unreadable metrics are treated as in :func:`latest_load_report`.
     """
-    document = _latest_document(history or read_table(spark, data_dir, "load_history"))
+    document = latest_document(history or read_table(spark, data_dir, "load_history"))
     return _publish(key_figures(document), "load_summary", output_dir, strict)
 
 
-def _latest_document(history: DataFrame) -> DataFrame:
+def latest_document(history: DataFrame) -> DataFrame:
+    """The parsed metrics of the latest load; no row if they can't be read."""
     return metrics.parse_documents(metrics.latest_written(history)).where("document IS NOT NULL")
 
 

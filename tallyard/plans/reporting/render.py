@@ -17,17 +17,23 @@ _PAGE = """<!DOCTYPE html>
 
 def html_page(name: str, lines: Sequence[Row], if_empty: str) -> str:
     """A complete page with the lines as a table, or with a notice if there are none."""
+    if not lines:
+        return html_document(_heading(name), f"<p>{escape(if_empty)}</p>")
+    head = html_row("th", map(_heading, lines[0].asDict()))
+    rows = (html_row("td", map(_cell, line)) for line in lines)
+    return html_document(_heading(name), html_table([head, *rows]))
 
-    def table_row(tag: str, cells: Iterable[str]) -> str:
-        return f"<tr>{''.join(f'<{tag}>{escape(cell)}</{tag}>' for cell in cells)}</tr>\n"
 
-    body = f"<p>{escape(if_empty)}</p>"
-    if lines:
-        head = table_row("th", map(_heading, lines[0].asDict()))
-        rows = "".join(table_row("td", map(_cell, line)) for line in lines)
-        body = f'<table border="1" cellpadding="6" cellspacing="0">\n{head}{rows}</table>'
-    title = escape(_heading(name))
-    return _PAGE.format(title=title, body=body)
+def html_document(title: str, body: str) -> str:
+    return _PAGE.format(title=escape(title), body=body)
+
+
+def html_table(rows: Iterable[str]) -> str:
+    return "\n".join(['<table border="1" cellpadding="6" cellspacing="0">', *rows, "</table>"])
+
+
+def html_row(tag: str, cells: Iterable[str]) -> str:
+    return f"<tr>{''.join(f'<{tag}>{escape(cell)}</{tag}>' for cell in cells)}</tr>"
 
 
 def markdown_table(lines: Sequence[Row]) -> str:

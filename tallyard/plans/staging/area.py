@@ -1,11 +1,13 @@
 """The staging area: one folder with the staging tables and everything a load records.
 
 ======================  ===========================================================
+``responses/``          the saved CRM responses that each batch imported, if any
 ``extracts/``           the rows that each batch landed, accepted and rejected
 ``tables/``             the staging tables, which point at the accepted rows
 ``quarantine/``         per staging table, the rejected rows of every batch
 ``metrics/``            one metrics document per batch
 ``execution_log/``      one log row per batch
+``partial/``            the same two for loads of only some tables
 ======================  ===========================================================
 """
 
@@ -13,6 +15,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from contextlib import suppress
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,6 +48,11 @@ class StagingArea:
         self._files = FileSystem(spark, root)
         self.root = self._files.absolute(root)
 
+    @property
+    def partial_loads(self) -> StagingArea:
+        """Where loads of only some tables are recorded, so that none passes for a whole night."""
+        return StagingArea(self.spark, f"{self.root}/partial")
+
     def table(self, table: str) -> Table:
         return Table(self.spark, f"{self.root}/tables/{table}", evolving=self._new_layouts)
 
@@ -81,8 +89,13 @@ class StagingArea:
         note = self._note_file(batch, key)
         return Extract.from_json(self._files.read_text(note)) if self._files.exists(note) else None
 
-    def write_metrics(self, batch: Batch, sources: dict[str, dict[str, dict[str, int]]]) -> None:
-        """Write the batch's metrics document from the counts per source and query."""
+    def write_metrics(
+        self,
+        batch: Batch,
+        sources: dict[str, dict[str, dict[str, int]]],
+        faults: dict[str, str] | None = None,
+    ) -> dict:
+        """Write and return the batch's document: counts per source and query, faults per table."""
         counts = [query for queries in sources.values() for query in queries.values()]
         document = {
             "sources": sources,
@@ -90,11 +103,16 @@ class StagingArea:
                 "total_queried": sum(query["rows_queried"] for query in counts),
                 "total_inserted": sum(query["rows_inserted"] for query in counts),
             },
+            "faults": faults or {},
             "timestamp": batch.loaded_at.isoformat(sep=" "),
             "batch_id": batch.batch_id,
         }
-        name = metrics.FILE_NAME.format(batch_id=batch.batch_id)
-        self._files.write_text(f"{self.root}/metrics/{name}", json.dumps(document, indent=2))
+        self._files.write_text(self._metrics_file(batch), json.dumps(document, indent=2))
+        return document
+
+    def metrics_of(self, batch: Batch) -> dict:
+        """The batch's metrics document; empty if it has none that can be read."""
+        return self._read_json(self._metrics_file(batch))
 
     def read_metrics(self) -> DataFrame:
         """The metrics documents of all batches, in the form that the load reports take."""
@@ -120,10 +138,11 @@ class StagingArea:
         self._files.write_text(self._log_file(batch), json.dumps(row))
 
     def logged_status(self, batch: Batch) -> str | None:
-        file = self._log_file(batch)
-        if not self._files.exists(file):
-            return None
-        return json.loads(self._files.read_text(file))["status"]
+        return self._read_json(self._log_file(batch)).get("status")
+
+    def logged_end(self, batch: Batch) -> datetime | None:
+        end_time = self._read_json(self._log_file(batch)).get("end_time")
+        return end_time and datetime.fromisoformat(end_time)
 
     def read_log(self) -> DataFrame:
         return self.spark.read.json(self._existing("execution_log"), LOG_SCHEMA)
@@ -134,14 +153,23 @@ class StagingArea:
 
     def unused_folders(self) -> list[str]:
         """Landed rows that no table uses and no restart can reuse. Ask while nothing writes."""
-        tables = f"{self.root}/{{tables,quarantine}}/*"
-        versions = (Table(self.spark, path).current() for path in self._files.paths(tables))
-        used = {folder for version in versions for folder in version.parts.values()}
-        running = self.read_log().where(F.col("status") == RUNNING).collect()
+        paths = self._files.paths(f"{self.root}/{{tables,quarantine}}/*")
+        tables = [Table(self.spark, path) for path in paths]
+        used = {folder for table in tables for folder in table.current().parts.values()}
+        loads = self.read_log().union(self.partial_loads.read_log())
+        running = loads.where(F.col("status") == RUNNING).collect()
         resumable = tuple(f"{self.root}/extracts/{load.execution_id}/" for load in running)
         # A write that was killed leaves its rows in Spark's temporary folder.
-        written = self._files.paths(f"{self.root}/extracts/*/*/{{verdict=*,_temporary}}")
-        return [path for path in written if path not in used and not path.startswith(resumable)]
+        kinds = "verdict=accepted,verdict=rejected,_temporary"
+        written = self._files.paths(f"{self.root}/extracts/*/*/{{{kinds}}}")
+        landed = [path for path in written if path not in used and not path.startswith(resumable)]
+        return landed + [folder for table in tables for folder in table.unused_folders()]
+
+    def _read_json(self, file: str) -> dict:
+        with suppress(ValueError):
+            if self._files.exists(file):
+                return json.loads(self._files.read_text(file))
+        return {}
 
     def _existing(self, name: str) -> list[str]:
         """The named folder, or no folder before the first load has made it."""
@@ -151,5 +179,8 @@ class StagingArea:
     def _note_file(self, batch: Batch, key: str) -> str:
         return f"{self.root}/extracts/{batch.batch_id}/{key}.json"
 
+    def _metrics_file(self, batch: Batch) -> str:
+        return f"{self.root}/metrics/{metrics.FILE_NAME.format(batch_id=batch.batch_id)}"
+
     def _log_file(self, batch: Batch) -> str:
         return f"{self.root}/execution_log/{batch.batch_id}.json"

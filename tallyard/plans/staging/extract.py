@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from tallyard.batch import LINEAGE_COLUMNS, Batch
 from tallyard.catalog import CRM, WAREHOUSE, Definition
+from tallyard.filesystem import FileSystem
 from tallyard.operators import conform
 from tallyard.sources.crm import CrmExport
 from tallyard.sources.warehouse import FileWarehouse
@@ -69,18 +70,30 @@ class Extract:
 
 
 def land(source: Source, definition: Definition, batch: Batch, folder: str) -> Extract:
-    """Extract, normalise, validate, count and write in a single pass over the query's result."""
+    """Extract, normalise, validate, count and write in a single pass over the query's result.
+
+    Repeated CRM records are set aside, and join the other rejects once they have their payloads.
+    """
     layout = definition.layout
     screened = batch.stamp(conform.screen(source.extract(definition, batch), layout))
     reason = F.col("reject_reason")
-    counts = Observation()
+    lacks_payload = F.lit(isinstance(source, CrmExport)) & (reason == conform.DUPLICATE)
+    observation = Observation()
     observed = screened.observe(
-        counts,
+        observation,
         F.count_if(~reason.eqNullSafe("unreadable")).alias("rows_queried"),
         F.count_if(reason.isNull()).alias("rows_accepted"),
         F.count(reason).alias("rows_quarantined"),
         F.coalesce(F.sum("capped_values"), F.lit(0)).alias("capped_values"),
+        F.count_if(lacks_payload).alias("set_aside"),
     )
-    verdict = F.when(reason.isNull(), "accepted").otherwise("rejected")
+    verdict = F.when(reason.isNull(), "accepted").when(lacks_payload, "aside").otherwise("rejected")
     observed.withColumn("verdict", verdict).write.partitionBy("verdict").parquet(folder)
-    return Extract(folder, screened.schema, [*layout.names, *LINEAGE_COLUMNS], **counts.get)
+    counts = observation.get
+    if counts.pop("set_aside"):
+        spark, aside = screened.sparkSession, f"{folder}/verdict=aside"
+        repeated = spark.read.schema(screened.schema).parquet(aside)
+        whole = source.with_payloads(repeated, definition)
+        whole.write.mode("append").parquet(f"{folder}/verdict=rejected")
+        FileSystem(spark, aside).remove_on_exit(aside)
+    return Extract(folder, screened.schema, [*layout.names, *LINEAGE_COLUMNS], **counts)

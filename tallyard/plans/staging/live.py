@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyard.batch import DEFAULT_BATCH, Batch
-from tallyard.catalog import CRM_ACCOUNTS, NIGHTLY, Catalog, Layout
+from tallyard.catalog import BILLED_ACCOUNTS, CRM, CRM_ACCOUNTS, NIGHTLY, Catalog, Layout
 from tallyard.functions.times import wall_clock_literal
 from tallyard.operators import conform
 from tallyard.plans.staging.extract import file_sources
+from tallyard.scratch import materialize
 from tallyard.sources.files import read_table
 
 ITEMS = "stg_commission_items"
@@ -38,7 +39,7 @@ class LiveStaging:
     def __init__(
         self, spark: SparkSession, data_dir: str, batch: Batch = DEFAULT_BATCH, **tables: DataFrame
     ):
-        self._catalog = Catalog.read(NIGHTLY, CRM_ACCOUNTS)
+        self._catalog = Catalog.read(NIGHTLY, CRM_ACCOUNTS, BILLED_ACCOUNTS)
         self._sources = file_sources(spark, data_dir, **tables)
         self._batch = batch
 
@@ -57,7 +58,21 @@ class LiveStaging:
         """All extracted rows, accepted or not, with the verdict on each."""
         return conform.screen(*self._extract(table))
 
+    def rejected(self, table: str) -> DataFrame:
+        """The rows that a load would quarantine, CRM records with their payloads."""
+        entry = self._catalog.entry(table)
+        rows = self.screened(table).where(F.col("reject_reason").isNotNull())
+        if entry.kind != CRM:
+            return rows
+        return self._sources[CRM].with_payloads(materialize(rows), entry.read_definition())
+
     def _extract(self, table: str) -> tuple[DataFrame, Layout]:
         entry = self._catalog.entry(table)
         definition = entry.read_definition()
         return self._sources[entry.kind].extract(definition, self._batch), definition.layout
+
+
+def read_to_reuse(staging: Staging, table: str, *columns: str) -> DataFrame:
+    """A staging table, or some of its columns, for a plan that reads it more than once."""
+    rows = staging.read(table).select(*columns or "*")
+    return materialize(rows) if isinstance(staging, LiveStaging) else rows

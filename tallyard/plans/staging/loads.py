@@ -8,12 +8,17 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyard.batch import DEFAULT_BATCH, Batch
-from tallyard.catalog import CRM_ACCOUNTS, NIGHTLY, Catalog, Entry
+from tallyard.batch import DEFAULT_BATCH, LINEAGE_COLUMNS, Batch
+from tallyard.catalog import BILLED_ACCOUNTS, CRM, CRM_ACCOUNTS, NIGHTLY, Catalog, Entry
 from tallyard.functions.ratios import percent_of_rows
+from tallyard.operators.joins import stack
 from tallyard.plans.staging.area import StagingArea
 from tallyard.plans.staging.extract import file_sources
-from tallyard.plans.staging.refresh import Outcome, RefreshFailed, faults, refresh
+from tallyard.plans.staging.refresh import Outcome, raise_on_faults, refresh
+from tallyard.scratch import materialize
+from tallyard.sources.crm import CrmExport
+from tallyard.sources.crm_pages import import_pages, in_page_order
+from tallyard.sources.files import read_table
 from tallyard.sources.inline import inline_rows
 
 _OUTCOME_SCHEMA = """
@@ -32,12 +37,21 @@ def nightly_full_refresh(
 ) -> DataFrame:
     """Replace every staging table of the catalog, record the load and give its counts per query.
 
-    Raises :class:`RefreshFailed` if a source fails. A table that fails to load counts 0.
+    Raises ``RefreshFailed`` if a source fails, and then changes no table. It also does so if a
+    single table fails, but only after the others have loaded; :func:`load_counts` then gives the
+    counts from the error's ``outcomes``.
     """
     entries = (catalog or Catalog.read()).entries
     area = StagingArea(spark, output_dir)
     outcomes = refresh(entries, file_sources(spark, data_dir), area, batch)
-    return outcome_rows(spark, outcomes).select(
+    raise_on_faults(outcomes)
+    return load_counts(spark, outcomes, batch)
+
+
+def load_counts(spark: SparkSession, outcomes: Sequence[Outcome], batch: Batch) -> DataFrame:
+    """The rows queried, staged and rejected per entry. One that failed or was skipped holds 0."""
+    counts = outcome_rows(spark, outcomes).fillna(0)
+    return counts.select(
         F.lit(batch.batch_id).alias("batch_id"),
         "source",
         "query_name",
@@ -73,14 +87,41 @@ def load_entries(
     *,
     batch: Batch = DEFAULT_BATCH,
     output_dir: str | None = None,
+    partial: bool = False,
 ) -> StagingArea:
-    """Refresh some staging tables from files, and fail unless every one of them loads."""
+    """Refresh the entries' staging tables from files, and fail unless every one of them loads."""
     area = StagingArea(spark, output_dir)
-    if trouble := faults(refresh(entries, file_sources(spark, data_dir), area, batch)):
-        raise RefreshFailed(trouble)
+    raise_on_faults(refresh(entries, file_sources(spark, data_dir), area, batch, partial=partial))
     return area
 
 
+def stage_saved_responses(
+    spark: SparkSession,
+    pages_dir: str,
+    *,
+    filtered: bool = False,
+    batch: Batch = DEFAULT_BATCH,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Replace the CRM's staging tables from saved API responses, and stack their rows.
+
+    Each batch keeps the pages imported for it, so they may come in several deliveries, in any order
+    or twice. Of records with one id, the first by request, page and place wins. ``filtered`` says
+    that the CRM has already left out the deleted records. An unreadable file changes no table.
+    """
+    area, entries = StagingArea(spark, output_dir), Catalog.read().of_kind(CRM)
+    imported = f"{area.root}/responses/{batch.batch_id}"
+    import_pages(spark, pages_dir, imported, filtered=filtered)
+    records = materialize(in_page_order(read_table(spark, imported, "crm_records")))
+    sources = {CRM: CrmExport(spark, imported, records)}
+    raise_on_faults(refresh(entries, sources, area, batch, partial=True))
+    rows = stack(
+        area.read(entry.table).select(F.lit(entry.name).alias("object_name"), "*")
+        for entry in entries
+    )
+    return rows.select(*rows.drop(*LINEAGE_COLUMNS).columns, *LINEAGE_COLUMNS)
+
+
 def stage_commission_items(
     spark: SparkSession, data_dir: str, batch: Batch = DEFAULT_BATCH, output_dir: str | None = None
 ) -> DataFrame:
@@ -151,6 +192,13 @@ def catalog_added_object(
     return _stage("stg_sf_account", spark, data_dir, batch, output_dir, CRM_ACCOUNTS)
 
 
+def catalog_filtered_relationship(
+    spark: SparkSession, data_dir: str, batch: Batch = DEFAULT_BATCH, output_dir: str | None = None
+) -> DataFrame:
+    """Stage the larger commission accounts with their supplier's name, by configuration alone."""
+    return _stage("stg_sf_billed_account", spark, data_dir, batch, output_dir, BILLED_ACCOUNTS)
+
+
 def _stage(
     table: str,
     spark: SparkSession,
@@ -161,4 +209,5 @@ def _stage(
 ) -> DataFrame:
     """Replace one table, quarantining its rejected rows, and read it back."""
     entry = Catalog.read(catalog_file).entry(table)
-    return load_entries([entry], spark, data_dir, batch=batch, output_dir=output_dir).read(table)
+    area = load_entries([entry], spark, data_dir, batch=batch, output_dir=output_dir, partial=True)
+    return area.read(table)

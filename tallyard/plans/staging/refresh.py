@@ -12,7 +12,7 @@ import logging
 import time
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import timedelta
+from datetime import datetime, timedelta
 from typing import Protocol
 
 from tallyard.batch import Batch
@@ -27,7 +27,14 @@ LOADED, EMPTY, SKIPPED = "loaded", "empty", "skipped"
 
 
 class RefreshFailed(Exception):
-    """A load did not deliver its tables."""
+    """A load did not deliver all its tables.
+
+    ``outcomes`` has the counts and the fault of every entry. It is empty if no table was touched.
+    """
+
+    def __init__(self, message: str, outcomes: Sequence[Outcome] = ()):
+        super().__init__(message)
+        self.outcomes = outcomes
 
 
 class Target(Protocol):
@@ -61,28 +68,33 @@ def refresh(
     area: StagingArea,
     batch: Batch,
     target: Target | None = None,
+    *,
+    partial: bool = False,
 ) -> list[Outcome]:
     """Replace the entries' staging tables, in ``area`` unless another ``target`` is given.
 
     Raises :class:`RefreshFailed` if a source fails. Faults of single entries are reported in the
     outcomes and in the execution log. Running a batch again is safe, and if it was cut short, its
     finished extracts are reused.
+
+    A ``partial`` load, of only some tables, has a record of its own and never counts as the latest
+    load. If a full load of the same batch has finished, it also brings that record up to date.
     """
     started = time.monotonic()
 
-    def finish(status: str, records: int, error: str | None) -> None:
-        end_time = batch.loaded_at + timedelta(seconds=round(time.monotonic() - started))
-        area.log(batch, status, end_time, records, error)
+    def now() -> datetime:
+        return batch.loaded_at + timedelta(seconds=round(time.monotonic() - started))
 
-    resuming = area.logged_status(batch) == RUNNING
-    area.log(batch, RUNNING)
+    journal = area.partial_loads if partial else area
+    resuming = journal.logged_status(batch) == RUNNING
+    journal.log(batch, RUNNING)
     try:
         extracts = in_parallel(
             area.spark, lambda entry: _extract(entry, sources, area, batch, resuming), entries
         )
     except Exception as error:
         message = _describe(error)
-        finish(FAILED, 0, message)
+        journal.log(batch, FAILED, now(), 0, message)
         raise RefreshFailed(f"batch {batch.batch_id} changed nothing: {message}") from error
 
     outcomes = in_parallel(
@@ -91,30 +103,40 @@ def refresh(
         entries,
         extracts,
     )
-    area.write_metrics(batch, counts_by_source(outcomes))
-    inserted = sum(outcome.rows_inserted or 0 for outcome in outcomes)
-    trouble = faults(outcomes)
-    finish(FAILED if trouble else SUCCEEDED, inserted, trouble)
+    if partial and area.metrics_of(batch) and (ended := area.logged_end(batch)):
+        _record(area, batch, outcomes, ended)
+    _record(journal, batch, outcomes, now())
     return outcomes
 
 
-def faults(outcomes: Sequence[Outcome]) -> str | None:
-    """What went wrong with single entries, in one line; None if nothing did."""
-    messages = [f"{each.entry.name}: {each.fault}" for each in outcomes if each.fault]
-    return "; ".join(messages) or None
+def raise_on_faults(outcomes: Sequence[Outcome]) -> None:
+    """Raise :class:`RefreshFailed`, with all the outcomes, if any entry had a fault."""
+    if faults := {each.entry.table: each.fault for each in outcomes if each.fault}:
+        raise RefreshFailed(_in_one_line(faults), outcomes)
 
 
-def counts_by_source(outcomes: Sequence[Outcome]) -> dict[str, dict[str, dict[str, int]]]:
-    """The counts of all queries that ran, as the metrics document nests them."""
-    sources = {outcome.entry.source: {} for outcome in outcomes}
+def _record(area: StagingArea, batch: Batch, outcomes: Sequence[Outcome], end: datetime) -> None:
+    """Enter the outcomes in the batch's metrics and log row, keeping those of other entries."""
+    earlier = area.metrics_of(batch)
+    sources, faults = earlier.get("sources", {}), earlier.get("faults", {})
     for outcome in outcomes:
-        if outcome.status != SKIPPED:
-            sources[outcome.entry.source][outcome.entry.name] = {
+        entry, queries = outcome.entry, sources.setdefault(outcome.entry.source, {})
+        if outcome.status == SKIPPED:
+            queries.pop(entry.name, None)
+        else:
+            queries[entry.name] = {
                 "rows_queried": outcome.rows_queried,
                 "rows_inserted": outcome.rows_inserted,
                 "capped_values": outcome.capped_values,
             }
-    return sources
+        faults[entry.table] = outcome.fault
+    faults = {table: fault for table, fault in faults.items() if fault}
+    inserted = area.write_metrics(batch, sources, faults)["summary"]["total_inserted"]
+    area.log(batch, FAILED if faults else SUCCEEDED, end, inserted, _in_one_line(faults) or None)
+
+
+def _in_one_line(faults: dict[str, str]) -> str:
+    return "; ".join(f"{table}: {fault}" for table, fault in faults.items())
 
 
 def _extract(

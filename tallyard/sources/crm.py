@@ -8,50 +8,68 @@ is moreover the boolean false. Parsed members are the tagged values of
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import cache
+from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StringType, StructField, StructType
 
 from tallyard.batch import Batch
-from tallyard.catalog import Definition
-from tallyard.functions import json_values
+from tallyard.catalog import Definition, Field, Layout
+from tallyard.functions import json_values, money
 from tallyard.functions.times import parse_wall_clock
 from tallyard.operators.columns import with_column_once
-from tallyard.operators.conform import PAYLOAD, SEQUENCE, UNREADABLE
+from tallyard.operators.conform import PAYLOAD, SEQUENCE, UNREADABLE, matching
 from tallyard.operators.documents import last_entries, with_json_object
 from tallyard.operators.groups import greatest_per_key
 from tallyard.sources.files import read_table
 
 ID, DELETED, CREATED, MODIFIED = "Id", "IsDeleted", "CreatedDate", "SystemModstamp"
 
-# Room in a record's sequence number for the pages of a request and for the records of a page.
-_MAX_PAGES, _MAX_PAGE_SIZE = 2**24, 2**16
-_PAGE_PATH = r"([^/]+)/(\d+)/(\d+)\.json$"
-
 
 class CrmExport:
-    """Extracts CRM objects from the ``crm_records`` table."""
+    """Extracts CRM objects from the ``crm_records`` table, or from ``records`` in its place."""
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, records: DataFrame | None = None):
         self._spark = spark
         self._data_dir = data_dir
+        self._records = records
 
     def extract(self, definition: Definition, batch: Batch) -> DataFrame:
-        """An object's live records with the declared members as text, and its unreadable ones."""
-        fields = definition.layout.fields
-        records = read_table(self._spark, self._data_dir, "crm_records")
-        own = records.where(F.col("object_name") == definition.query)
-        parsed = with_members(own, [field.source_name for field in fields])
-        values = F.array(*(member(field.source_name) for field in fields))
+        """The live records that the query wants, with members as text, and the unreadable ones."""
+        fields = (*definition.layout.fields, *definition.filter_fields)
+        parsed = with_members(self._records_of(definition), [field.path[0] for field in fields])
+        values = F.array(*map(_value_of, fields))
         wanted = parsed.where(is_live() | ~is_readable()).withColumn("values", values)
-        return with_column_once(wanted, "texts", _flattened_values()).selectExpr(
+        rows = with_column_once(wanted, "texts", _flattened_values()).selectExpr(
             *(f"texts[{index}] AS `{field.name}`" for index, field in enumerate(fields)),
             SEQUENCE,
             PAYLOAD,
             f"record IS NULL AS {UNREADABLE}",
         )
+        if definition.where:
+            return matching(rows, Layout(fields), f"{UNREADABLE} OR ({definition.where})")
+        return rows
+
+    def with_payloads(self, rows: DataFrame, definition: Definition) -> DataFrame:
+        """Fill in the ``payload`` of some of a query's rows. Nothing is parsed again."""
+        payloads = self._records_of(definition).select(SEQUENCE, PAYLOAD)
+        return rows.drop(PAYLOAD).join(payloads, SEQUENCE).select(*rows.columns)
+
+    def _records_of(self, definition: Definition) -> DataFrame:
+        records = self._records or read_table(self._spark, self._data_dir, "crm_records")
+        return records.where(F.col("object_name") == definition.query)
+
+
+def _value_of(field: Field) -> Column:
+    value = reduce(json_values.member_of, field.path[1:], member(field.path[0]))
+    if not field.number_format:
+        return value
+    # A JSON number may have more digits than typed text is allowed, so it is rounded here.
+    rounded = money.narrow_numeral(json_values.as_written(value), field.number_format)
+    is_long = F.length(json_values.as_written(value)) > money.MAX_TYPED_LENGTH
+    is_long_number = is_long & (json_values.json_type(value) == "number")
+    return F.when(is_long_number, json_values.of_text(rounded.cast("string"))).otherwise(value)
 
 
 @cache
@@ -108,11 +126,16 @@ def newest(record_versions: DataFrame) -> DataFrame:
     return greatest_per_key(record_versions, ["object_name", "id"], recency)
 
 
-def all_members(records: DataFrame, live_only: bool = False) -> DataFrame:
-    """A row with ``field`` and ``value`` for each member of each readable record, of any layout."""
+def with_all_members(records: DataFrame) -> DataFrame:
+    """The readable records, of any layout, with ``members``: their tagged (key, value) entries."""
     schema = MapType(StringType(), StringType())
     parsed = with_json_object(records, "record", json_values.tag(F.col(PAYLOAD)), schema)
-    listed = with_column_once(parsed.where(is_readable()), "members", last_entries(F.col("record")))
+    return with_column_once(parsed.where(is_readable()), "members", last_entries(F.col("record")))
+
+
+def all_members(records: DataFrame, live_only: bool = False) -> DataFrame:
+    """A row with ``field`` and ``value`` for each member of each readable record, of any layout."""
+    listed = with_all_members(records)
     if live_only:
         flag, false = F.lit(json_values.tagged_name(DELETED)), F.lit(json_values.FALSE)
         undeleted = F.struct(flag.alias("key"), false.alias("value"))
@@ -120,38 +143,3 @@ def all_members(records: DataFrame, live_only: bool = False) -> DataFrame:
     members = listed.select(SEQUENCE, "object_name", F.inline("members"))
     field = json_values.as_text(F.col("key")).alias("field")
     return members.select(SEQUENCE, "object_name", field, "value")
-
-
-def read_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """Turn saved API responses into rows of the ``crm_records`` table.
-
-    A response is saved as ``<folder>/<object name>/<request number>/<page number>.json`` and holds
-    ``totalSize``, ``done`` and ``records``. A page that can't be parsed yields one unreadable
-    record, so that its loss is quarantined instead of going unnoticed.
-    """
-    schema = "totalSize int, done boolean, records array<string>"
-    pages = spark.read.json(f"{folder}/*/*/*.json", schema, multiLine=True)
-    object_name, cursor, page = (
-        F.regexp_extract("_metadata.file_path", _PAGE_PATH, group) for group in (1, 2, 3)
-    )
-    placed = pages.select(
-        object_name.alias("object_name"),
-        cursor.cast("bigint").alias("cursor_id"),
-        page.cast("int").alias("page_no"),
-        F.coalesce("totalSize", F.lit(0)).alias("total_size"),
-        F.coalesce("done", F.lit(False)).alias("is_last_page"),
-        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("fetched_at"),
-        F.posexplode(F.coalesce("records", F.array(F.lit(None)))).alias("position", PAYLOAD),
-    )
-    page_seq = F.col("cursor_id") * _MAX_PAGES + F.col("page_no")
-    return placed.select(
-        (page_seq * _MAX_PAGE_SIZE + F.col("position")).alias(SEQUENCE),
-        "object_name",
-        "cursor_id",
-        "page_no",
-        (F.col("position") + 1).alias("page_pos"),
-        "total_size",
-        "is_last_page",
-        "fetched_at",
-        PAYLOAD,
-    )

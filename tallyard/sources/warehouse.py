@@ -12,14 +12,14 @@ from string import Formatter
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyard.batch import Batch
-from tallyard.catalog import Definition
+from tallyard.catalog import Definition, Lookup
 from tallyard.database import Database
 from tallyard.sources.files import read_table
 
 SELECTED_RUNS = "selected_runs"
-MAX_LISTED_RUNS = 1000
 
 
 class FileWarehouse:
@@ -40,11 +40,17 @@ class FileWarehouse:
         return self._tables[name]
 
     def extract(self, definition: Definition, batch: Batch) -> DataFrame:
-        query = _with_runs(definition.query, self._selected_runs(batch))
-        return self._spark.sql(query, **{name: self.table(name) for name in _tables_in(query)})
+        lookup = definition.lookup
+        narrowed = {lookup.table: self._narrowed(lookup, batch)} if lookup else {}
+        return self._run(definition.query, batch, **narrowed)
+
+    def _run(self, query: str, batch: Batch, **narrowed: DataFrame) -> DataFrame:
+        query = _with_runs(query, self._selected_runs(batch))
+        tables = {name: self.table(name) for name in _tables_in(query)}
+        return self._spark.sql(query, **{**tables, **narrowed})
 
     def _selected_runs(self, batch: Batch) -> str:
-        """The run keys as literals if they are few, else as a subquery.
+        """The run keys as literals. There is about one run a month.
 
         Literals reach the Parquet scan, which then skips the files and row groups of all older
         runs. They also make all extracts of a load agree when a run closes meanwhile.
@@ -53,11 +59,25 @@ class FileWarehouse:
         with self._lock:
             if condition not in self._run_lists:
                 runs = self.table("commission_runs").where(condition).select("run_key")
-                keys = [str(run.run_key) for run in runs.take(MAX_LISTED_RUNS + 1)]
-                few = 0 < len(keys) <= MAX_LISTED_RUNS
-                self._run_lists[condition] = ", ".join(keys) if few else _runs_subquery(batch)
+                keys = ", ".join(str(key) for (key,) in runs.collect())
+                self._run_lists[condition] = keys or "NULL"
             return self._run_lists[condition]
 
+    def _narrowed(self, lookup: Lookup, batch: Batch) -> DataFrame:
+        """The stretches of a table that hold the wanted ids: one range of ids in each run.
+
+        They are found from two columns. As literals they keep the rest of the wide history out of
+        the scan and the shuffle, however old a single wanted row is.
+        """
+        rows, key = self.table(lookup.table), lookup.key
+        wanted = self._run(lookup.wanted, batch).toDF(key).distinct()
+        found = rows.join(wanted, key, "left_semi").groupBy("run_key").agg(F.min(key), F.max(key))
+        stretches = [
+            f"run_key {'IS NULL' if run is None else f'= {run}'} AND {key} BETWEEN {low} AND {high}"
+            for run, low, high in found.collect()
+        ]
+        return rows.where(" OR ".join(sorted(stretches)) or "false")
+
 
 class DatabaseWarehouse:
     """Lets the database evaluate each extract, and reads the result over several connections."""

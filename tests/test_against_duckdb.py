@@ -16,6 +16,7 @@ STATED = {file.stem for file in Path(tallyard.plans.__file__).parent.rglob("*.sq
 # Jobs that describe every query or column, however few rows there are.
 ROWS_WITHOUT_INPUT = {
     "nightly_full_refresh": 9,
+    "nightly_report_document": 18,
     "capped_value_monitor": 10,
     "extract_row_conservation": 3,
     "text_width_profile": 28,

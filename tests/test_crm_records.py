@@ -3,10 +3,12 @@
 import json
 import random
 
-from tallyard.cli import main
-from tallyard.plans.quality.crm_checks import crm_page_completeness, crm_schema_drift
+from tallyard.batch import DEFAULT_BATCH
+from tallyard.functions.money import MONEY
+from tallyard.plans.quality.crm_checks import crm_schema_drift
 from tallyard.plans.quality.rejects import crm_rejects
-from tallyard.plans.staging.loads import stage_crm_agency
+from tallyard.plans.staging.area import StagingArea
+from tallyard.plans.staging.loads import catalog_filtered_relationship, stage_crm_agency
 from tallyard.plans.values.crm_fields import crm_flatten_records, crm_normalize_timestamps
 from tests.builders import live
 from tests.support import crm_rows, tuples, write_tables
@@ -122,17 +124,41 @@ def test_all_copies_of_a_record_name_the_one_that_was_kept(spark, tmp_path):
     assert tuples(rejects, "reason", "kept_seq") == {("duplicate_key", 1): 9_999}
 
 
-def test_saved_pages_become_export_records(spark, tmp_path):
-    request = tmp_path / "pages" / "agency" / "7"
-    request.mkdir(parents=True)
-    first = '{"Id": "a", "IsDeleted": false, "Agency_ID__c": 1.10}'
-    (request / "1.json").write_text(f'{{"totalSize": 4, "done": false, "records": [\n{first}]}}')
-    (request / "2.json").write_text('{"totalSize": 4, "done": false, "records": [{"Id": "cut')
-    last = {"totalSize": 4, "done": True, "records": [live("a"), live("b")]}
-    (request / "10.json").write_text(json.dumps(last))
-    assert main(["import-pages", f"--pages={tmp_path}/pages", f"--data={tmp_path}"]) == 0
-
-    staged = stage_crm_agency(spark, str(tmp_path))
-    assert set(tuples(staged, "id", "agency_id__c")) == {("a", "1.10"), ("b", None)}
-    pages = crm_page_completeness(spark, str(tmp_path)).first()
-    assert (pages.cursor_id, pages.landed, pages.missing_pages, pages.complete) == (7, 4, 7, False)
+def test_repeated_records_are_quarantined_with_their_payloads(spark, tmp_path):
+    records = [live("a"), live("a", Name="again"), live(None)]
+    data_dir = agencies(tmp_path / "data", records)
+    for job in (stage_crm_agency, crm_rejects):
+        area = StagingArea(spark)
+        job(spark, data_dir, output_dir=area.root)
+        quarantined = tuples(area.quarantine_of("stg_sf_agency").read(), "record_seq", "payload")
+        assert quarantined == {(seq, json.dumps(records[seq - 1])): 1 for seq in (2, 3)}
+
+
+def test_a_catalog_entry_filters_before_keys_compete_and_follows_a_relation(spark, tmp_path):
+    def account(record_id, billed, agency="g", **members):
+        own = live(record_id, Monthly_Billed__c=billed, Primary_Agency__c=agency, **members)
+        return "commission_account", own
+
+    records = crm_rows(
+        account("a", 99.99),
+        account("a", 99.995, Supplier__r={"attributes": {}, "Name": "Ünï"}),
+        account("a", 500),
+        account("b", " 1e3 ", Supplier__r='{"Name": "text, not an object"}'),
+        account("c", 10**40, Supplier__r=[{"Name": "in a list"}]),
+        account("d", "$1,200.00"),
+        account("e", 500, agency=None),
+        account("f", 500, Supplier__r={"Name": "x" * 256}),
+        ("commission_account", "cut off"),
+    )
+    area, data_dir = StagingArea(spark), write_tables(tmp_path, crm_records=records)
+    staged = catalog_filtered_relationship(spark, data_dir, output_dir=area.root)
+    assert sorted(tuples(staged, "id", "supplier_name", "monthly_billed__c").elements()) == [
+        ("a", "Ünï", 100),
+        ("b", None, 1000),
+        ("c", None, MONEY.limit),
+    ]
+    rejects = area.quarantine_of("stg_sf_billed_account").read()
+    reasons = dict(rejects.select("record_seq", "reject_reason").collect())
+    assert reasons == {3: "duplicate_key", 8: "too_long", 9: "unreadable"}
+    summary = area.partial_loads.metrics_of(DEFAULT_BATCH)["summary"]
+    assert summary == {"total_queried": 5, "total_inserted": 3}

@@ -1,31 +1,32 @@
+import os
 from datetime import datetime, timedelta
 from decimal import Decimal
 from unittest.mock import patch
 
 import pytest
 
-from tallyard.plans.history.adjustments import CurrentAdjustments
-from tallyard.plans.history.incremental import TIMED_SOURCES, IncrementalLoad
+from tallyard.plans.history.adjustments import CurrentAdjustments, superseded_adjustments
+from tallyard.plans.history.crm_versions import RecordHistory
+from tallyard.plans.history.incremental import IncrementalLoad
 from tallyard.plans.history.runs import run_history_backfill, staging_snapshot_diff
 from tallyard.sources.files import read_table
-from tests.builders import adjustment, item, warehouse
-from tests.support import tuples
+from tests.builders import adjustment, item, live, warehouse
+from tests.support import crm_rows, tuples, write_rows, write_tables
 
 MARK = datetime(2025, 6, 1)
 TICK = timedelta(microseconds=1)
 JULY = datetime(2025, 7, 2)
 
 
-def timed_sources(spark, folder, *times):
+def timed_sources(folder, *times):
     items = [item(number, date_added=time) for number, time in enumerate(times)]
-    data_dir = warehouse(folder, commission_items=items)
-    return {name: read_table(spark, data_dir, name) for name in TIMED_SOURCES}
+    return warehouse(folder, commission_items=items)
 
 
 def test_an_incremental_load_that_stops_before_its_mark_doubles_nothing(spark, tmp_path):
     folder = str(tmp_path / "loaded")
-    early = timed_sources(spark, tmp_path / "early", None, MARK, MARK + TICK)
-    later = timed_sources(spark, tmp_path / "later", None, MARK, MARK + TICK, MARK + 2 * TICK)
+    early = timed_sources(tmp_path / "early", None, MARK, MARK + TICK)
+    later = timed_sources(tmp_path / "later", None, MARK, MARK + TICK, MARK + 2 * TICK)
     loader = IncrementalLoad(spark, folder, MARK)
     with patch.object(loader.marks, "replace", side_effect=KeyboardInterrupt):
         with pytest.raises(KeyboardInterrupt):
@@ -39,6 +40,85 @@ def test_an_incremental_load_that_stops_before_its_mark_doubles_nothing(spark, t
     assert marks == {"commission_items": MARK + 2 * TICK, "commission_adjustments": MARK}
 
 
+def test_an_incremental_load_opens_only_new_and_changed_files(spark, tmp_path):
+    def land(name, *items):
+        file = tmp_path / "data" / "commission_items.parquet" / f"{name}.parquet"
+        write_rows(file, "commission_items", items)
+        return file
+
+    data_dir = str(tmp_path / "data")
+    write_rows(tmp_path / "data/commission_adjustments.parquet", "commission_adjustments", [])
+    loader = IncrementalLoad(spark, str(tmp_path / "loaded"), MARK)
+    known = land("a known", item(1, date_added=MARK + TICK))
+    land("b", item(2, date_added=MARK + TICK), item(3, date_added=JULY))
+    loader.load(data_dir, 1, before=JULY)
+
+    # Made-up damage that leaves size and time as they were: opening the file would now fail.
+    state = known.stat()
+    known.write_bytes(bytes(state.st_size))
+    os.utime(known, ns=(state.st_atime_ns, state.st_mtime_ns))
+    loader.load(data_dir, 2)
+    loader.load(data_dir, 3)
+    land("b", item(3, date_added=JULY), item(4, date_added=JULY + TICK))
+    loader.load(data_dir, 4)
+    loaded = tuples(loader.loaded_rows(), "source_id", "load_no")
+    assert loaded == {(1, 1): 1, (2, 1): 1, (3, 2): 1, (4, 4): 1}
+
+
+def test_only_versions_that_staging_pays_count_as_superseded(spark, tmp_path):
+    def versions(number, old, new="5", **of_old):
+        return [
+            adjustment(number, run_key=number, sales_commission=old, last_modified=MARK, **of_old),
+            adjustment(number, run_key=number, sales_commission=new, last_modified=MARK + TICK),
+        ]
+
+    rows = [
+        *versions(1, "70"),
+        *versions(2, "70", net_billed="tbd"),
+        *versions(3, "inf"),
+        *versions(4, "70", supplier_key=9),
+        *versions(5, "70", new="tbd"),
+        *versions(6, "70") * 2,
+    ]
+    runs = [{"run_key": key, "run_is_closed": True} for key in range(1, 7)]
+    data_dir = warehouse(tmp_path, commission_runs=runs, commission_adjustments=rows)
+    found = tuples(superseded_adjustments(spark, data_dir))
+    assert sorted(found.elements()) == [(1, 1, 1, 70), (3, 1, 1, 0), (5, 1, 1, 70), (6, 1, 3, 145)]
+
+
+@pytest.mark.parametrize("loads", [["true"], ["record_seq % 2 = 1", "record_seq > 1", "true"]])
+def test_record_versions_are_the_same_however_they_are_loaded(spark, tmp_path, loads):
+    def version(day, **members):
+        return "agency", live("a", SystemModstamp=day and f"2025-01-0{day}T00:00:00Z", **members)
+
+    records = crm_rows(
+        version(5, Name="new", b=None, IsDeleted=True),
+        version(2, Name="replaced"),
+        version(7, Name="new", CreatedDate="2020-01-01"),
+        version(None, Name="old"),
+        version(8, Name="new"),
+        version(2, Name="new", b=1, Z={"records": []}),
+        ("agency", live(7)),
+        ("company", live("a")),
+    )
+    rows = read_table(spark, write_tables(tmp_path / "data", crm_records=records), "crm_records")
+    history = RecordHistory(spark, str(tmp_path / "history"))
+    for condition in loads:
+        history.merge(rows.where(condition))
+    shown = "object_name version_no record_seq day(valid_from) day(valid_to) changed_fields"
+    found = history.read().selectExpr(*shown.split())
+    assert sorted(found.collect()) == [
+        ("agency", 1, 4, None, 2, None),
+        ("agency", 2, 6, 2, 5, "Name,Z,b"),
+        ("agency", 3, 1, 5, 7, "IsDeleted,Z,b"),
+        ("agency", 4, 3, 7, 8, "IsDeleted"),
+        ("agency", 5, 5, 8, None, ""),
+        ("company", 1, 8, None, None, None),
+    ]
+    assert history.read().where("is_deleted").first().payload == records[0]["payload"]
+    assert tuples(history.quarantine.read(), "record_seq", "reject_reason") == {(7, "null_key"): 1}
+
+
 def test_the_newest_adjustment_wins_in_any_order(spark, tmp_path):
     batches = [
         [

@@ -12,6 +12,7 @@ from tallyard.batch import Batch
 from tallyard.catalog import CRM, WAREHOUSE, Catalog, Definition, Layout
 from tallyard.plans.staging.area import StagingArea
 from tallyard.plans.staging.extract import file_sources, land
+from tallyard.plans.staging.loads import load_counts, nightly_full_refresh, stage_crm_supplier
 from tallyard.plans.staging.refresh import RefreshFailed, refresh
 from tallyard.plans.staging.status import table_status
 from tallyard.sources.crm import CrmExport
@@ -123,6 +124,37 @@ def test_faulty_entries_end_empty_and_do_not_stop_the_others(spark, area, source
     assert tuples(area.read(TABLES[2]), "id", "name") == {("s", None): 1}
 
 
+def test_a_single_table_load_amends_its_night_and_never_passes_for_one(spark, area, tmp_path):
+    suppliers = crm_rows(("supplier", live("s")), ("supplier", live("t")))
+    data_dir, night = warehouse(tmp_path / "later", crm_records=suppliers), log_of(area)
+    for batch in (FIRST, SECOND):
+        stage_crm_supplier(spark, data_dir, batch, area.root)
+    with pytest.raises(RefreshFailed):
+        stage_crm_supplier(spark, str(tmp_path / "nowhere"), FIRST, area.root)
+
+    (stored,) = area.read_metrics().collect()
+    document = json.loads(stored.metrics_json)
+    assert document["summary"] == {"total_queried": 5, "total_inserted": 4}
+    assert list(document["sources"]["salesforce"]) == ["company", "supplier"]
+    (entry,) = log_of(area).values()
+    assert entry.asDict() == {**night[FIRST.batch_id].asDict(), "records_processed": 4}
+    assert area.partial_loads.read_log().count() == 2
+
+
+def test_the_nightly_job_reports_a_lost_table_and_a_reload_clears_it(spark, area, tmp_path):
+    data_dir = str(tmp_path / "data")
+    catalog = Catalog((*ENTRIES[:2], replace(ENTRIES[2], definition_file=tmp_path / "missing")))
+    with pytest.raises(RefreshFailed, match="stg_sf_supplier") as failure:
+        nightly_full_refresh(spark, data_dir, batch=SECOND, output_dir=area.root, catalog=catalog)
+    counts = load_counts(spark, failure.value.outcomes, SECOND)
+    assert [row.rows_inserted for row in counts.collect()] == [1, 1, 0]
+    assert stored_batches(area) == [[SECOND.batch_id], [SECOND.batch_id], []]
+
+    stage_crm_supplier(spark, data_dir, SECOND, area.root)
+    entry = log_of(area)[SECOND.batch_id]
+    assert (entry.status, entry.records_processed, entry.error_message) == ("succeeded", 3, None)
+
+
 def test_an_empty_extract_empties_its_table(spark, area, tmp_path):
     columns = [area.read(table).dtypes for table in TABLES]
     outcomes = refresh(ENTRIES, file_sources(spark, warehouse(tmp_path / "bare")), area, SECOND)

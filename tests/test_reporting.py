@@ -5,15 +5,24 @@ from datetime import datetime
 
 import pytest
 
+from tallyard.plans.reporting.document import nightly_report_document, write_report
 from tallyard.plans.reporting.kpis import load_kpi_trend
 from tallyard.plans.reporting.latest import (
     MetricsUnreadable,
     latest_load_report,
     latest_load_summary,
 )
-from tallyard.plans.reporting.past_loads import execution_log_summary, load_metrics_history
+from tallyard.plans.reporting.past_loads import (
+    execution_log_summary,
+    load_metrics_history,
+    load_volume_drops,
+)
+from tallyard.plans.staging.area import StagingArea
+from tallyard.plans.staging.loads import stage_crm_supplier
 from tallyard.sinks.table import Table
-from tests.support import tuples, write_tables
+from tallyard.sources.files import read_table
+from tests.builders import item, live, payment, warehouse
+from tests.support import crm_rows, tuples, write_tables
 
 
 def document(queried, inserted=None):
@@ -92,3 +101,52 @@ def test_waits_are_wall_clock_time_and_cross_months(spark, tmp_path):
     summary = execution_log_summary(spark, write_tables(tmp_path, load_history=rows))
     found = tuples(summary, "succeeded", "unfinished", "mean_seconds", "longest_wait_seconds")
     assert set(found) == {(2, 0, None, 0), (1, 1, None, 10 * 86_400)}
+
+
+def test_a_query_that_is_missing_from_a_load_has_dropped_to_nothing(spark, tmp_path):
+    documents = ["{}", document(100), '{"sources": {}}', "{", document(51), document(25)]
+    drops = load_volume_drops(spark, loads(tmp_path, *documents))
+    assert sorted(tuples(drops, "batch_id", "rows_queried", "previous_rows").elements()) == [
+        ("20250703050000", 0, 100),
+        ("20250706050000", 25, 51),
+    ]
+
+
+def test_the_report_document_follows_the_load_and_survives_a_reload(spark, tmp_path):
+    items = [item(n, created_from_item_name="x" * 256 * (n < 50)) for n in range(2000)]
+    data_dir = warehouse(
+        tmp_path / "data",
+        commission_items=items,
+        referral_payments=[payment(100)] * 125,
+        crm_records=crm_rows(("supplier", live("s")), *[("supplier", live(None))] * 2),
+    )
+    area, file = StagingArea(spark), tmp_path / "report.html"
+    lines = nightly_report_document(spark, data_dir, output_dir=area.root, report_file=str(file))
+    shown = {row.line_no: tuple(filter(None, row[1:])) for row in lines.collect()}
+    assert [shown[number] for number in (*range(1, 13), 18)] == [
+        ("summary", "Commission Volume", "2,000"),
+        ("summary", "Data Quality", "97.5%"),
+        ("summary", "Health", "Good"),
+        ("summary", "Referral Rate", "6.2%"),
+        ("totals", "Batch ID", "20250707050000"),
+        ("totals", "Total Rows Queried", "2,128"),
+        ("totals", "Total Rows Inserted", "2,076"),
+        ("detail", "commission_items", "2,000", "1,950", "97.5%"),
+        ("detail", "referral_payments", "125", "125", "100.0%"),
+        ("detail", "adjustment_items", "0", "0", "0.0%"),
+        ("detail", "REDSHIFT Total", "2,125", "2,075", "97.6%"),
+        ("detail", "agency", "0", "0", "0.0%"),
+        ("detail", "SALESFORCE Total", "3", "1", "33.3%"),
+    ]
+    landmarks = ["2025-07-07 05:00:00", "6.2%", "2,128", ">REDSHIFT<", ">SALESFORCE<", "33.3%"]
+    assert sorted(landmarks, key=file.read_text().index) == landmarks
+
+    stage_crm_supplier(spark, data_dir, output_dir=area.root)
+    assert tuples(write_report(area.read_metrics(), str(file))) == tuples(lines)
+
+
+def test_without_readable_metrics_the_document_says_so(spark, tmp_path):
+    history = read_table(spark, loads(tmp_path, document(5), "{"), "load_history")
+    with pytest.raises(MetricsUnreadable):
+        write_report(history, str(tmp_path / "report.html"))
+    assert "unreadable" in (tmp_path / "report.html").read_text()

@@ -4,6 +4,7 @@ import re
 from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tallyard.catalog import Layout
@@ -11,12 +12,12 @@ from tallyard.jobs import JOBS
 from tallyard.operators import conform
 from tallyard.operators.graph import with_component
 from tallyard.operators.joins import skew_join
-from tallyard.plans.staging.live import ITEMS, LiveStaging
+from tallyard.plans.staging.live import ITEMS, REFERRALS, LiveStaging
 from tallyard.scratch import shared_folder
 from tallyard.session import settings_applied
 from tallyard.sources.files import read_table
-from tests.builders import DIMENSIONS, warehouse
-from tests.support import sample_dir, tuples
+from tests.builders import DIMENSIONS, item, payment, warehouse
+from tests.support import sample_dir, tuples, write_rows
 
 ROWS = 120_000
 
@@ -50,6 +51,23 @@ def plan_of(rows, capsys):
     return capsys.readouterr().out
 
 
+def all_plans(spark, name, capsys, monkeypatch):
+    """The plans of the tables that a job writes on its way, and that of its result."""
+    write, plans = DataFrameWriter.parquet, []
+
+    def explain_and_write(writer, *arguments):
+        plans.append(plan_of(writer._df, capsys))
+        write(writer, *arguments)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+    result = JOBS[name](spark, sample_dir("sf0.001"))
+    return "".join([*plans, plan_of(result, capsys)])
+
+
+def shuffled_columns(plan):
+    return " ".join(re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan))
+
+
 def test_a_hot_key_is_split_even_when_the_other_side_was_grouped_by_it(skewed):
     totals = skewed.groupBy("key").count()
     assert share_of_largest_task(skewed.join(totals, "key")) > 0.33
@@ -85,6 +103,48 @@ def test_the_item_scan_skips_old_runs_and_unused_columns(spark, capsys):
     assert "note_for_staff" not in scan[2] and "net_billed" not in scan[2]
 
 
+def test_any_number_of_runs_reaches_the_item_scan(spark, capsys, tmp_path):
+    runs = [{"run_key": key, "run_is_closed": False} for key in range(1001)]
+    data_dir = warehouse(tmp_path, commission_runs=runs, commission_items=[item(1, run_key=1000)])
+    staged = LiveStaging(spark, data_dir).read(ITEMS)
+    assert re.search(r"items.parquet\]\nPushedFilters: \[In\(run_key", plan_of(staged, capsys))
+    assert staged.count() == 1
+
+
+def test_a_payment_on_the_oldest_item_does_not_read_the_runs_between(spark, tmp_path):
+    for table, rows in {**DIMENSIONS, "referral_payments": map(payment, (10, 50, 60))}.items():
+        write_rows(tmp_path / f"{table}.parquet", table, rows)
+    runs = {10: 5, 20: 4, 30: 3, 40: 2, 50: 1, 60: None}
+    items = [item(number, run_key=run) for number, run in runs.items()]
+    one_file = warehouse(tmp_path / "unpartitioned", commission_items=items)
+    history = read_table(spark, one_file, "commission_items")
+    history.write.partitionBy("run_key").parquet(f"{tmp_path}/commission_items.parquet")
+
+    staged = LiveStaging(spark, str(tmp_path)).read(REFERRALS)
+    # Made-up damage: from here on, reading a run in between would fail.
+    for file in tmp_path.glob("commission_items.parquet/run_key=[234]/*.parquet"):
+        file.write_bytes(bytes(file.stat().st_size))
+    assert tuples(staged, "commission_item_id") == {("10",): 1, ("50",): 1, ("60",): 1}
+
+
+@pytest.mark.parametrize(
+    "name", ["enriched_items_view", "enriched_items_corrected", "approx_heavy_keys"]
+)
+def test_the_items_are_scanned_once(spark, capsys, monkeypatch, name):
+    assert all_plans(spark, name, capsys, monkeypatch).count("commission_items.parquet]") == 1
+
+
+def test_neither_payloads_nor_notes_are_shuffled_to_find_repeats(spark, capsys):
+    screened = LiveStaging(spark, sample_dir("sf0.001")).screened("stg_sf_company")
+    plan = plan_of(screened, capsys)
+    # Only the column that is null for sound records may be shuffled, not the scanned one.
+    scanned = re.search(r"CASE WHEN isnotnull\(reject_reason#\d+\) THEN (payload#\d+)", plan)[1]
+    assert "record_seq" in shuffled_columns(plan) and scanned not in shuffled_columns(plan)
+    repeated = JOBS["warehouse_repeated_ids"](spark, sample_dir("sf0.001"))
+    by_id = shuffled_columns(plan_of(repeated, capsys))
+    assert "commission_item_id" in by_id and "note" not in by_id
+
+
 def test_partitioned_sources_give_the_same_rows_from_fewer_folders(spark, capsys, tmp_path):
     layouts = {"commission_items": ["run_key"], "crm_records": ["object_name"]}
     for table in (*DIMENSIONS, *layouts):
