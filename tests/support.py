@@ -24,6 +24,8 @@ from tallyard.sources.schemas import SCHEMAS
 
 def sample_dir(name: str) -> str:
     """One of the sample data folders."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError(f"set TEST_DATA_DIR to the folder that holds the sample {name}")
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 
