@@ -15,12 +15,12 @@ from tallyard.sources.files import read_table
 
 # 2**14 retained hashes give a standard error of 0.8%, and exact counts below that size.
 SKETCH_SIZE_LOG2 = 14
-# The sketches of a run's input files are merged in this many lanes before they meet.
+# The sketches of a group's input files are merged in this many lanes before they meet.
 MERGE_LANES = 256
 ACTIVE_KEYS = {"active_accounts": "account_key", "active_reps": "rep_key"}
 
-# A quantile's rank is off by at most one part in this many.
-QUANTILE_ACCURACY = 4000
+# At this size, a quantile's rank is off by less than 0.03% in 99 cases of 100.
+QUANTILE_SKETCH_SIZE = 12_000
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 HEAVY_KEY_COLUMNS = ["account_key", "rep_key", "product_key"]
@@ -61,13 +61,18 @@ def approx_commission_quantiles(spark: SparkSession, data_dir: str) -> DataFrame
     """
     gross = "commission_item_gross_commission"
     items = read_table(spark, data_dir, "commission_items").where(money.is_plausible(gross))
+    merged = F.kll_merge_agg_double("sketch", QUANTILE_SKETCH_SIZE)
+    found = F.kll_sketch_get_quantile_double(merged, F.lit(list(QUANTILES.values())))
     sketched = (
         with_supplier(items, read_table(spark, data_dir, "products"))
-        .groupBy("supplier_id")
+        .withColumn("lane", F.spark_partition_id() % MERGE_LANES)
+        .groupBy("supplier_id", "lane")
         .agg(
             F.count("*").alias("value_count"),
-            F.percentile_approx(gross, list(QUANTILES.values()), QUANTILE_ACCURACY).alias("found"),
+            F.kll_sketch_agg_double(gross, QUANTILE_SKETCH_SIZE).alias("sketch"),
         )
+        .groupBy("supplier_id")
+        .agg(F.sum("value_count").alias("value_count"), found.alias("found"))
     )
     rounded = (money.narrow(F.col("found")[at]).alias(name) for at, name in enumerate(QUANTILES))
     return sketched.select("supplier_id", "value_count", *rounded)

@@ -113,7 +113,8 @@ def test_a_staged_record_is_outdated_exactly_if_the_newest_differs(run):
         *(version("landed twice", 1) for _ in range(2)),
         *(version("older lands later", day) for day in (2, 1)),
     ]
-    assert run("crm_outdated_records", "id", "staged_seq", "newest_seq", "problem", crm=crm) == rows(
+    found = run("crm_outdated_records", "id", "staged_seq", "newest_seq", "problem", crm=crm)
+    assert found == rows(
         ("equal time", 1, 2, "changed"), ("no time", 3, 4, "changed"), ("deleted", 5, 6, "deleted")
     )
 
@@ -189,7 +190,7 @@ def test_text_widths_are_code_points_and_only_spaces_are_blank(run):
 def test_coverage_needs_each_id_in_its_own_spelling(run):
     found = run(
         "crm_match_coverage",
-        accounts=[{"account_key": key, "account_id": name} for key, name in enumerate([None, "A1"])],
+        accounts=[{"account_key": 0}, {"account_key": 1, "account_id": "A1"}],
         commission_items=[*[item(1, sales_commission=2.0)] * 3, item(2, account_key=0)],
         crm=[
             ("commission_account", live("a", Account_ID__c="A1")),
@@ -223,7 +224,8 @@ def test_referral_payments_are_set_against_what_was_booked(run):
     items = [item(number, referral_override=1.0, referral_deduction=2.0) for number in range(1, 5)]
     paid = {1: "3.01", 2: "3.02", 3: "1e15", 9: "0", None: "4"}
     payments = [payment(number, amount=Decimal(text)) for number, text in paid.items()]
-    assert run("referral_reconciliation", commission_items=items, referral_payments=payments) == rows(
+    found = run("referral_reconciliation", commission_items=items, referral_payments=payments)
+    assert found == rows(
         (2, 1, 1, 3, Decimal("3.02"), Decimal("0.02"), "overpaid"),
         (3, 1, 1, 3, 0, -3, "underpaid"),
         (4, 1, 0, 3, 0, -3, "unpaid"),
@@ -236,9 +238,10 @@ def test_one_charge_under_two_ids_is_suspect_but_a_copy_is_not(run):
     def charge(number, billed, month="2025-03", **keys):
         return item(number, net_billed=billed, variable_2471_bill_month=month, **keys)
 
-    items = [charge(1, 9.995), charge(5, 10.0, " 2025-03 ", run_key=None), charge(7, 10.0, "202503")]
-    items += [charge(8, 20.0)] * 2
-    items += [charge(n, *left_out) for n in (9, 10) for left_out in ([0.0], [-5.0], [inf], [3.0, " "])]
+    items = [charge(1, 9.995), charge(5, 10.0, " 2025-03 ", run_key=None)]
+    items += [charge(7, 10.0, "202503"), charge(8, 20.0), charge(8, 20.0)]
+    for left_out in ([0.0], [-5.0], [inf], [3.0, " "]):
+        items += [charge(9, *left_out), charge(10, *left_out)]
     found = run("duplicate_payment_suspects", commission_items=items)
     assert found == rows((1, 1, "2025-03", 10, 2, 1, 5, 1))
 
