@@ -9,8 +9,10 @@ from functools import lru_cache
 from html.parser import HTMLParser
 from typing import NamedTuple
 
-# Where a token stands relative to the element that the page itself declares as its article.
-INSIDE, OUTSIDE, UNMARKED = "inside", "outside", "unmarked"
+# Where a token stands relative to the element that the page itself declares as its article, and
+# relative to the one whose paragraphs hold the most text.
+INSIDE, OUTSIDE = "inside", "outside"
+DENSE, SPARSE = "dense", "sparse"
 
 # Elements that begin and end a line of text.
 _BLOCKS = frozenset(
@@ -42,15 +44,20 @@ _WORD_CONTEXTS = {
     **dict.fromkeys(["li", "dd", "dt", "td", "th"], "item"),
     "a": "link",
 }
+_HEADLINE_CHARS = 100
 # No character has such a number, and Python refuses to parse one of thousands of digits.
 _OVERLONG_REFERENCE = re.compile("&#[0-9]{1000,};?")
 
 
 class Token(NamedTuple):
-    """A tag, which has no ``text``, or a run of text. ``units`` is 1 or its number of words."""
+    """A tag, which has no ``text``, or a run of text. ``units`` is 1 or its number of words.
+
+    ``declared`` is None on a page that declares no article.
+    """
 
     kind: str
-    zone: str
+    declared: str | None
+    density: str
     units: int
     text: str | None = None
     ends_block: bool = False
@@ -61,18 +68,20 @@ def tokenize(html: str) -> list[Token]:
     parser = _Parser()
     parser.feed(_OVERLONG_REFERENCE.sub("\ufffd", html))
     parser.close()
-    parser.settle()
+    _hide_furniture(parser.elements)
+    _mark_zones(parser.elements, parser.events)
     tokens = []
     for element, text in parser.events:
         if element.parent and element.parent.is_hidden:
             continue
+        zones = element.declared, element.density
         if text is None:
             is_block = element.name in _BLOCKS
             name = element.name if is_block or element.name == "a" else "inline"
             kind = "<furniture>" if element.is_hidden else f"<{name}>"
-            tokens.append(Token(kind, element.zone, 1, None, is_block))
+            tokens.append(Token(kind, *zones, 1, None, is_block))
         elif not element.is_hidden:
-            tokens.append(Token(element.context, element.zone, len(text.split()), text))
+            tokens.append(Token(element.context, *zones, len(text.split()), text))
     return tokens
 
 
@@ -80,6 +89,8 @@ def tokenize(html: str) -> list[Token]:
 class _Element:
     name: str
     parent: _Element | None
+    # For an inline element, the nearest block around it.
+    block: _Element | None = None
     context: str = "text"
     # 2 for a declared article, 1 for a declared main part.
     claim: int = 0
@@ -87,8 +98,11 @@ class _Element:
     is_furniture: bool = False
     holds_article: bool = False
     is_hidden: bool = False
+    holds_blocks: bool = False
+    holds_headline: bool = False
     length: int = 0
-    zone: str = UNMARKED
+    declared: str | None = None
+    density: str = SPARSE
 
 
 class _Parser(HTMLParser):
@@ -99,8 +113,8 @@ class _Parser(HTMLParser):
     def __init__(self):
         super().__init__()
         self.events: list[tuple[_Element, str | None]] = []
-        self._elements = [_Element("", None)]
-        self._open = self._elements[:]
+        self.elements = [_Element("", None)]
+        self._open = self.elements[:]
         self._open_names: Counter[str] = Counter()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -109,7 +123,7 @@ class _Parser(HTMLParser):
         if tag in _SELF_ENDING and self._open[-1].name == tag:
             self.handle_endtag(tag)
         element = _describe(tag, {name: value or "" for name, value in attrs}, self._open[-1])
-        self._elements.append(element)
+        self.elements.append(element)
         self.events.append((element, None))
         if tag not in _VOID:
             self._open.append(element)
@@ -138,25 +152,53 @@ class _Parser(HTMLParser):
             self.rawdata = ""
         super().close()
 
-    def settle(self) -> None:
-        """Decide what is furniture, and which declared article is the page's own: the longest."""
-        root, *elements = self._elements
-        for element in reversed(elements):
-            element.parent.holds_article |= element.holds_article
-        for element in elements:
-            is_furniture = element.is_furniture and not element.holds_article
-            element.is_hidden = element.parent.is_hidden or is_furniture
-        for element, text in self.events:
-            if text and not element.is_hidden:
-                element.length += len(text.strip())
-        for element in reversed(elements):
-            element.parent.length += element.length
-        claimants = [element for element in elements if element.claim and not element.is_hidden]
-        if claimants:
-            article = max(claimants, key=lambda one: (one.length > 0, one.claim, one.length))
-            root.zone = OUTSIDE
-            for element in elements:
-                element.zone = INSIDE if element is article else element.parent.zone
+
+def _hide_furniture(elements: list[_Element]) -> None:
+    """Hide furniture and all in it, unless it merely wraps the article, as some forms do."""
+    for element in reversed(elements[1:]):
+        element.parent.holds_article |= element.holds_article
+    for element in elements[1:]:
+        is_furniture = element.is_furniture and not element.holds_article
+        element.is_hidden = element.parent.is_hidden or is_furniture
+
+
+def _mark_zones(elements: list[_Element], events: list[tuple]) -> None:
+    """Place each element relative to the longest declared article and to the densest container."""
+    root, *descendants = elements
+    shown = [element for element in descendants if not element.is_hidden]
+    runs = [(holder, len(text.strip())) for holder, text in events if text and not holder.is_hidden]
+    for holder, length in runs:
+        holder.length += length
+    for element in reversed(shown):
+        parent = element.parent
+        parent.length += element.length
+        parent.holds_blocks |= element.holds_blocks or element.name in _BLOCKS
+        parent.holds_headline |= element.holds_headline or element.name == "h1"
+
+    claimants = [element for element in shown if element.claim and element.length]
+    article = max(claimants, key=lambda element: (element.claim, element.length), default=None)
+    densest = _densest(runs) or root
+    root.declared, densest.density = article and OUTSIDE, DENSE
+    for element in descendants:
+        element.declared = INSIDE if element is article else element.parent.declared
+        element.density = DENSE if element is densest else element.parent.density
+
+
+def _densest(runs: list[tuple[_Element, int]]) -> _Element | None:
+    """The container with the most unlinked text in its own paragraphs, or its parent.
+
+    The parent is taken if it adds the headline, but less text than there already is.
+    """
+    lengths: Counter[_Element] = Counter()
+    for holder, length in runs:
+        if holder.context != "link":
+            block = holder.block or holder
+            lengths[block if block.holds_blocks or not block.parent else block.parent] += length
+    densest = max(lengths, key=lengths.get, default=None)
+    parent = densest and not densest.holds_headline and densest.parent
+    if parent and parent.holds_headline and parent.length < 2 * densest.length + _HEADLINE_CHARS:
+        return parent
+    return densest
 
 
 def _describe(tag: str, attributes: dict[str, str], parent: _Element) -> _Element:
@@ -174,6 +216,7 @@ def _describe(tag: str, attributes: dict[str, str], parent: _Element) -> _Elemen
     return _Element(
         tag,
         parent,
+        block=None if tag in _BLOCKS else parent.block or parent,
         context="link" if parent.context == "link" else _WORD_CONTEXTS.get(tag, parent.context),
         claim=2 if is_article else int(is_main),
         in_article=parent.in_article or is_article,

@@ -1,7 +1,8 @@
 """The main text of web pages, as the maximum-scoring subsequence of their tokens.
 
-Every word scores above zero and every tag below, the more so the more or less often its kind lay
-in the main text of labelled pages. One linear scan then finds the stretch with the best total.
+Every word scores above zero and every tag below. How much depends on how often tokens of its kind,
+in its zone of the page, were main text in labelled pages. One linear scan then finds the stretch
+with the best total.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyard.llm.html_tokens import INSIDE, OUTSIDE, UNMARKED, Token, tokenize
+from tallyard.llm.html_tokens import DENSE, INSIDE, OUTSIDE, SPARSE, Token, tokenize
 from tallyard.llm.tables import utf8
 from tallyard.llm.workers import map_rows, text_function
 
@@ -22,7 +23,7 @@ from tallyard.llm.workers import map_rows, text_function
 TAG_COST = 3.25
 
 # What is assumed of a zone's tokens before any is seen, and how many tokens that is worth.
-_PRIOR_SHARE = {INSIDE: 0.99, OUTSIDE: 0.01, UNMARKED: 0.5}
+_PRIOR_SHARE = {INSIDE: 0.99, OUTSIDE: 0.01, DENSE: 0.9, SPARSE: 0.3}
 _PRIOR_UNITS = 5
 
 
@@ -33,7 +34,8 @@ class TokenWeights:
     shares: Mapping[tuple[str, str], float] = field(default_factory=dict)
 
     def score(self, token: Token) -> float:
-        share = self.shares.get((token.kind, token.zone)) or _PRIOR_SHARE[token.zone]
+        zone = token.declared or token.density
+        share = self.shares.get((token.kind, zone)) or _PRIOR_SHARE[zone]
         return TAG_COST * (share - 1) if token.text is None else share * token.units
 
     def main_text(self, html: str) -> str:
@@ -105,7 +107,7 @@ def _count_tokens(pages: Iterable[tuple]) -> Iterator[tuple]:
     for html, true_text in pages:
         tokens = tokenize(html.decode(errors="replace"))
         for token, is_main in zip(tokens, _labels(tokens, true_text), strict=False):
-            for zone in {token.zone, UNMARKED}:
+            for zone in filter(None, (token.declared, token.density)):
                 main[token.kind, zone] += token.units * is_main
                 units[token.kind, zone] += token.units
     return ((*feature, main[feature], count) for feature, count in units.items())
@@ -114,7 +116,7 @@ def _count_tokens(pages: Iterable[tuple]) -> Iterator[tuple]:
 def _labels(tokens: Sequence[Token], true_text: str | None) -> list[bool]:
     """Whether each token is main text. Empty for a page that has no label."""
     if true_text is None:
-        return [token.zone == INSIDE for token in tokens if token.zone != UNMARKED]
+        return [token.declared == INSIDE for token in tokens if token.declared]
     lines = {" ".join(line.split()) for line in true_text.splitlines()}
     blocks = list(_blocks(tokens))
     wanted = [(low, high) for low, high, text in blocks if text in lines]

@@ -18,6 +18,7 @@ from tests.support import sample_dir, tuples
 
 ONE, TWO, OTHER = prose(1, 40), prose(2, 30), prose(3, 200)
 LINKS = "<ul>" + "<li><a href='/'>Some page</a>" * 8 + "</ul>"
+REMARKS = "<div>" + f"<div><b>Someone</b><p>{prose(4, 35)}</p></div>" * 5 + "</div>"
 
 
 @pytest.fixture(scope="module")
@@ -49,13 +50,14 @@ def test_sample_pages_give_exactly_their_articles(spark):
 def test_words_score_above_zero_and_tags_below(weights):
     for kind, zone in weights.shares:
         text = None if kind.startswith("<") else "word"
-        assert (weights.score(Token(kind, zone, 1, text)) > 0) == bool(text)
+        assert (weights.score(Token(kind, None, zone, 1, text)) > 0) == bool(text)
 
 
 @pytest.mark.parametrize(
     "page, expected",
     [
         (f"{LINKS}<div><p>{ONE}<p>{TWO}</div><div>{LINKS}</div><div>Imprint</div>", [ONE, TWO]),
+        (f"<div><h1>Hi</h1><div><p>{ONE}<p>{TWO}</div></div>{REMARKS}", ["Hi", ONE, TWO]),
         (f"<article><p>{ONE}</p></article><div><p>{OTHER}</p></div>", [ONE]),
         (f"<div><p>{ONE}</div><div id='readerComments'><article>{OTHER}</article></div>", [ONE]),
         (f"<article><h1>Hi</h1><div class='ad'><p>{OTHER}</div><p>{ONE}<p>End", ["Hi", ONE, "End"]),
@@ -63,8 +65,10 @@ def test_words_score_above_zero_and_tags_below(weights):
         (f"<main><p>{ONE}</p><form>{OTHER}</form><aside>{OTHER}</aside></main>", [ONE]),
         (f"<form><div class='has-sidebar'><main>{ONE}</main></div></form>", [ONE]),
         (f"<p class='cookie-notice'>{OTHER}<p><a href=x>Start</a> {ONE}", [f"Start {ONE}"]),
-        ("<article>a<b>b</b>\n &lt;c&gt;&#33;<br>d<!-- e --><script>'</p>'</script>f", ["ab <c>!", "df"]),
-        ("<article><table><tr><td>a<td>b</table></div><p hidden>c<p>d<a href='cut", ["a", "b", "d"]),
+        ("<article>a<b>b</b>\n &lt;c&gt;&#33;<br>d", ["ab <c>!", "d"]),
+        ("<article>d<!-- e --><script>'</p>'</script>f", ["df"]),
+        ("<article><table><tr><td>a<td>b</table></div>c", ["a", "b", "c"]),
+        ("<article><p hidden>c<p>d<a href='cut", ["d"]),
         ("<article>a &#" + "9" * 5000 + "; b</article>", ["a � b"]),
         ("<title>Title</title><nav>Home</nav><footer>Imprint</footer>", []),
         ("just text", ["just text"]),
@@ -79,7 +83,7 @@ def test_labelled_pages_decide_what_counts_as_main_text(spark):
     def page(seed):
         steps = [prose(seed + n, 3) for n in range(8)]
         listed = "".join(f"<li>{step}</li>" for step in steps)
-        return f"<ol>{listed}</ol><div><div>{prose(-seed, 15)}</div></div>", "\n".join(steps)
+        return f"<ol>{listed}</ol><div><div>{prose(-seed, 60)}</div></div>", "\n".join(steps)
 
     rows = [(n, *page(n * 10)) for n in range(1, 20)]
     labelled = inline_rows(spark, rows, "page_id bigint, html string, truth string")
