@@ -23,7 +23,9 @@ STEM_LENGTHS = (4, 5, 6, 7)
 MAX_FEATURES = 2000
 OFFENDING_SCORE = 0.5
 
-_L1, _L2 = 0.02, 0.005
+# A feature of this surprise has an L1 penalty of 1.
+_UNIT_SURPRISE = 2.0
+_L2 = 0.005
 _STEPS, _LEARNING_RATE = 400, 0.15
 _START_BIAS = -7.0
 
@@ -55,8 +57,10 @@ class ToxicityModel:
 
     @classmethod
     def from_sample(cls, sample: Sample) -> ToxicityModel:
-        features = _suspect_features(sample)
-        weights, bias = _maximise_likelihood(_sample_bags(sample, features), sample, len(features))
+        """The less a feature stands out, the more its weight costs, lest it explain texts away."""
+        features, surprise = _suspect_features(sample)
+        costs = (_UNIT_SURPRISE / surprise) ** 2
+        weights, bias = _maximise_likelihood(_sample_bags(sample, features), sample, costs)
         return cls(features[weights > 0], weights[weights > 0], bias)
 
     def judge(self, texts: Sequence[str]) -> list[tuple]:
@@ -123,36 +127,46 @@ def _sample_bags(sample: Sample, features: np.ndarray) -> _Bags:
     return _Bags(*map(np.concatenate, zip(*parts, strict=True)))
 
 
-def _suspect_features(sample: Sample) -> np.ndarray:
-    """The features that stand out most in toxic texts. Only such can earn a positive weight."""
+def _suspect_features(sample: Sample) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted features that stand out most in toxic texts, with their log-likelihood ratios.
+
+    Only such features can earn a positive weight.
+    """
     clean, toxic = (
         list({text for text, own in zip(sample.texts, sample.labels, strict=True) if own == label})
         for label in (0, 1)
     )
-    features, in_toxic = _document_counts(toxic)
-    clean_features, clean_counts = _document_counts(clean)
+    features, in_toxic = _feature_counts(toxic)
+    clean_features, clean_counts = _feature_counts(clean)
     in_clean = np.zeros(len(features))
     found, places = look_up(clean_features, features)
     in_clean[found] = clean_counts[places]
-    expected = (in_clean + 0.5) * len(toxic) / (len(clean) + 1)
-    suspects = np.flatnonzero((in_toxic >= 2) & (in_toxic > 3 * expected))
-    surprise = in_toxic[suspects] * np.log(in_toxic[suspects] / expected[suspects])
-    return np.sort(features[suspects[np.argsort(-surprise, kind="stable")[:MAX_FEATURES]]])
+
+    odds = (in_toxic.sum() + 1) / (clean_counts.sum() + 1)
+    suspects = np.flatnonzero((in_toxic >= 2) & (in_toxic > 3 * odds * (in_clean + 0.5)))
+    observed = np.array([in_toxic[suspects], in_clean[suspects]])
+    expected = np.outer([odds, 1], observed.sum(0)) / (odds + 1)
+    surprise = (observed * np.log(np.maximum(observed, 1) / expected)).sum(0)
+    best = np.sort(np.argsort(-surprise, kind="stable")[:MAX_FEATURES])
+    return features[suspects[best]], surprise[best]
 
 
-def _document_counts(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted features of the texts, and in how many texts each occurs."""
+def _feature_counts(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted features of the texts and their counts. A word counts once per text."""
     present = [np.zeros(0, np.int64)]
     for block in blocks(texts, len, BLOCK_BYTES):
         words = split_words(block, STEM_LENGTHS)
-        for hashes in _feature_kinds(words):
-            order = np.argsort(hashes, kind="stable")
-            present.append(hashes[order][changes(hashes[order]) | changes(words.owners[order])])
+        order = np.argsort(words.hashes, kind="stable")
+        distinct = order[changes(words.hashes[order]) | changes(words.owners[order])]
+        present += [hashes[distinct] for hashes in _feature_kinds(words)]
     return np.unique(np.concatenate(present), return_counts=True)
 
 
-def _maximise_likelihood(bags: _Bags, sample: Sample, size: int) -> tuple[np.ndarray, float]:
+def _maximise_likelihood(
+    bags: _Bags, sample: Sample, costs: np.ndarray
+) -> tuple[np.ndarray, float]:
     """Projected Adam on the noisy-or's log loss, with an elastic-net penalty on the weights."""
+    size = len(costs)
     if not sample.labels.any():
         return np.zeros(size), -np.inf
     values = np.append(np.zeros(size), _START_BIAS)
@@ -164,7 +178,7 @@ def _maximise_likelihood(bags: _Bags, sample: Sample, size: int) -> tuple[np.nda
         by_text = sample.weights * np.where(sample.labels, -1 / np.expm1(evidence), 1)
         by_sentence = by_text[bags.text_of] * sigmoid(logits)
         by_weight = np.bincount(bags.features, by_sentence[bags.sentences], size)
-        gradient = np.append(by_weight + _L1 + _L2 * weights, by_sentence.sum())
+        gradient = np.append(by_weight + costs + _L2 * weights, by_sentence.sum())
 
         mean += 0.1 * (gradient - mean)
         square += 0.05 * (gradient**2 - square)
