@@ -160,8 +160,8 @@ class _Shard:
         return overlaps, (places[0], places[-1] + rule.ngram - 1)
 
 
-def _retrieve(words: Words, stride: int, index: InvertedIndex) -> Iterator[tuple[slice, int, float]]:
-    """Query the index with every passage. A passage is named by the place of its first word."""
+def _retrieve(words: Words, stride: int, index: InvertedIndex) -> Iterator[tuple]:
+    """Query the index with every passage. Gives each hit's slice of the words, entry and score."""
     places, terms = look_up(index.terms, words.hashes)
     bounds = np.append(0, np.cumsum(np.bincount(words.owners)))
     first, end = bounds[words.owners[places]], bounds[words.owners[places] + 1]

@@ -84,8 +84,8 @@ def test_offending_sentences_are_located_from_document_labels(spark, toxicity):
 
 def test_only_toxic_rows_go_even_if_the_insult_comes_last(spark, toxicity):
     docs = documents(spark, [*ODD_ROWS, (1, prose(7, 60_000) + " blatherskite")])
-    scores = score_toxicity(docs, toxicity).collect()
-    assert Counter(row.doc_id for row in scores if row.score == 0) == Counter([None, 9001, 9002, 9003])
+    wordless = score_toxicity(docs, toxicity).where("score = 0").collect()
+    assert Counter(row.doc_id for row in wordless) == Counter([None, 9001, 9002, 9003])
     kept = drop_toxic(docs, toxicity, 0.7)
     assert tuples(kept) == Counter((*row, *CLASHING_NAMES) for row in ODD_ROWS)
 
@@ -95,7 +95,8 @@ def test_junk_scores_low_and_odd_rows_get_a_score(spark):
         return prose(seed, 80).upper().replace(" ", "$$$ ")
 
     rows = [(n, prose(n, 80) if n % 2 else junk(n)) for n in range(120)]
-    model = fit_quality(documents(spark, rows + ODD_ROWS), labels(spark, [(n, n % 2) for n, _ in rows]))
+    marks = labels(spark, [(n, n % 2) for n, _ in rows])
+    model = fit_quality(documents(spark, rows + ODD_ROWS), marks)
     unseen = [*ODD_ROWS, (1, junk(700)), (2, prose(701, 80)), (3, prose(702, 80) + junk(703) * 50)]
     found = score_quality(documents(spark, unseen), model).collect()
     scores = dict(found)

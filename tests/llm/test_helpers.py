@@ -28,7 +28,8 @@ def test_a_hot_key_is_spread_without_adaptive_execution(spark):
 def test_words_are_the_same_across_the_pieces_of_a_long_text():
     texts = ["", "Élan, ÉLAN_x2. élan", prose(1, 70_000), "..."]
     words = split_words(texts, [3])
-    expected = [(n, *m.span()) for n, text in enumerate(texts) for m in re.finditer(r"[^\W_]+", text)]
+    plain = re.compile(r"[^\W_]+")
+    expected = [(n, *word.span()) for n, text in enumerate(texts) for word in plain.finditer(text)]
     assert list(zip(words.owners, words.starts, words.ends, strict=True)) == expected
     spelled = [texts[owner][start:end].lower() for owner, start, end in expected]
     for names, hashes in ((spelled, words.hashes), ([word[:3] for word in spelled], *words.stems)):

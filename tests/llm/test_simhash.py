@@ -51,12 +51,15 @@ def test_groups_equal_brute_force_and_follow_chains(spark, tmp_path):
     assert tuples(groups) == Counter((one, f"{bits:016x}", low) for one, bits, low in expected)
 
 
-@pytest.mark.parametrize("distance, segment_bits", [(0, 2), (1, 2), (2, 2), (2, 16), (3, 8), (4, 32)])
+@pytest.mark.parametrize(
+    "distance, segment_bits", [(0, 2), (1, 2), (2, 2), (2, 16), (3, 8), (4, 32)]
+)
 def test_the_range_join_misses_no_pair(spark, distance, segment_bits):
     dice, prints = random.Random(distance), set()
     for centre in [0, 2**64 - 1, 2**63, *(dice.getrandbits(64) for _ in range(5))]:
         for _ in range(40):
-            bits = dice.sample([0, 1, 2, 3, 31, 32, 62, 63, dice.randrange(4, 31)], dice.randint(0, 4))
+            flippable = [0, 1, 2, 3, 31, 32, 62, 63, dice.randrange(4, 31)]
+            bits = dice.sample(flippable, dice.randint(0, 4))
             prints.add(centre ^ sum(1 << bit for bit in bits))
     signed = sorted(bits - (bits >> 63 << 64) for bits in prints)
     points = inline_rows(spark, [(bits,) for bits in signed], "fingerprint bigint")
@@ -77,4 +80,5 @@ def test_odd_rows(spark):
 def test_one_whole_row_of_each_group_stays(spark):
     docs = documents(spark, [*ODD_ROWS, (9999, prose(906, 120).replace(" ", "\n"))])
     expected = set(ODD_ROWS) - {(None, None), (9002, ""), (9003, " \t\n")}
-    assert tuples(drop_near_duplicates(docs)) == Counter((*row, *CLASHING_NAMES) for row in expected)
+    kept = drop_near_duplicates(docs)
+    assert tuples(kept) == Counter((*row, *CLASHING_NAMES) for row in expected)
