@@ -68,7 +68,7 @@ def tokenize(html: str) -> list[Token]:
     parser = _Parser()
     parser.feed(_OVERLONG_REFERENCE.sub("\ufffd", html))
     parser.close()
-    _hide_furniture(parser.elements)
+    _hide_furniture(parser.elements, parser.events)
     _mark_zones(parser.elements, parser.events)
     tokens = []
     for element, text in parser.events:
@@ -100,6 +100,8 @@ class _Element:
     is_hidden: bool = False
     holds_blocks: bool = False
     holds_headline: bool = False
+    # Characters of text, with and without the furniture's.
+    gross_length: int = 0
     length: int = 0
     declared: str | None = None
     density: str = SPARSE
@@ -153,13 +155,25 @@ class _Parser(HTMLParser):
         super().close()
 
 
-def _hide_furniture(elements: list[_Element]) -> None:
-    """Hide furniture and all in it, unless it merely wraps the article, as some forms do."""
-    for element in reversed(elements[1:]):
-        element.parent.holds_article |= element.holds_article
-    for element in elements[1:]:
-        is_furniture = element.is_furniture and not element.holds_article
-        element.is_hidden = element.parent.is_hidden or is_furniture
+def _hide_furniture(elements: list[_Element], events: list[tuple]) -> None:
+    """Hide furniture and all in it, unless it merely wraps the article, as some forms do.
+
+    Where none is declared, a wrapper is known by holding the headline and most of the text.
+    """
+    root, *descendants = elements
+    for holder, text in events:
+        if text and holder.name not in _Parser.CDATA_CONTENT_ELEMENTS:
+            holder.gross_length += len(text)
+    for element in reversed(descendants):
+        parent = element.parent
+        parent.gross_length += element.gross_length
+        parent.holds_article |= element.holds_article
+        parent.holds_headline |= element.holds_headline or element.name == "h1"
+    for element in descendants:
+        element.is_hidden = element.parent.is_hidden
+        if element.is_furniture and not element.holds_article:
+            holds_most = element.holds_headline and 2 * element.gross_length > root.gross_length
+            element.is_hidden |= not holds_most or element.name == "header"
 
 
 def _mark_zones(elements: list[_Element], events: list[tuple]) -> None:
@@ -173,7 +187,6 @@ def _mark_zones(elements: list[_Element], events: list[tuple]) -> None:
         parent = element.parent
         parent.length += element.length
         parent.holds_blocks |= element.holds_blocks or element.name in _BLOCKS
-        parent.holds_headline |= element.holds_headline or element.name == "h1"
 
     claimants = [element for element in shown if element.claim and element.length]
     article = max(claimants, key=lambda element: (element.claim, element.length), default=None)

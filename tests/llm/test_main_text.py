@@ -64,6 +64,7 @@ def test_words_score_above_zero_and_tags_below(weights):
         (f"<header>{OTHER}</header><article><header><h1>Hi</h1></header>{ONE}", ["Hi", ONE]),
         (f"<main><p>{ONE}</p><form>{OTHER}</form><aside>{OTHER}</aside></main>", [ONE]),
         (f"<form><div class='has-sidebar'><main>{ONE}</main></div></form>", [ONE]),
+        (f"{LINKS}<div class='sidebar-right'><h1>Hi</h1><p>{OTHER}</div>", ["Hi", OTHER]),
         (f"<p class='cookie-notice'>{OTHER}<p><a href=x>Start</a> {ONE}", [f"Start {ONE}"]),
         ("<article>a<b>b</b>\n &lt;c&gt;&#33;<br>d", ["ab <c>!", "d"]),
         ("<article>d<!-- e --><script>'</p>'</script>f", ["df"]),
