@@ -3,6 +3,9 @@
 This is multiple-instance learning. A logistic model over words and their stems scores each
 sentence, and a document is toxic unless all its sentences are clean: the noisy-or
 ``1 - prod(1 - p)``. Fitting that to the labels leaves the model to find out which sentences offend.
+
+A sentence without any suspect word scores exactly 0. What no word explains is one small *leak* per
+document instead, so that mere length never makes a text toxic.
 """
 
 from __future__ import annotations
@@ -27,7 +30,8 @@ OFFENDING_SCORE = 0.5
 _UNIT_SURPRISE = 2.0
 _L2 = 0.005
 _STEPS, _LEARNING_RATE = 400, 0.15
-_START_BIAS = -7.0
+# The log-odds from which the weights of a sentence's features count.
+_BIAS = -9.0
 
 _JUDGEMENT = "struct<score:double, sentences:array<struct<start:int, end:int, score:double>>>"
 
@@ -39,42 +43,47 @@ class _Bags(NamedTuple):
     sentences: np.ndarray
     features: np.ndarray
 
-    def logits(self, weights: np.ndarray, bias: float) -> np.ndarray:
-        return bias + np.bincount(self.sentences, weights[self.features], len(self.text_of))
+    def logits(self, weights: np.ndarray) -> np.ndarray:
+        return _BIAS + np.bincount(self.sentences, weights[self.features], len(self.text_of))
 
-    def evidence(self, logits: np.ndarray, texts: int) -> np.ndarray:
-        """For each text, minus the log of the chance that all its sentences are clean."""
-        return np.bincount(self.text_of, np.logaddexp(0, logits), texts).astype(float)
+    def evidence(self, logits: np.ndarray, leak: float, texts: int) -> np.ndarray:
+        """For each text, minus the log of the chance that neither a sentence nor the leak fires."""
+        has_words = np.bincount(self.text_of, minlength=texts) > 0
+        return np.bincount(self.text_of, _evidence(logits), texts) + has_words * _softplus(leak)
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Sorted feature hashes and their weights. None is negative: no word excuses an insult."""
+    """Sorted feature hashes, their weights, and the log-odds of the leak.
+
+    No weight is negative: no word excuses an insult.
+    """
 
     features: np.ndarray
     weights: np.ndarray
-    bias: float
+    leak: float
 
     @classmethod
     def from_sample(cls, sample: Sample) -> ToxicityModel:
         """The less a feature stands out, the more its weight costs, lest it explain texts away."""
         features, surprise = _suspect_features(sample)
         costs = (_UNIT_SURPRISE / surprise) ** 2
-        weights, bias = _maximise_likelihood(_sample_bags(sample, features), sample, costs)
-        return cls(features[weights > 0], weights[weights > 0], bias)
+        weights, leak = _maximise_likelihood(_sample_bags(sample, features), sample, costs)
+        return cls(features[weights > 0], weights[weights > 0], leak)
 
     def judge(self, texts: Sequence[str]) -> list[tuple]:
         """For each text, its score and the (start, end, score) of its offending sentences."""
         words = split_words(texts, STEM_LENGTHS)
         bags = _bags(words, self.features)
-        logits = bags.logits(self.weights, self.bias)
-        scores = sigmoid(logits)
+        logits = bags.logits(self.weights)
+        scores = -np.expm1(-_evidence(logits))
         bounds = np.append(np.flatnonzero(words.opens_sentence), len(words.starts))
         offending = [[] for _ in texts]
         for at in np.flatnonzero(scores >= OFFENDING_SCORE):
             span = words.starts[bounds[at]], words.ends[bounds[at + 1] - 1], scores[at]
             offending[bags.text_of[at]].append(span)
-        return list(zip(-np.expm1(-bags.evidence(logits, len(texts))), offending, strict=True))
+        evidence = bags.evidence(logits, self.leak, len(texts))
+        return list(zip(-np.expm1(-evidence), offending, strict=True))
 
 
 def fit_toxicity(
@@ -106,6 +115,15 @@ def _judgement(docs: DataFrame, model: ToxicityModel) -> Column:
     return text_function(docs.sparkSession, model.judge, _JUDGEMENT)("text")
 
 
+def _softplus(logits: np.ndarray | float) -> np.ndarray:
+    return np.logaddexp(0, logits)
+
+
+def _evidence(logits: np.ndarray) -> np.ndarray:
+    """Minus the log of each sentence's chance to be clean."""
+    return _softplus(logits) - _softplus(_BIAS)
+
+
 def _feature_kinds(words: Words) -> list[np.ndarray]:
     """Hashes of the words and of each length of stem, made distinct for short words."""
     return [hashes ^ (kind << 56) for kind, hashes in enumerate([words.hashes, *words.stems])]
@@ -169,16 +187,16 @@ def _maximise_likelihood(
     size = len(costs)
     if not sample.labels.any():
         return np.zeros(size), -np.inf
-    values = np.append(np.zeros(size), _START_BIAS)
+    values = np.append(np.zeros(size), _BIAS)
     mean, square = np.zeros(size + 1), np.zeros(size + 1)
     for step in range(1, _STEPS + 1):
-        weights, bias = values[:-1], values[-1]
-        logits = bags.logits(weights, bias)
-        evidence = np.clip(bags.evidence(logits, len(sample.texts)), 1e-12, 50)
+        weights, leak = values[:-1], values[-1]
+        logits = bags.logits(weights)
+        evidence = np.clip(bags.evidence(logits, leak, len(sample.texts)), 1e-12, 50)
         by_text = sample.weights * np.where(sample.labels, -1 / np.expm1(evidence), 1)
         by_sentence = by_text[bags.text_of] * sigmoid(logits)
         by_weight = np.bincount(bags.features, by_sentence[bags.sentences], size)
-        gradient = np.append(by_weight + costs + _L2 * weights, by_sentence.sum())
+        gradient = np.append(by_weight + costs + _L2 * weights, by_text.sum() * sigmoid(leak))
 
         mean += 0.1 * (gradient - mean)
         square += 0.05 * (gradient**2 - square)

@@ -90,6 +90,11 @@ def test_only_toxic_rows_go_even_if_the_insult_comes_last(spark, toxicity):
     assert tuples(kept) == Counter((*row, *CLASHING_NAMES) for row in ODD_ROWS)
 
 
+def test_length_alone_makes_no_text_toxic(toxicity):
+    (short, _), (long, _) = toxicity.judge(["Fine.", "Fine. " * 500_000])
+    assert short == long < 0.1
+
+
 def test_junk_scores_low_and_odd_rows_get_a_score(spark):
     def junk(seed):
         return prose(seed, 80).upper().replace(" ", "$$$ ")
