@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyard.llm.tables import or_empty
+from tallyard.llm.tables import let, or_empty
 
 CONTEXT_CHARS = 40
 CONTEXT_WEIGHT = 0.3
@@ -190,10 +190,10 @@ def _spans(text: Column, detector: Detector, min_score: float) -> Column:
 
     def locate(matches: Column) -> Column:
         gaps = F.split(text, detector.pattern)
-        return F.when(F.size(matches) > 0, _let(gaps, lambda gaps: describe(matches, gaps)))
+        return F.when(F.size(matches) > 0, let(gaps, lambda gaps: describe(matches, gaps)))
 
     proposed = F.regexp_extract_all(text, F.lit(detector.pattern), 0)
-    return F.when(text.rlike(detector.hint), _let(proposed, locate))
+    return F.when(text.rlike(detector.hint), let(proposed, locate))
 
 
 def _score(detector: Detector, before: Column, after: Column) -> Column:
@@ -215,8 +215,3 @@ def _running_sums(values: Column, count: Column) -> Column:
         return F.transform(sums, lambda total, at: total + F.zeroifnull(F.get(sums, at - distance)))
 
     return F.aggregate(F.sequence(F.lit(0), F.log2(count).cast("int")), values, add_earlier)
-
-
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, with ``value`` computed once however often a lambda in the body uses it."""
-    return F.transform(F.array(value), body)[0]

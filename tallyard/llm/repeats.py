@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from tallyard.llm.arrays import runs
 from tallyard.llm.shuffles import salted_join, store
 from tallyard.llm.suffix_buckets import anchor_runs, bucket_pointers
-from tallyard.llm.tables import row_key, utf8
+from tallyard.llm.tables import let, row_key, utf8
 from tallyard.llm.workers import blocks, map_rows
 from tallyard.operators.joins import stack
 
@@ -88,13 +88,16 @@ def _open_buckets(stretches: DataFrame, lane_fragments: int) -> DataFrame:
 def _with_bytes(stretches: DataFrame, texts: DataFrame) -> DataFrame:
     """Cut each stretch out of its text. They are listed per text, so that no text is copied."""
 
-    def cut(stretch: Column) -> Column:
-        piece = F.substring("bytes", stretch["start"] + 1, stretch["end"] - stretch["start"])
-        return stretch.withField("bytes", piece)
+    def cut_all(content: Column) -> Column:
+        def cut(stretch: Column) -> Column:
+            piece = F.substring(content, stretch["start"] + 1, stretch["end"] - stretch["start"])
+            return stretch.withField("bytes", piece)
+
+        return F.transform("wanted", cut)
 
     wanted = F.collect_set(F.struct("bucket", "lane", "crowded", "start", "end"))
     per_text = store(stretches.groupBy("key").agg(wanted.alias("wanted")))
-    return texts.join(per_text, "key").select("key", F.inline(F.transform("wanted", cut)))
+    return texts.join(per_text, "key").select("key", F.inline(let(F.col("bytes"), cut_all)))
 
 
 class _Fragment(NamedTuple):
@@ -113,10 +116,9 @@ class _Block:
         self.width = width
         self.data = b"".join(fragment.content for fragment in fragments)
         self.lengths = np.array([len(fragment.content) for fragment in fragments])
-        self.offsets = np.cumsum(self.lengths) - self.lengths
-        heads_and_tails = np.column_stack([self.lengths, np.zeros_like(self.lengths)])
-        stretches = (heads_and_tails + [1 - width, width - 1]).ravel()
-        self.is_window = np.repeat(np.tile([True, False], len(fragments)), stretches)
+        ends = np.cumsum(self.lengths)
+        self.offsets = ends - self.lengths
+        self.is_window = np.arange(len(self.data)) <= np.repeat(ends - width, self.lengths)
 
     def windows_of(self, chosen: list[bool]) -> np.ndarray:
         """Whether a window of one of the chosen fragments starts at each position."""

@@ -1,7 +1,9 @@
-"""The text tables of a data folder, each a Parquet file or folder named ``<table>.parquet``."""
+"""The text tables of a data folder, each named ``<table>.parquet``, and common expressions."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,3 +36,8 @@ def utf8(text: Column | str) -> Column:
 def row_key() -> Column:
     """Names a document in joins, even if its id is null or stands for several texts."""
     return F.struct("doc_id", F.xxhash64(or_empty("text")).alias("text_hash")).alias("key")
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with ``value`` computed or copied once however often a lambda uses it."""
+    return F.transform(F.array(value), body)[0]
