@@ -1,23 +1,25 @@
 """Token counts under a unigram model, with the dynamic programme shared through a trie.
 
-The best segmentation of a word's first letters doesn't depend on the letters that follow. So each
-task keeps its distinct pre-tokens in a trie, computes the forward score once for every node, and
-reads a pre-token's count from the node where it ends. No token list is ever built.
+The best segmentation of a word's first letters doesn't depend on the letters that follow. So the
+distinct pre-tokens of many texts go into one trie, the forward score is computed once for every
+node, and a pre-token's count is read from the node where it ends. No token list is ever built.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from array import array
+from collections import defaultdict
 from collections.abc import Sequence
-from functools import cached_property, lru_cache
+from functools import lru_cache
+from itertools import count, pairwise
 from pathlib import Path
 
+import numpy as np
 import sentencepiece
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
+from tallyard.llm.arrays import changes, look_up, ranges
 from tallyard.llm.workers import text_function
 
 # How much less than the rarest piece an unknown character scores, as in SentencePiece.
@@ -27,21 +29,28 @@ UNKNOWN_PENALTY = 10.0
 _SPACE = "▁"
 _PRE_TOKEN = re.compile(f"{_SPACE}+[^{_SPACE}]*|[^{_SPACE}]+")
 _CODE_POINT_BITS = 21
+# The first code points that take one, two, three and four bytes.
+_UTF8_STARTS = (0, 0x80, 0x800, 0x10000)
 
 
-def count_tokens(docs: DataFrame, model_file: str, max_nodes: int = 500_000) -> DataFrame:
+def count_tokens(docs: DataFrame, model_file: str, trie_chars: int = 4_000_000) -> DataFrame:
     """``doc_id``, ``n_tokens``, ``n_pre_tokens`` and ``log_prob`` for every row.
 
     They describe the likeliest segmentation into the pieces of a SentencePiece ``model_file``; see
-    :class:`UnigramModel`. Of equally likely ones, that with the longer last piece counts. A trie
-    that outgrows ``max_nodes`` is begun anew, which bounds memory and changes no result.
+    :class:`UnigramModel`. Of equally likely ones, the longer last piece wins. One trie
+    serves texts of ``trie_chars`` characters in all, which bounds memory and changes no result.
 
     A null or empty text has zeros, and long texts and words count whole. Null ids and repeated rows
     pass through one for one, other columns are ignored, and an empty table gives no rows.
     """
     spark = docs.sparkSession
-    counter = _Counter(spark.sparkContext.broadcast(Path(model_file).read_bytes()), max_nodes)
-    counts = text_function(spark, counter, "n_tokens bigint, n_pre_tokens bigint, log_prob double")
+    definition = spark.sparkContext.broadcast(Path(model_file).read_bytes())
+    counts = text_function(
+        spark,
+        lambda texts: _count_block(_load_model(definition.value), texts),
+        "n_tokens bigint, n_pre_tokens bigint, log_prob double",
+        trie_chars,
+    )
     return docs.select("doc_id", counts("text").alias("counts")).select("doc_id", "counts.*")
 
 
@@ -67,74 +76,107 @@ class UnigramModel:
         self.log_probs = dict(zip(pieces, scores, strict=True))
         self.unknown_log_prob = min(scores) - UNKNOWN_PENALTY
         self.spells_bytes = any(map(model.is_byte, range(len(model))))
-        # Every ending of a piece, with None for those that are no piece themselves.
-        self.endings = dict.fromkeys(piece[at:] for piece in pieces for at in range(1, len(piece)))
-        self.endings.update(self.log_probs)
 
+        # The pieces read backwards, as a trie whose states are their endings.
+        endings = sorted({piece[at:] for piece in pieces for at in range(len(piece) + 1)})
+        state_of = {ending: state for state, ending in enumerate(endings)}
+        steps = np.array([state_of[e[1:]] << _CODE_POINT_BITS | ord(e[0]) for e in endings[1:]])
+        self._steps, self._step_states = np.sort(steps), np.argsort(steps) + 1
+        self._state_log_probs = np.array([self.log_probs.get(e, -np.inf) for e in endings])
 
-class PrefixTrie:
-    """Pre-tokens by shared prefix. Each node has its best segmentation's score and token count."""
+    def step_back(self, states: np.ndarray, letters: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Put a letter before each ending; state 0 is the empty one.
+
+        Gives the places where some piece still ends that way, their new states, and their log
+        probabilities, which are minus infinity for what is no whole piece yet.
+        """
+        found, steps = look_up(self._steps, states << _CODE_POINT_BITS | letters)
+        states = self._step_states[steps]
+        return found, states, self._state_log_probs[states]
 
-    def __init__(self, model: UnigramModel):
-        self.model = model
-        self.clear()
+
+class PrefixTrie:
+    """The trie of some sorted, distinct words. Nodes are numbered level by level; 0 is the root."""
+
+    def __init__(self, words: Sequence[str]):
+        self._letters = np.frombuffer("".join(words).encode("utf-32-le"), "<u4")
+        lengths = np.fromiter(map(len, words), int)
+        owners, depths = ranges(np.ones_like(lengths), lengths)
+        places = np.arange(len(depths))
+
+        # A letter needs a node of its own from where its word departs from the word before.
+        before = np.append(0, lengths)[owners]
+        departs = (depths > before) | (self._letters != self._letters[places - before])
+        is_new = np.maximum.accumulate(places * departs) > places - depths
+        by_level = np.argsort(depths.astype(np.min_scalar_type(depths.max())), kind="stable")
+        self._node_at = np.empty_like(places)
+        self._node_at[by_level] = np.cumsum(is_new[by_level])
+
+        # For the nodes from 1 on: where their letter stands, and how long their prefix is.
+        self._places = by_level[is_new[by_level]]
+        self._depths = depths[self._places]
+        self._terminals = self._node_at[np.cumsum(lengths) - 1]
 
     def __len__(self) -> int:
-        return len(self._scores)
-
-    def clear(self) -> None:
-        self._children: dict[int, int] = {}
-        self._scores, self._counts = array("d", [0.0]), array("q", [0])
-
-    def insert(self, word: str) -> tuple[int, float]:
-        """The token count and score at the word's terminal node. Only new nodes are computed."""
-        children, path, node = self._children, [0], 0
-        for character in word:
-            edge = node << _CODE_POINT_BITS | ord(character)
-            if not (node := children.get(edge)):
-                node = children[edge] = self._grow(word, path)
-            path.append(node)
-        return self._counts[node], self._scores[node]
-
-    def _grow(self, word: str, path: list[int]) -> int:
-        """Add the node after ``path``: the best of an ancestor followed by one piece up to here."""
-        model, scores, end = self.model, self._scores, len(path)
-        best, before, added = scores[path[-1]] + model.unknown_log_prob, path[-1], None
-        for start in range(end - 1, -1, -1):
-            log_prob = model.endings.get(word[start:end], math.inf)
-            if log_prob == math.inf:
-                break
-            if log_prob is not None and (score := scores[path[start]] + log_prob) >= best:
-                best, before, added = score, path[start], 1
-        if added is None:
-            added = len(word[end - 1].encode()) if model.spells_bytes else 1
-        scores.append(best)
-        self._counts.append(self._counts[before] + added)
-        return len(scores) - 1
-
-
-_load_model = lru_cache(maxsize=1)(UnigramModel)
-
-
-class _Counter:
-    """Counts for blocks of texts. Each task gets its own copy, and so its own trie."""
-
-    def __init__(self, definition: Broadcast, max_nodes: int):
-        self._definition = definition
-        self._max_nodes = max_nodes
-
-    @cached_property
-    def _trie(self) -> PrefixTrie:
-        return PrefixTrie(_load_model(self._definition.value))
-
-    def __call__(self, texts: Sequence[str]) -> list[tuple[int, int, float]]:
-        trie, counts, scores = self._trie, {}, {}
-        split = [_PRE_TOKEN.findall(trie.model.normalize(text)) for text in texts]
-        for word in set().union(*split):
-            if len(trie) > self._max_nodes:
-                trie.clear()
-            counts[word], scores[word] = trie.insert(word)
-        return [
-            (sum(map(counts.__getitem__, words)), len(words), sum(map(scores.__getitem__, words)))
-            for words in split
-        ]
+        return len(self._places) + 1
+
+    def segment(self, model: UnigramModel) -> tuple[np.ndarray, np.ndarray]:
+        """The token count and the score of each word's best segmentation."""
+        nodes, ancestors, log_probs, tokens = self._edges(model)
+        bounds = np.searchsorted(nodes, np.arange(len(self) + 1))
+        levels = np.append(np.flatnonzero(changes(self._depths)) + 1, len(self))
+        scores = np.zeros(len(self))
+        for low, high in pairwise(levels.tolist()):
+            own = slice(bounds[low], bounds[high])
+            candidates = scores[ancestors[own]] + log_probs[own]
+            scores[low:high] = np.maximum.reduceat(candidates, bounds[low:high] - own.start)
+
+        best = np.flatnonzero(scores[ancestors] + log_probs == scores[nodes])
+        best = best[changes(nodes[best])]
+        # Each pass doubles the stretch of the best path whose tokens a node has added up.
+        counts, reached = np.append(0, tokens[best]), np.append(0, ancestors[best])
+        while reached.any():
+            counts, reached = counts + counts[reached], reached[reached]
+        return counts[self._terminals], scores[self._terminals]
+
+    def _edges(self, model: UnigramModel) -> list[np.ndarray]:
+        """Node, ancestor, log probability and tokens of every piece that leads down to a node.
+
+        They are ordered by node, and then longest first.
+        """
+        open_nodes, states, edges = np.arange(1, len(self)), np.zeros(len(self) - 1, int), []
+        while len(open_nodes):
+            length = len(edges) + 1
+            starts = self._places[open_nodes - 1] - length + 1
+            at_root = self._depths[open_nodes - 1] == length
+            found, states, known = model.step_back(states, self._letters[starts])
+            log_probs, tokens = np.full(len(starts), -np.inf), np.ones(len(starts), np.int8)
+            log_probs[found] = known
+            if length == 1:
+                unknown = np.isinf(log_probs)
+                log_probs[unknown] = model.unknown_log_prob
+                if model.spells_bytes:
+                    tokens[unknown] = np.digitize(self._letters[starts[unknown]], _UTF8_STARTS)
+            ancestors = np.where(at_root, 0, self._node_at[starts - 1])
+            is_piece = np.isfinite(log_probs)
+            edges.append([each[is_piece] for each in (open_nodes, ancestors, log_probs, tokens)])
+            open_nodes, states = open_nodes[found][~at_root[found]], states[~at_root[found]]
+        columns = [np.concatenate(parts) for parts in zip(*reversed(edges), strict=True)]
+        by_node = np.argsort(columns[0], kind="stable")
+        return [column[by_node] for column in columns]
+
+
+@lru_cache(maxsize=1)
+def _load_model(definition: bytes) -> UnigramModel:
+    return UnigramModel(definition)
+
+
+def _count_block(model: UnigramModel, texts: Sequence[str]) -> list[tuple[int, int, float]]:
+    numbers = defaultdict(count().__next__)
+    split = (_PRE_TOKEN.findall(model.normalize(text)) for text in texts)
+    numbered = [np.fromiter(map(numbers.__getitem__, words), np.int32) for words in split]
+    counts, scores = np.zeros(len(numbers), int), np.zeros(len(numbers))
+    if words := sorted(numbers):
+        order = np.fromiter(map(numbers.__getitem__, words), int)
+        counts[order], scores[order] = PrefixTrie(words).segment(model)
+    return [(counts[own].sum(), len(own), scores[own].sum()) for own in numbered]

@@ -45,7 +45,10 @@ def blocks(items: Iterable[T], size: Callable[[T], int], limit: int) -> Iterator
 
 
 def text_function(
-    spark: SparkSession, compute: Callable[[list[str]], Sequence], result_type: str
+    spark: SparkSession,
+    compute: Callable[[list[str]], Sequence],
+    result_type: str,
+    block_chars: int = BLOCK_BYTES,
 ) -> Callable[[Column | str], Column]:
     """A column function from ``compute``, which gives one result for each of some whole texts.
 
@@ -57,7 +60,7 @@ def text_function(
 
     def over_texts(texts: pa.Array) -> pa.Array:
         decoded = (text.as_py().decode(errors="replace") for text in texts)
-        parts = [pa.array(compute(some), arrow_type) for some in blocks(decoded, len, BLOCK_BYTES)]
+        parts = [pa.array(compute(some), arrow_type) for some in blocks(decoded, len, block_chars)]
         return pa.chunked_array(parts, arrow_type).combine_chunks()
 
     function = F.arrow_udf(over_texts, spark_type)

@@ -45,11 +45,11 @@ def unigram_file(folder):
     return str(file)
 
 
-@pytest.mark.parametrize("max_nodes", [50, 500_000])
-def test_counts_equal_the_library_under_a_unigram_model(spark, tmp_path, max_nodes):
+@pytest.mark.parametrize("trie_chars", [50, 500_000])
+def test_counts_equal_the_library_under_a_unigram_model(spark, tmp_path, trie_chars):
     file, rows = unigram_file(tmp_path), [(n, prose(n, 200)) for n in range(30)] + ODD_ROWS
     library = SentencePieceProcessor(model_file=file)
-    found = tuples(count_tokens(documents(spark, rows), file, max_nodes), "doc_id", "n_tokens")
+    found = tuples(count_tokens(documents(spark, rows), file, trie_chars), "doc_id", "n_tokens")
     expected = [(doc_id, len(library.encode(text or ""))) for doc_id, text in rows]
     assert sorted(found.elements(), key=str) == sorted(expected, key=str)
 
@@ -66,10 +66,10 @@ def test_a_ranked_vocabulary_gives_best_scores_and_close_counts(spark):
 
 
 def test_a_shared_prefix_is_computed_once():
-    trie = PrefixTrie(MODEL)
-    results = [trie.insert(word) for word in ("▁station", "▁stations", "▁state", "▁station")]
+    trie = PrefixTrie(["▁state", "▁station", "▁stations"])
     assert len(trie) == 1 + len("▁stations") + len("e")
-    assert results[0] == results[3] and results[2] == PrefixTrie(MODEL).insert("▁state")
+    together, alone = trie.segment(MODEL), PrefixTrie(["▁station"]).segment(MODEL)
+    assert [values[1] for values in together] == [values[0] for values in alone]
 
 
 def test_an_empty_table(spark):
