@@ -171,13 +171,18 @@ def _suspect_features(sample: Sample) -> tuple[np.ndarray, np.ndarray]:
 
 def _feature_counts(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """The sorted features of the texts and their counts. A word counts once per text."""
-    present = [np.zeros(0, np.int64)]
+    by_kind = [[np.zeros(0, np.int64)] for _ in range(1 + len(STEM_LENGTHS))]
     for block in blocks(texts, len, BLOCK_BYTES):
         words = split_words(block, STEM_LENGTHS)
         order = np.argsort(words.hashes, kind="stable")
         distinct = order[changes(words.hashes[order]) | changes(words.owners[order])]
-        present += [hashes[distinct] for hashes in _feature_kinds(words)]
-    return np.unique(np.concatenate(present), return_counts=True)
+        for parts, hashes in zip(by_kind, _feature_kinds(words), strict=True):
+            parts.append(hashes[distinct])
+    # One kind at a time, because counting makes two copies.
+    counted = (np.unique(np.concatenate(parts), return_counts=True) for parts in by_kind)
+    features, counts = map(np.concatenate, zip(*counted, strict=True))
+    order = np.argsort(features)
+    return features[order], counts[order]
 
 
 def _maximise_likelihood(
