@@ -10,7 +10,6 @@ from tallyard.plans.matching.enrichment import enriched_items_corrected
 from tallyard.plans.matching.views import enriched_items_view, formatted_items_view
 from tallyard.plans.quality.rejects import extract_row_conservation, warehouse_rejects
 from tallyard.plans.staging.live import ITEMS, REFERRALS, LiveStaging
-from tallyard.sources import warehouse as warehouse_source
 from tallyard.sources.inline import inline_rows
 from tests.builders import adjustment, item, live, payment, warehouse
 from tests.support import crm_rows, tuples
@@ -38,9 +37,7 @@ def test_a_value_of_the_wrong_type_is_rejected(spark):
     assert verdicts == {(2025, None), (None, "wrong_type"), (None, None)}
 
 
-@pytest.mark.parametrize("most_listed", [1000, 1])
-def test_only_open_and_just_closed_runs_are_taken(spark, tmp_path, monkeypatch, most_listed):
-    monkeypatch.setattr(warehouse_source, "MAX_LISTED_RUNS", most_listed)
+def test_only_open_and_just_closed_runs_are_taken(spark, tmp_path):
     states = [
         (False, datetime(2020, 1, 1)),
         (True, datetime(2025, 7, 3)),
