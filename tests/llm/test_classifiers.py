@@ -112,7 +112,8 @@ def test_junk_scores_low_and_odd_rows_get_a_score(spark):
 
 def test_the_sample_keeps_its_bounds_and_restores_class_shares(spark):
     docs = documents(spark, [(n, f"{n:010}") for n in range(100)] + [(0, None), (100, "long" * 99)])
-    marks = [(n, int(n < 10)) for n in range(101)] + [(0, 0), (1, None), (2, 7), (None, 1), (500, 1)]
+    marks = [(n, int(n < 10)) for n in range(101)]
+    marks += [(0, 0), (1, None), (2, 7), (None, 1), (500, 1)]
     by_rows = draw_sample(docs, labels(spark, marks), class_rows=5, class_bytes=10_000)
     assert Counter(by_rows.labels) == {0: 5, 1: 5}
     assert np.average(by_rows.labels, weights=by_rows.weights) == pytest.approx(10 / 101)
