@@ -28,7 +28,7 @@ def sha256(text):
     return hashlib.sha256(text.encode()).hexdigest()
 
 
-@settings(max_examples=500, deadline=None)
+@settings(max_examples=500)
 @given(some.lists(some.sampled_from(AWKWARD), min_size=1), some.sets(some.integers(1, 80)))
 def test_joins_are_repaired_wherever_the_cuts_fall(parts, cuts):
     text = "".join(parts)
