@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyard.functions import ids, money
 from tallyard.functions.ratios import percent
 from tallyard.operators.joins import skew_join
-from tallyard.plans.staging.live import ITEMS, LiveStaging, Staging, crm_table, read_to_reuse
+from tallyard.plans.staging.live import ITEMS, LiveStaging, Staging, crm_table, items_and_lookups
 
 
 class Link(NamedTuple):
@@ -46,10 +46,11 @@ def enriched_items_corrected(
 ) -> DataFrame:
     """Each staged item exactly once, with the id of its record in each CRM object, or null."""
     staging = staging or LiveStaging(spark, data_dir)
-    items = read_to_reuse(staging, ITEMS, "commission_item_id", "run_key", COMMISSION, *LINKING_IDS)
+    shown = "commission_item_id", "run_key", COMMISSION, *LINKING_IDS
+    items, *record_ids = items_and_lookups(staging, _record_ids(staging, prefix), *shown)
     # Records are looked up per distinct combination of ids, so the items are joined only once.
     combination = F.struct(*LINKING_IDS).alias("combination")
-    resolved = with_record_ids(items.select(*LINKING_IDS).distinct(), staging, prefix)
+    resolved = _with_record_ids(items.select(*LINKING_IDS).distinct(), record_ids)
     records = resolved.select("*", combination).drop(*LINKING_IDS)
     return skew_join(items.select("*", combination), records, "combination").select(
         "commission_item_id",
@@ -76,7 +77,7 @@ def crm_match_coverage(
     found = {name: F.col(f"{name}_record_id").isNotNull() for name in LINKS}
     is_matched = F.col("is_matched")
     coverage = (
-        with_record_ids(alike, staging, prefix)
+        _with_record_ids(alike, _record_ids(staging, prefix))
         .withColumns(found)
         .unpivot(alike.columns, list(LINKS), "link", "is_matched")
         .groupBy("run_key", "link")
@@ -128,8 +129,9 @@ def crm_ownership_mismatch(
     )
 
 
-def with_record_ids(rows: DataFrame, staging: Staging, prefix: str) -> DataFrame:
-    """Add ``<link>_record_id`` for every link. Among several matches the smallest id wins."""
+def _record_ids(staging: Staging, prefix: str) -> list[DataFrame]:
+    """For each link, ``<link>_record_id`` by item ids. Of several matches the smallest id wins."""
+    winners = []
     for name, link in LINKS.items():
         records = staging.read(crm_table(link.crm_object))
         for column, crm_column in link.columns.items():
@@ -137,7 +139,12 @@ def with_record_ids(rows: DataFrame, staging: Staging, prefix: str) -> DataFrame
             if link.is_prefixed:
                 value = F.when(value.startswith(prefix), ids.unprefixed(value, prefix))
             records = records.withColumn(column, value)
-        winners = records.groupBy(*link.columns).agg(F.min("id").alias(f"{name}_record_id"))
+        winners.append(records.groupBy(*link.columns).agg(F.min("id").alias(f"{name}_record_id")))
+    return winners
+
+
+def _with_record_ids(rows: DataFrame, record_ids: list[DataFrame]) -> DataFrame:
+    for link, winners in zip(LINKS.values(), record_ids, strict=True):
         rows = skew_join(rows, winners, list(link.columns), "left")
     return rows
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyard.functions import ids, money
 from tallyard.operators.joins import skew_join, stack
-from tallyard.plans.staging.live import ITEMS, LiveStaging, Staging, crm_table, read_to_reuse
+from tallyard.plans.staging.live import ITEMS, LiveStaging, Staging, crm_table, items_and_lookups
 
 # The formatted view's columns, each with the staged column that it shows.
 BUSINESS_NAMES = {
@@ -107,7 +107,7 @@ def enriched_items_view(
     :func:`join_fanout_overstatement` measures the repeats; ``enriched_items_corrected`` has none.
     """
     staging = staging or LiveStaging(spark, data_dir)
-    items = read_to_reuse(staging, ITEMS)
+    items, *match_counts = items_and_lookups(staging, _match_counts(staging))
     matched_ids = [
         F.when(F.col(match.crm_object) > 0, F.col(match.item_column)).alias(match.shown_as)
         for match in BARE_MATCHES
@@ -115,7 +115,7 @@ def enriched_items_view(
     ]
     # Matches are found per distinct combination of ids, so the wide rows are joined only once.
     combination = F.struct(*MATCHED_COLUMNS).alias("combination")
-    counted = _with_copies(items.select(*MATCHED_COLUMNS).distinct(), staging)
+    counted = _with_copies(items.select(*MATCHED_COLUMNS).distinct(), match_counts)
     # One object at a time, so that no array is as long as their product, and ahead of the join, so
     # that adaptive execution sees the repeats.
     for match in BARE_MATCHES:
@@ -144,7 +144,7 @@ def join_fanout_overstatement(
     )
     items, copies = F.col("items"), F.col("copies")
     return (
-        _with_copies(alike, staging)
+        _with_copies(alike, _match_counts(staging))
         .groupBy("run_key", "primary_rep_agency_id")
         .agg(
             F.sum(items).alias("staged_rows"),
@@ -163,12 +163,9 @@ def _display_columns(prefix: str) -> list[Column]:
     return [*shown, F.lit("Item").alias("item_type")]
 
 
-def _with_copies(rows: DataFrame, staging: Staging) -> DataFrame:
-    """Add the number of matches per CRM object, and ``copies``: the view rows that they make.
-
-    The matches are counted before the join, so no multiplied row is ever shuffled.
-    """
-    factors = []
+def _match_counts(staging: Staging) -> list[DataFrame]:
+    """For each matched item column: its values, with their number of records per CRM object."""
+    counts = []
     for column in MATCHED_COLUMNS:
         matches = [match for match in BARE_MATCHES if match.item_column == column]
         objects = [match.crm_object for match in matches]
@@ -176,7 +173,16 @@ def _with_copies(rows: DataFrame, staging: Staging) -> DataFrame:
             staging.read(crm_table(name)).selectExpr(f"{crm_column} AS {column}", f"1 AS {name}")
             for _, name, crm_column, _ in matches
         )
-        counts = records.groupBy(column).agg(*(F.count(name).alias(name) for name in objects))
+        counts.append(records.groupBy(column).agg(*(F.count(name).alias(name) for name in objects)))
+    return counts
+
+
+def _with_copies(rows: DataFrame, match_counts: list[DataFrame]) -> DataFrame:
+    """Add the number of matches per CRM object, and ``copies``: the view rows that they make.
+
+    The matches are counted before the join, so none of these joins multiplies a row.
+    """
+    for column, counts in zip(MATCHED_COLUMNS, match_counts, strict=True):
         rows = skew_join(rows, counts, column, "left")
-        factors += [F.greatest(name, F.lit(1)) for name in objects]
+    factors = (F.greatest(match.crm_object, F.lit(1)) for match in BARE_MATCHES)
     return rows.withColumn("copies", reduce(mul, factors))

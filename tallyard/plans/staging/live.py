@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,7 @@ from tallyard.batch import DEFAULT_BATCH, Batch
 from tallyard.catalog import BILLED_ACCOUNTS, CRM, CRM_ACCOUNTS, NIGHTLY, Catalog, Layout
 from tallyard.functions.times import wall_clock_literal
 from tallyard.operators import conform
+from tallyard.parallel import in_parallel
 from tallyard.plans.staging.extract import file_sources
 from tallyard.scratch import materialize
 from tallyard.sources.files import read_table
@@ -72,7 +74,15 @@ class LiveStaging:
         return self._sources[entry.kind].extract(definition, self._batch), definition.layout
 
 
-def read_to_reuse(staging: Staging, table: str, *columns: str) -> DataFrame:
-    """A staging table, or some of its columns, for a plan that reads it more than once."""
-    rows = staging.read(table).select(*columns or "*")
-    return materialize(rows) if isinstance(staging, LiveStaging) else rows
+def items_and_lookups(
+    staging: Staging, lookups: Sequence[DataFrame], *columns: str
+) -> list[DataFrame]:
+    """The staged items, or some of their columns, for a plan that reads them twice; then lookups.
+
+    Whatever is still to be derived is stored first, side by side. Nothing is then computed twice,
+    and the joins are planned from true sizes.
+    """
+    items = staging.read(ITEMS).select(*columns or "*")
+    if isinstance(staging, LiveStaging):
+        return in_parallel(items.sparkSession, materialize, [items, *lookups])
+    return [items, *lookups]
