@@ -36,6 +36,17 @@ def build_session(
     return SparkSession.builder.appName(app_name).config(map=merged).getOrCreate()
 
 
+def adopt_recommended_settings(spark: SparkSession) -> list[str]:
+    """Tune a session of your own. Gives the settings that can only be made before it starts."""
+    too_late = []
+    for key, value in RECOMMENDED_SETTINGS.items():
+        if spark.conf.isModifiable(key):
+            spark.conf.set(key, value)
+        else:
+            too_late.append(key)
+    return too_late
+
+
 @contextmanager
 def settings_applied(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a ``with`` block."""

@@ -14,7 +14,7 @@ from tallyard.operators.graph import with_component
 from tallyard.operators.joins import skew_join
 from tallyard.plans.staging.live import ITEMS, REFERRALS, LiveStaging
 from tallyard.scratch import shared_folder
-from tallyard.session import settings_applied
+from tallyard.session import adopt_recommended_settings, settings_applied
 from tallyard.sources.files import read_table
 from tests.builders import DIMENSIONS, item, payment, warehouse
 from tests.support import sample_dir, tuples, write_rows
@@ -53,15 +53,15 @@ def plan_of(rows, capsys):
 
 def all_plans(spark, name, capsys, monkeypatch):
     """The plans of the tables that a job writes on its way, and that of its result."""
-    write, plans = DataFrameWriter.parquet, []
+    write, written = DataFrameWriter.parquet, []
 
-    def explain_and_write(writer, *arguments):
-        plans.append(plan_of(writer._df, capsys))
+    def note_and_write(writer, *arguments):
+        written.append(writer._df)
         write(writer, *arguments)
 
-    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
     result = JOBS[name](spark, sample_dir("sf0.001"))
-    return "".join([*plans, plan_of(result, capsys)])
+    return "".join(plan_of(rows, capsys) for rows in (*written, result))
 
 
 def shuffled_columns(plan):
@@ -159,8 +159,8 @@ def test_partitioned_sources_give_the_same_rows_from_fewer_folders(spark, capsys
 @pytest.mark.parametrize(
     "name", ["enriched_items_view", "account_match_suggestions", "crm_normalize_by_name"]
 )
-def test_plans_stay_in_the_jvm_and_compare_no_pairs(spark, capsys, name):
-    plan = plan_of(JOBS[name](spark, sample_dir("sf0.001")), capsys)
+def test_plans_stay_in_the_jvm_and_compare_no_pairs(spark, capsys, monkeypatch, name):
+    plan = all_plans(spark, name, capsys, monkeypatch)
     assert not re.search("EvalPython|CartesianProduct|NestedLoopJoin", plan)
 
 
@@ -175,6 +175,13 @@ def test_a_chain_of_many_passes_is_one_component(spark):
     assert labelled.select("component").distinct().count() == 1
 
 
+def test_a_running_session_can_take_on_the_skew_settings(spark):
+    own, factor = spark.newSession(), "spark.sql.adaptive.skewJoin.skewedPartitionFactor"
+    own.conf.set(factor, "5")
+    too_late = adopt_recommended_settings(own)
+    assert float(own.conf.get(factor)) == 2 and "spark.ui.enabled" in too_late
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = Mock(**{"conf.get.return_value": None, "sparkContext.master": "yarn"})
     cluster.sparkContext.getCheckpointDir.return_value = None
