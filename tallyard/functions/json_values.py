@@ -38,6 +38,11 @@ def tag(json_text: Column) -> Column:
     return F.regexp_replace(json_text, _SCALAR, '"$2:$1"')
 
 
+def quote_number(json_text: Column, member: str) -> Column:
+    """Put only the numbers of the members with this name in quotes, instead of tagging all."""
+    return F.regexp_replace(json_text, rf'("\Q{member}\E"\s*+:\s*+)({_NUMBER})', '$1"$2"')
+
+
 def tagged_name(member: str) -> str:
     """The name under which a member is found after tagging."""
     return f":{member}"

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyard.functions.json_values import quote_number
 from tallyard.operators.columns import with_column_once
 from tallyard.operators.documents import last_entries, with_json_object
 
@@ -41,8 +42,8 @@ def parse_documents(history: DataFrame) -> DataFrame:
     """
     written = history.select(F.col("execution_id").alias("batch_id"), "metrics_json")
     schema = StructType.fromDDL(DOCUMENT_SCHEMA)
-    text = F.col("metrics_json")
-    parsed = with_json_object(written.where(text.isNotNull()), "document", text, schema)
+    text = quote_number(F.col("metrics_json"), "timestamp")
+    parsed = with_json_object(written.dropna(subset="metrics_json"), "document", text, schema)
 
     def queries_of(_: Column, source: Column) -> Column:
         queries = F.from_json(source, SOURCE_SCHEMA)

@@ -38,6 +38,14 @@ def loads(folder, *documents):
     return write_tables(folder, load_history=rows)
 
 
+def test_a_timestamp_comes_back_as_it_was_written(spark, tmp_path):
+    written = ["1.50", "-1E+2", '"07.10"', "null", "01", "1.5.0"]
+    texts = [f'{{"timestamp" : {value}, {document(1)[1:]}' for value in written]
+    history = load_metrics_history(spark, loads(tmp_path, *texts))
+    expected = dict.fromkeys([("1.50",), ("-1E+2",), ("07.10",), (None,)], 1)
+    assert tuples(history, "metrics_timestamp") == expected
+
+
 def test_rates_are_computed_from_sums_and_names_are_escaped(spark, tmp_path):
     queries = {"<a>": {"rows_queried": 1000, "rows_inserted": 1000}, "b": {"rows_queried": 3000}}
     sources = {"misshapen": [], "s": queries, "empty": {}}
