@@ -87,18 +87,19 @@ def extract_row_conservation(
 
     The first three counts are predicted from the keys alone, and the last three are taken from the
     real extract. That the two agree is therefore a true check of the extract queries.
+
+    Rows of other runs are only counted, but for the items that a current payment names.
     """
     warehouse, staging = FileWarehouse(spark, data_dir), LiveStaging(spark, data_dir, batch)
-    runs = warehouse.table("commission_runs").where(batch.run_condition).select("run_key")
     tallies = []
     for entry in Catalog.read().of_kind(WAREHOUSE):
-        source, partners = _required_matches(warehouse, entry.name)
+        source, partners = _required_matches(warehouse, entry.name, batch)
         extracted = staging.screened(entry.table).agg(
             F.count("*").alias("extracted"), F.count("reject_reason").alias("rejected")
         )
         counts = [
-            source.agg(F.count("*").alias("source_rows")),
-            _count_matches(skew_join(source, runs, "run_key"), partners),
+            warehouse.table(source).agg(F.count("*").alias("source_rows")),
+            _count_matches(warehouse.current_rows(source, batch), partners),
             extracted,
         ]
         tallies.append(stack(counts).withColumn("query_name", F.lit(entry.name)))
@@ -117,20 +118,25 @@ def extract_row_conservation(
     )
 
 
-def _required_matches(warehouse: FileWarehouse, query: str) -> tuple[DataFrame, list[DataFrame]]:
-    """A query's source rows, and for each of their keys a column with a row per possible match."""
+def _required_matches(
+    warehouse: FileWarehouse, query: str, batch: Batch
+) -> tuple[str, list[DataFrame]]:
+    """A query's source table, and for each of its keys a column with a row per possible match."""
     table = warehouse.table
     accounts = table("accounts").select("account_key")
     products = table("products").select("product_key")
     if query == "commission_items":
         sellers = table("reps").join(table("agencies"), F.expr("rep_agency_id = agency_id"))
-        return table("commission_items"), [sellers.select("rep_key"), accounts, products]
+        return "commission_items", [sellers.select("rep_key"), accounts, products]
     if query == "referral_payments":
-        sold = table("commission_items").join(table("reps"), "rep_key")
-        items = sold.selectExpr("commission_item_id AS referral_payment_commission_item_id")
+        item_id = "referral_payment_commission_item_id"
+        named = warehouse.current_rows("referral_payments", batch).select(item_id).distinct()
+        history = table("commission_items").withColumnRenamed("commission_item_id", item_id)
+        paid_for = skew_join(history, named, item_id, "left_semi")
+        items = skew_join(paid_for, table("reps"), "rep_key").select(item_id)
         payees = table("agencies").selectExpr("agency_key AS pay_to_agency_key")
-        return table("referral_payments"), [items, payees, accounts, products]
-    return table("commission_adjustments"), [
+        return "referral_payments", [items, payees, accounts, products]
+    return "commission_adjustments", [
         table("agencies").select("agency_key"),
         table("service_suppliers").select("supplier_key"),
         table("adjustment_types").select("commission_adjustment_type_key"),

@@ -39,6 +39,10 @@ class FileWarehouse:
             self._tables[name] = read_table(self._spark, self._data_dir, name)
         return self._tables[name]
 
+    def current_rows(self, name: str, batch: Batch) -> DataFrame:
+        """A table's rows in the runs that the batch takes. The scan skips all other runs."""
+        return self.table(name).where(f"run_key IN ({self._selected_runs(batch)})")
+
     def extract(self, definition: Definition, batch: Batch) -> DataFrame:
         lookup = definition.lookup
         narrowed = {lookup.table: self._narrowed(lookup, batch)} if lookup else {}
