@@ -1,12 +1,12 @@
 """Watching each supplier's items while they arrive.
 
-The state of both jobs is bounded by the suppliers and the calendar, not by the number of items. A
-few partitions hold it, and each micro-batch simply replaces the result table.
+The state of both jobs is bounded by the suppliers and the calendar, not by the number of items, and
+items are summed up before they are shuffled to it. It is held in the ``state_partitions`` with
+which a job first starts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyard.functions import money
 from tallyard.plans.analytics.dimensions import with_supplier
+from tallyard.sinks.keyed import KeyedTable
 from tallyard.sinks.table import Table
 from tallyard.streaming.runner import RunningStream, start
 
@@ -28,9 +29,17 @@ _MERGE_BEFORE_SHUFFLE = {
 
 
 def watch_daily_intake(
-    items: DataFrame, products: DataFrame, folder: str, *, every: str | None = None
+    items: DataFrame,
+    products: DataFrame,
+    folder: str,
+    *,
+    every: str | None = None,
+    state_partitions: int = STATE_PARTITIONS,
 ) -> RunningStream:
-    """Per event day and supplier: items, missing and out-of-range values, and commission."""
+    """Per event day and supplier: items, missing and out-of-range values, and commission.
+
+    A micro-batch stores only the days that it changed.
+    """
     is_missing = F.col(GROSS).isNull() | F.isnan(GROSS)
     days = (
         with_supplier(items.where(F.col(ADDED).isNotNull()), products)
@@ -42,7 +51,13 @@ def watch_daily_intake(
             money.total(money.cents(GROSS)).alias("gross_commission"),
         )
     )
-    return _keep_replacing(days, folder, "daily_intake", every)
+    table = KeyedTable(Table(items.sparkSession, f"{folder}/daily_intake"), _latest_figures)
+
+    def store(changed: DataFrame, number: int) -> None:
+        table.merge(changed, str(number))
+
+    query = start(days, store, folder, every, "update", _partitions(state_partitions))
+    return RunningStream(query, table.read)
 
 
 def watch_import_sessions(
@@ -52,10 +67,12 @@ def watch_import_sessions(
     *,
     pause: timedelta = timedelta(minutes=10),
     every: str | None = None,
+    state_partitions: int = STATE_PARTITIONS,
 ) -> RunningStream:
     """Each supplier's statement imports: bursts of items with no gap longer than ``pause``.
 
-    A late item that falls between two sessions joins them into one.
+    A late item that falls between two sessions joins them into one. As rows can thus vanish, each
+    micro-batch replaces the result table.
     """
     burst = F.session_window(ADDED, f"{pause.total_seconds()} seconds")
     sessions = (
@@ -69,17 +86,17 @@ def watch_import_sessions(
         )
         .drop("session_window")
     )
-    return _keep_replacing(sessions, folder, "import_sessions", every, _MERGE_BEFORE_SHUFFLE)
+    table = Table(items.sparkSession, f"{folder}/import_sessions")
+    tuning = {**_partitions(state_partitions), **_MERGE_BEFORE_SHUFFLE}
+    query = start(sessions, lambda rows, _: table.replace(rows), folder, every, "complete", tuning)
+    return RunningStream(query, table.read)
 
 
-def _keep_replacing(
-    result: DataFrame,
-    folder: str,
-    name: str,
-    every: str | None,
-    settings: Mapping[str, str] | None = None,
-) -> RunningStream:
-    table = Table(result.sparkSession, f"{folder}/{name}")
-    settings = {"spark.sql.shuffle.partitions": str(STATE_PARTITIONS), **(settings or {})}
-    query = start(result, lambda rows, _: table.replace(rows), folder, every, "complete", settings)
-    return RunningStream(query, table.read)
+def _partitions(count: int) -> dict[str, str]:
+    return {"spark.sql.shuffle.partitions": str(count)}
+
+
+def _latest_figures(days: DataFrame) -> DataFrame:
+    """Items are only ever added, so a day's latest figures are those with the most of them."""
+    latest = F.max_by(F.struct(*days.columns), "item_rows").alias("latest")
+    return days.groupBy("added_day", "supplier_id").agg(latest).select("latest.*")

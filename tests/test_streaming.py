@@ -108,6 +108,19 @@ def test_late_items_count_on_their_own_day(feed):
     }
 
 
+def test_a_batch_stores_only_the_days_that_it_changed(spark, feed, monkeypatch):
+    def job():
+        return watch_daily_intake(feed.stream(), feed.products, feed.output, state_partitions=2)
+
+    monkeypatch.setattr("tallyard.sinks.keyed.REWRITE_SHARE", inf)
+    month = [item(day, date_added=START + timedelta(day), gross_commission=1) for day in range(30)]
+    feed.deliver(job, commission_items=month)
+    days = feed.deliver(job, commission_items=[item(30, date_added=START, gross_commission=-3)])
+    assert tuples(days, "item_rows", "gross_commission") == {(1, 1): 29, (2, -2): 1}
+    stored = Table(spark, f"{feed.output}/daily_intake")
+    assert [stored.read([name]).count() for name in stored.current().parts] == [30, 1]
+
+
 def test_a_late_item_joins_two_sessions_and_exactly_ten_minutes_is_no_pause(feed):
     def job():
         return watch_import_sessions(feed.stream(), feed.products, feed.output)
