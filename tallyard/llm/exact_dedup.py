@@ -9,8 +9,10 @@ so no decision rests on the digest alone. No Python runs on the executors.
 from __future__ import annotations
 
 import posixpath
+import re
 import string
 from collections.abc import Callable
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +27,8 @@ from tallyard.scratch import new_folder
 from tallyard.sinks.table import Table
 from tallyard.streaming.runner import start
 
+BROADCAST_LOCATORS = 100_000
+
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -136,7 +140,7 @@ class Deduplicator:
     def survivors(self) -> DataFrame:
         """The rows that stay, with all their columns."""
         kept = self.decisions().where("kept").select("locator")
-        return self._rows().join(kept, "locator", "left_semi").select("row.*")
+        return self._rows(self._files).join(kept, "locator", "left_semi").select("row.*")
 
     def _record(self, entries: DataFrame, number: int) -> None:
         """Log a micro-batch's arrivals and changed state, once all its hits have been checked."""
@@ -148,20 +152,18 @@ class Deduplicator:
             table.bundle(but=str(number))
 
     def _check_hits(self, arrivals: DataFrame, states: DataFrame) -> DataFrame:
-        """The digests with a hit whose bytes differ from those of the digest's first text."""
-        shared = states.where("group_size > 1")
-        sizes = shared.select("digest", "group_size")
-        matched = salted_join(arrivals, shared.select("digest", "first"), sizes, "locator")
-        hits = matched.where("locator <> first").selectExpr("digest", "locator", "true AS is_hit")
-        firsts = shared.selectExpr("digest", "first AS locator", "false AS is_hit")
-        texts = self._fetch(hits.union(firsts))
-        first_texts = texts.where("NOT is_hit").selectExpr("digest", "text AS first_text")
-        compared = salted_join(texts.where("is_hit"), first_texts, sizes, "locator")
-        return compared.where("text <> first_text").select("digest").distinct()
+        """The digests with a hit whose bytes differ from those of the digest's first text.
+
+        Each task merges the texts that it finds equal, so only one of its copies is shuffled.
+        """
+        firsts = states.where("group_size > 1").selectExpr("digest", "first AS locator")
+        hits = skew_join(arrivals.drop("doc_id"), firsts.select("digest"), "digest", "left_semi")
+        variants = self._fetch(hits.union(firsts).distinct()).select("digest", "text").distinct()
+        return variants.groupBy("digest").count().where("count > 1").select("digest")
 
     def _group_by_bytes(self, arrivals: DataFrame) -> DataFrame:
         """Settle the rows of digests that stand for several texts, or might."""
-        texts = self._fetch(arrivals)
+        texts = store(self._fetch(arrivals))
         groups = texts.groupBy("digest", F.col("text").alias("group_text")).agg(
             F.count("*").alias("group_size"), F.max(F.struct("doc_id", "locator")).alias("keeper")
         )
@@ -169,17 +171,21 @@ class Deduplicator:
         return paired.where("text = group_text").drop("text", "group_text")
 
     def _fetch(self, wanted: DataFrame) -> DataFrame:
-        """Add the normalised ``text`` at each ``locator``, opening only the files they name."""
+        """Add the normalised ``text`` at each ``locator``, opening only the files they name.
+
+        Up to ``BROADCAST_LOCATORS`` go to the files, so that no text has to come to them. Spark
+        can't judge that by itself: stored locators take a hundredth of their room in memory.
+        """
         wanted = store(wanted)
-        files = [file for (file,) in wanted.select("locator.file").distinct().collect()]
-        rows = self._rows().where(F.col("locator.file").isin(files))
-        texts = rows.select("locator", or_empty("row.text").alias("text"))
-        found = wanted.join(texts, "locator", "left")
-        gone = F.raise_error(F.concat(F.lit("a landed file is gone: "), "locator.file"))
-        return store(found.withColumn("text", normalized(F.coalesce("text", gone))))
+        per_file = dict(wanted.groupBy("locator.file").count().collect())
+        rows = self._rows(*(_literal_glob(unquote(file)) for file in per_file))
+        strategy = "broadcast" if sum(per_file.values()) <= BROADCAST_LOCATORS else "merge"
+        found = rows.select("locator", "row.text").join(wanted.hint(strategy), "locator")
+        return found.withColumn("text", normalized("text"))
 
-    def _rows(self) -> DataFrame:
-        return _located(self._spark.read.schema(self._schema).parquet(self._files))
+    def _rows(self, *files: str) -> DataFrame:
+        reader = self._spark.read.schema(self._schema).option("ignoreMissingFiles", False)
+        return _located(reader.parquet(*files))
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
@@ -202,6 +208,11 @@ def _located(files: DataFrame) -> DataFrame:
     )
 
 
+def _literal_glob(path: str) -> str:
+    """The pattern that matches just this path."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
 def _split(entries: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The two kinds of log entries: arrived rows, and the state of a digest after a batch."""
     arrivals = entries.where("group_size IS NULL").select("digest", "doc_id", "locator")

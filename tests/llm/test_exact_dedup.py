@@ -6,6 +6,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tallyard.llm import queries
@@ -18,9 +19,9 @@ DECISION = "doc_id", "keep_id", "group_size", "kept"
 
 
 def land(folder, second, *rows):
-    """Write a file that landed at that second."""
+    """Write a file that landed at that second, under a name that URLs and globs must escape."""
     folder.mkdir(exist_ok=True)
-    file = folder / f"at {second}.parquet"
+    file = folder / f"at [{second}] +5%.parquet"
     pq.write_table(pa.table(list(zip(*rows, strict=True)), ["doc_id", "text"]), file)
     os.utime(file, (1e9 + second, 1e9 + second))
 
@@ -72,6 +73,23 @@ def test_bytes_overrule_a_colliding_digest(spark, tmp_path, second):
     ]
 
 
+@pytest.mark.parametrize("locators", [0, 1000], ids=["shuffled", "broadcast"])
+def test_one_odd_text_among_many_hits_is_told_apart(spark, tmp_path, monkeypatch, locators):
+    monkeypatch.setattr("tallyard.llm.exact_dedup.BROADCAST_LOCATORS", locators)
+    land(tmp_path, 1, *((doc_id, "cot" if doc_id == 77 else "cat") for doc_id in range(500)))
+    decisions = Deduplicator(spark, str(tmp_path), SCHEMA, digest=by_length).catch_up().decisions()
+    assert tuples(decisions, "keep_id", "group_size") == {(499, 499): 499, (77, 1): 1}
+
+
+def test_a_hit_is_not_taken_on_trust_when_its_first_text_is_gone(spark, tmp_path):
+    land(tmp_path, 1, (1, "cat"))
+    stream = Deduplicator(spark, str(tmp_path), SCHEMA).catch_up()
+    next(tmp_path.iterdir()).unlink()
+    land(tmp_path, 2, (2, "cat"))
+    with pytest.raises(StreamingQueryException, match="PATH_NOT_FOUND"):
+        stream.catch_up()
+
+
 def test_one_whole_row_of_each_text_stays(spark):
     hot = [(doc_id, "Hot" if doc_id % 2 else "hot") for doc_id in range(900)]
     docs = documents(spark, [*ODD_ROWS, *hot])
