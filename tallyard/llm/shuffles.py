@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyard.operators.joins import skew_join
 from tallyard.scratch import materialize
 from tallyard.session import settings_applied
+from tallyard.sinks.table import Table
 
 SALTED_KEYS = 1000
 ROWS_PER_SALT = 200
@@ -26,6 +27,12 @@ def store(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
+def store_in(table: Table, rows: DataFrame) -> None:
+    """Like :func:`store`, but into a table that outlasts the application."""
+    with settings_applied(rows.sparkSession, _STORE_SETTINGS):
+        table.replace(rows)
+
+
 def salted_join(
     many: DataFrame, one: DataFrame, sizes: DataFrame, spread_by: Column | str
 ) -> DataFrame:
