@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyard.llm import bpe, decontamination, exact_dedup, queries, simhash, toxicity
-from tallyard.llm.shuffles import store
+from tallyard.llm.shuffles import store, store_in
 from tallyard.llm.tables import read_table
 from tallyard.llm.vocabulary import tokenizer_path
+from tallyard.sinks.table import Table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -69,9 +70,20 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents, each stored as Parquet for the next to read."""
+def run(spark: SparkSession, sf_dir: str, *, output_dir: str | None = None) -> DataFrame:
+    """Apply all stages to the folder's documents, each stored as Parquet for the next to read.
+
+    With an ``output_dir``, every stage's result stays there as a table under the stage's name. A
+    table appears only once it is whole, and a run that is started again goes on after the last one.
+    Changed input therefore needs a new folder.
+    """
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        if output_dir is None:
+            docs = store(stage(spark, docs, sf_dir))
+        else:
+            table = Table(spark, f"{output_dir}/{name}")
+            if not table.exists():
+                store_in(table, stage(spark, docs, sf_dir))
+            docs = table.read()
     return docs
