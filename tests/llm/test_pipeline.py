@@ -50,5 +50,20 @@ def test_a_whole_run(spark, data_dir):
     assert all(row.n_tokens == len(row.token_ids) > 0 for row in tokens.collect())
 
 
+def test_a_stopped_run_goes_on_after_its_last_whole_stage(spark, data_dir, tmp_path, monkeypatch):
+    def run_with(**conditions):
+        def keeping(condition):
+            return lambda spark, docs, sf_dir: docs.where(condition)
+
+        stages = [(name, keeping(condition)) for name, condition in conditions.items()]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+        return corpus_pipeline.run(spark, data_dir, output_dir=f"{tmp_path}/stages")
+
+    failing = "assert_true(doc_id < 0, 'made-up fault') IS NULL"
+    with pytest.raises(Exception, match="made-up fault"):
+        run_with(first="doc_id < 3", second=failing)
+    assert tuples(run_with(first=failing, second="doc_id > 0"), "doc_id") == {(1,): 1, (2,): 1}
+
+
 def test_an_empty_corpus(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path)).collect() == []
