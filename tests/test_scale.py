@@ -136,8 +136,8 @@ def test_the_items_are_scanned_once(spark, capsys, monkeypatch, name):
 
 def test_row_accounting_reads_the_accounts_of_current_runs_only(spark, capsys):
     plan = plan_of(JOBS["extract_row_conservation"](spark, sample_dir("sf0.001")), capsys)
-    scans = re.findall(r"(?:items|payments).parquet\]\n(PushedFilters: .*\n)?ReadSchema: (.*)", plan)
-    filters = [pushed for pushed, columns in scans if "account_key" in columns]
+    scan = r"(?:items|payments).parquet\]\n(PushedFilters: .*\n)?ReadSchema: (.*)"
+    filters = [pushed for pushed, columns in re.findall(scan, plan) if "account_key" in columns]
     assert len(filters) >= 4
     assert all(re.search(r"(In|EqualTo)\(run_key", pushed) for pushed in filters)
 
