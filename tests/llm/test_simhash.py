@@ -7,6 +7,7 @@ import pytest
 from xxhash import xxh64_intdigest
 
 from tallyard.llm import queries
+from tallyard.llm.shuffles import store
 from tallyard.llm.simhash import close_pairs, drop_near_duplicates, near_duplicate_groups
 from tallyard.sources.inline import inline_rows
 from tests.llm.corpus import CLASHING_NAMES, ODD_ROWS, documents, prose, sample_rows, write_corpus
@@ -82,3 +83,9 @@ def test_one_whole_row_of_each_group_stays(spark):
     expected = set(ODD_ROWS) - {(None, None), (9002, ""), (9003, " \t\n")}
     kept = drop_near_duplicates(docs)
     assert tuples(kept) == Counter((*row, *CLASHING_NAMES) for row in expected)
+
+
+def test_the_cells_of_a_small_table_are_not_broadcast(spark, capsys):
+    close_pairs(store(spark.range(100).toDF("fingerprint")), 2).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
