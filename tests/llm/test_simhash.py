@@ -89,3 +89,11 @@ def test_the_cells_of_a_small_table_are_not_broadcast(spark, capsys):
     close_pairs(store(spark.range(100).toDF("fingerprint")), 2).explain()
     plan = capsys.readouterr().out
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+@pytest.mark.parametrize("operator", [near_duplicate_groups, drop_near_duplicates])
+def test_no_table_with_a_row_per_document_is_broadcast(spark, capsys, operator):
+    result = operator(documents(spark, [(doc_id, prose(doc_id, 30)) for doc_id in range(20)]))
+    assert len(result.collect()) == 20
+    result.explain()
+    assert not re.search("BroadcastHashJoin.*(Inner|LeftSemi)", capsys.readouterr().out)
