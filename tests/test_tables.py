@@ -1,6 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from tallyard.session import settings_applied
 from tallyard.sinks.keyed import KeyedTable
 from tallyard.sinks.table import SchemaMismatch, Table, tables_in
 
@@ -104,3 +105,17 @@ def test_versions_span_folders_and_replaced_rows_are_listed(spark, tmp_path, mon
     (tmp_path / "table" / "versions-000000003").mkdir()
     assert table.current().number == 5 and table.read().count() == 2
     assert [found.unused_folders() for found in tables_in(spark, str(tmp_path))] == [[replaced]]
+
+
+def test_put_by_spreads_what_one_task_holds_over_many(spark, table):
+    rows = spark.range(40_000, numPartitions=1).selectExpr("id % 20 AS run", "xxhash64(id) AS id")
+    pieces = {
+        "spark.sql.shuffle.partitions": "64",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+    }
+    with settings_applied(spark, pieces):
+        table.put_by("run", rows)
+    task = F.regexp_extract("_metadata.file_name", r"part-(\d+)", 1).alias("task")
+    sizes = [size for _, size in table.read().select(task).groupBy("task").count().collect()]
+    assert sum(sizes) == 40_000 and max(sizes) <= 8_000
