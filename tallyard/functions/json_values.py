@@ -19,6 +19,8 @@ The other functions of this module read such parsed values.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -31,6 +33,8 @@ _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
 # A bare literal is only tagged where a value may stand, so malformed text stays malformed.
 _LITERAL = rf"(?=[-\dtf])(?<=[\s:,\[])({_NUMBER}|true|false)(?=\s*+[,\]}}])"
 _SCALAR = rf'"(?<!\\")({_CHARACTERS})"|{_LITERAL}'
+_UNESCAPED_TAGGED = r'"(?::([^"]*+)(")|([^":]*+):")'
+_NEEDS_NO_ESCAPE = r'\A[^"\\\x00-\x1f]*+\z'
 
 
 def tag(json_text: Column) -> Column:
@@ -110,30 +114,48 @@ def flattened(value: Column) -> Column:
 
 def without(tagged_object: Column, name: str) -> Column:
     """A tagged object without its own member ``name``; null if it has no other."""
+    return object_without(F.from_json(tagged_object, "map<string,string>"), name)
+
+
+def object_without(members: Column, name: str) -> Column:
+    """Like :func:`without`, for an object that is already parsed into a map."""
 
     def member_text(member: Column) -> Column:
         value = member["value"]
         value_text = F.when(is_nested(value), value).otherwise(_quoted(value))
         return F.concat_ws(":", _quoted(member["key"]), value_text)
 
-    members = F.map_entries(F.from_json(tagged_object, "map<string,string>"))
-    kept = F.filter(members, lambda member: member["key"] != tagged_name(name))
-    body = F.nullif(F.array_join(F.transform(kept, member_text), ","), F.lit(""))
-    return F.concat(F.lit("{"), body, F.lit("}"))
+    def braced(body: Column) -> Column:
+        return F.when(body != "", F.concat(F.lit("{"), body, F.lit("}")))
+
+    kept = F.filter(F.map_entries(members), lambda member: member["key"] != tagged_name(name))
+    return _let(F.array_join(F.transform(kept, member_text), ","), braced)
 
 
 def untag(tagged_json: Column) -> Column:
-    """Undo :func:`tag` on compact JSON, writing non-ASCII characters unescaped."""
+    """Undo :func:`tag` on compact JSON, writing non-ASCII characters unescaped.
+
+    Only strings with an escape are parsed and written anew; all others just lose their tag.
+    """
+
+    def strip_tags(unescaped: Column) -> Column:
+        return F.regexp_replace(unescaped, _UNESCAPED_TAGGED, "$2$1$2$3")
 
     def restore(token: Column) -> Column:
-        return (
-            F.when(token.startswith('":'), _quoted(_after_tag(F.get_json_object(token, "$"))))
-            .when(token.startswith('"'), F.btrim(token, F.lit('":')))
-            .otherwise(token)
-        )
+        rewritten = _escaped(_after_tag(F.get_json_object(token, "$")))
+        return F.when(token.contains("\\"), rewritten).otherwise(strip_tags(token))
 
-    tokens = F.regexp_extract_all(tagged_json, F.lit(f'"{_CHARACTERS}"|[^"]++'), 0)
-    return F.array_join(F.transform(tokens, restore), "")
+    def restore_all(text: Column) -> Column:
+        tokens = F.regexp_extract_all(text, F.lit(f'"{_CHARACTERS}"|[^"]++'), 0)
+        one_by_one = F.array_join(F.transform(tokens, restore), "")
+        return F.when(text.contains("\\"), one_by_one).otherwise(strip_tags(text))
+
+    return _let(tagged_json, restore_all)
+
+
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with ``value`` computed once however often it is used."""
+    return F.transform(F.array(value), body)[0]
 
 
 def _after_tag(value: Column) -> Column:
@@ -141,4 +163,12 @@ def _after_tag(value: Column) -> Column:
 
 
 def _quoted(text: Column) -> Column:
+    return (
+        F.when(text.isNull(), "null")
+        .when(text.rlike(_NEEDS_NO_ESCAPE), F.concat(F.lit('"'), text, F.lit('"')))
+        .otherwise(_escaped(text))
+    )
+
+
+def _escaped(text: Column) -> Column:
     return F.btrim(F.to_json(F.array(text)), F.lit("[]"))
