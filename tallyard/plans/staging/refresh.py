@@ -20,6 +20,7 @@ from tallyard.catalog import DefinitionError, Entry
 from tallyard.parallel import in_parallel
 from tallyard.plans.staging.area import FAILED, RUNNING, SUCCEEDED, StagingArea
 from tallyard.plans.staging.extract import Extract, Sources, land
+from tallyard.session import EXTRACT_SETTINGS, settings_applied
 
 log = logging.getLogger(__name__)
 
@@ -88,10 +89,13 @@ def refresh(
     journal = area.partial_loads if partial else area
     resuming = journal.logged_status(batch) == RUNNING
     journal.log(batch, RUNNING)
+    chosen = area.spark.conf.getAll
+    tuning = {key: value for key, value in EXTRACT_SETTINGS.items() if key not in chosen}
     try:
-        extracts = in_parallel(
-            area.spark, lambda entry: _extract(entry, sources, area, batch, resuming), entries
-        )
+        with settings_applied(area.spark, tuning):
+            extracts = in_parallel(
+                area.spark, lambda entry: _extract(entry, sources, area, batch, resuming), entries
+            )
     except Exception as error:
         message = _describe(error)
         journal.log(batch, FAILED, now(), 0, message)

@@ -15,6 +15,7 @@ from tallyard.plans.staging.extract import file_sources, land
 from tallyard.plans.staging.loads import load_counts, nightly_full_refresh, stage_crm_supplier
 from tallyard.plans.staging.refresh import RefreshFailed, refresh
 from tallyard.plans.staging.status import table_status
+from tallyard.session import settings_applied
 from tallyard.sources.crm import CrmExport
 from tests.builders import adjustment, live, warehouse
 from tests.support import crm_rows, tuples
@@ -174,3 +175,17 @@ def test_tasks_that_die_halfway_are_neither_counted_nor_stored_twice(spark, tmp_
     extract = land(Mock(extract=lambda *_: rows), definition, FIRST, str(tmp_path / "landed"))
     assert (extract.rows_queried, extract.rows_accepted) == (100_000, 10_000)
     assert spark.read.parquet(extract.rejected_folder).count() == extract.rows_quarantined == 90_000
+
+
+def test_an_untuned_session_extracts_without_a_sort_and_keeps_its_settings(spark, sources):
+    writers, seen = "spark.sql.maxConcurrentOutputFileWriters", []
+
+    def extract(*arguments):
+        seen.append(int(spark.conf.get(writers)))
+        return sources[WAREHOUSE].extract(*arguments)
+
+    with settings_applied(spark, {writers: "0"}):
+        spark.conf.unset(writers)
+        refresh(ENTRIES[:1], {WAREHOUSE: Mock(extract=extract)}, StagingArea(spark), FIRST)
+        assert spark.conf.get(writers) == "0"
+    assert seen[0] > len(["accepted", "rejected", "aside"])
