@@ -5,6 +5,7 @@ from dataclasses import replace
 from datetime import datetime
 from unittest.mock import Mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
 
@@ -189,3 +190,13 @@ def test_an_untuned_session_extracts_without_a_sort_and_keeps_its_settings(spark
         refresh(ENTRIES[:1], {WAREHOUSE: Mock(extract=extract)}, StagingArea(spark), FIRST)
         assert spark.conf.get(writers) == "0"
     assert seen[0] > len(["accepted", "rejected", "aside"])
+
+
+def test_landing_keeps_dictionaries_small_and_gathers_no_statistics(spark, tmp_path):
+    rows = spark.range(100_000, numPartitions=1).selectExpr("md5(string(id div 5)) AS id")
+    definition = Definition("", Layout.parse({"id": "text(50)"}))
+    extract = land(Mock(extract=lambda *_: rows), definition, FIRST, str(tmp_path / "landed"))
+    (file,) = tmp_path.glob("landed/verdict=accepted/*.parquet")
+    column = pq.read_metadata(file).row_group(0).column(0)
+    assert column.data_page_offset < 100_000 and not column.is_stats_set
+    assert tuples(spark.read.parquet(extract.accepted_folder), "id") == tuples(rows)
