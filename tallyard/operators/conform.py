Join only suspect rows when quarantining warehouse rejects

Symptom: warehouse_rejects joined and shuffled every wide row of the current runs to keep under 1% of them, and paid one more shuffle for each dimension that outgrew a broadcast.
Evidence: the reject test spans several tables, so it ran after all joins; from 0.007 to 0.07 GB shuffle went from 13.5 to 147 MB and CPU from 2.0 to 12.2 s, for 2,906 offending values.
Fix: find faulty values in their own tables first, then run the unchanged extract and screening on the rows that hold or point to one, and on their partners.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 903 -> 364 s, shuffle 1.43 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.96 -> 1.16 GB, longest task 60 -> 4 s, peak JVM execution memory of a task 227 -> 42 MB; at 6 GB of input CPU 2400 -> 716 s, shuffle 9.88 -> 0.01 GB, spill 0.20 -> 0.00 GB, read 5.93 -> 7.14 GB, longest task 43 -> 7 s, peak JVM execution memory of a task 874 -> 82 MB; with hot keys, at 1 GB of input CPU 902 -> 389 s, shuffle 1.46 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.96 -> 1.16 GB, longest task 55 -> 4 s, peak JVM execution memory of a task 269 -> 41 MB.

@@ -64,6 +64,13 @@ def matching(rows: DataFrame, layout: Layout, condition: str) -> DataFrame:
     return converted.where(condition).select("unconverted.*")
 
 
+def has_faulty_value(rows: DataFrame, layout: Layout) -> Column:
+    """Whether staging would refuse a value in those of the layout's columns that ``rows`` have."""
+    names = set(rows.columns)
+    present = Layout(tuple(field for field in layout.fields if field.name in names))
+    return ~_all_fit(_conversions(rows, present))
+
+
 def screen(rows: DataFrame, layout: Layout) -> DataFrame:
     """Every row with the layout's columns and types, and the verdict on it.
 

@@ -10,6 +10,7 @@ from tallyard.catalog import CRM, WAREHOUSE, Catalog, Entry
 from tallyard.operators.groups import with_group_totals
 from tallyard.operators.joins import skew_join, stack
 from tallyard.parallel import in_parallel
+from tallyard.plans.quality.suspects import suspect_tables
 from tallyard.plans.staging.area import StagingArea
 from tallyard.plans.staging.live import LiveStaging
 from tallyard.sources.warehouse import FileWarehouse
@@ -70,9 +71,11 @@ def _quarantine(
     kind: str, spark: SparkSession, data_dir: str, batch: Batch, output_dir: str | None
 ) -> dict[str, DataFrame]:
     """Store the rejected rows of all queries of a kind, without staging the accepted ones."""
-    staging, area = LiveStaging(spark, data_dir, batch), StagingArea(spark, output_dir)
+    area = StagingArea(spark, output_dir)
 
     def store(entry: Entry) -> tuple[str, DataFrame]:
+        suspects = suspect_tables(spark, data_dir, entry, batch) if kind == WAREHOUSE else {}
+        staging = LiveStaging(spark, data_dir, batch, **suspects)
         quarantine = area.quarantine_of(entry.table)
         quarantine.put(batch.batch_id, batch.stamp(staging.rejected(entry.table)))
         return entry.name, quarantine.read().where(F.col("etl_batch_id") == batch.batch_id)

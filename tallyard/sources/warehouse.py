@@ -43,6 +43,12 @@ class FileWarehouse:
         """A table's rows in the runs that the batch takes. The scan skips all other runs."""
         return self.table(name).where(f"run_key IN ({self._selected_runs(batch)})")
 
+    def needed_rows(self, name: str, definition: Definition, batch: Batch) -> DataFrame:
+        """A table as a query reads it: whole, unless the query only looks rows up in it."""
+        lookup = definition.lookup
+        is_looked_up = lookup and lookup.table == name
+        return self._narrowed(lookup, batch) if is_looked_up else self.table(name)
+
     def extract(self, definition: Definition, batch: Batch) -> DataFrame:
         lookup = definition.lookup
         narrowed = {lookup.table: self._narrowed(lookup, batch)} if lookup else {}
