Keep the lookup of paid items from outgrowing the data

Symptom: agency_payout_statements cost more per row as the item history grew, as did every job that extracts referral payments.
Evidence: the lookup shuffled all 1.5 million item ids (8.0 MB, the largest shuffle and task), then tested each item against one id range per run key found, unknown keys included, so the filter grew with the table: 8 ranges at 0.007 GB, 26 at 0.07 GB.
Fix: bound the lookup: search only between the least and greatest paid id, in a join that can split a hot id, and let all unknown run keys share one range.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 718 -> 263 s, shuffle 0.26 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.32 GB, longest task 51 -> 4 s, peak JVM execution memory of a task 231 -> 231 MB; at 6 GB of input CPU 1878 -> 750 s, shuffle 2.06 -> 2.07 GB, spill 0.00 -> 0.00 GB, read 1.91 -> 1.98 GB, longest task 51 -> 11 s, peak JVM execution memory of a task 629 -> 570 MB; with hot keys, at 1 GB of input CPU 730 -> 272 s, shuffle 0.26 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.32 GB, longest task 54 -> 4 s, peak JVM execution memory of a task 231 -> 231 MB.

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tallyard.batch import Batch
 from tallyard.catalog import Definition, Lookup
 from tallyard.database import Database
+from tallyard.operators.joins import skew_join
 from tallyard.sources.files import read_table
 
 SELECTED_RUNS = "selected_runs"
@@ -76,15 +77,29 @@ class FileWarehouse:
     def _narrowed(self, lookup: Lookup, batch: Batch) -> DataFrame:
         """The stretches of a table that hold the wanted ids: one range of ids in each run.
 
-        They are found from two columns. As literals they keep the rest of the wide history out of
-        the scan and the shuffle, however old a single wanted row is.
+        They are found from two columns of the rows between the least and the greatest wanted id.
+        As literals they keep the rest of the wide history out of the scan and the shuffle, however
+        old a single wanted row is.
+
+        Every row is tested against every stretch. Run keys that belong to no run get more as the
+        table grows, so all of them share one stretch.
         """
         rows, key = self.table(lookup.table), lookup.key
-        wanted = self._run(lookup.wanted, batch).toDF(key).distinct()
-        found = rows.join(wanted, key, "left_semi").groupBy("run_key").agg(F.min(key), F.max(key))
+        wanted = self._run(lookup.wanted, batch).toDF(key)
+        first, last = wanted.agg(F.min(key), F.max(key)).first()
+        if first is None:
+            return rows.where("false")
+        in_reach = rows.where(F.col(key).between(first, last))
+        found = skew_join(in_reach, wanted.distinct(), key, "left_semi")
+
+        run = F.col("run_key")
+        runs = [row.run_key for row in self.table("commission_runs").select(run).dropna().collect()]
+        bounds = found.groupBy(run.isNull(), F.when(run.isin(runs), run)).agg(
+            F.min(run), F.max(run), F.min(key), F.max(key)
+        )
         stretches = [
-            f"run_key {'IS NULL' if run is None else f'= {run}'} AND {key} BETWEEN {low} AND {high}"
-            for run, low, high in found.collect()
+            f"{_run_keys(lowest_run, highest_run, runs)} AND {key} BETWEEN {low} AND {high}"
+            for *_, lowest_run, highest_run, low, high in bounds.collect()
         ]
         return rows.where(" OR ".join(sorted(stretches)) or "false")
 
@@ -101,6 +116,16 @@ class DatabaseWarehouse:
         return self._database.query(query.format(**names), definition.split_by)
 
 
+def _run_keys(lowest: int | None, highest: int | None, runs: list[int]) -> str:
+    """The condition for one run key, or for the keys of a range that belong to none of ``runs``."""
+    if lowest is None:
+        return "run_key IS NULL"
+    if lowest == highest:
+        return f"run_key = {lowest}"
+    known = ", ".join(map(str, runs))
+    return f"run_key BETWEEN {lowest} AND {highest} AND run_key NOT IN ({known})"
+
+
 def _runs_subquery(batch: Batch) -> str:
     return f"SELECT run_key FROM {{commission_runs}} WHERE {batch.run_condition}"
 

@@ -52,6 +52,21 @@ def test_a_statement_holds_back_missing_and_capped_amounts(spark, tmp_path):
     assert [folder.name for folder in (tmp_path / "out").rglob("*=*")] == ["by_run_key=1"]
 
 
+def test_a_referral_is_paid_for_each_row_of_its_item_in_whatever_run(spark, tmp_path):
+    runs = [{"run_key": 1, "run_is_closed": False}, {"run_key": 2}, {"run_key": None}]
+    stored = [(1, 1), (1, 1), (1, 9), (2, None), (3, -1), (4, 2), (5, 8), (6, 7)]
+    items = [item(number, run_key=run) for number, run in stored]
+
+    def referral_income(*paid):
+        payments = [payment(number, amount=Decimal(1)) for number in paid]
+        tables = dict(commission_runs=runs, commission_items=items, referral_payments=payments)
+        data_dir = warehouse(tmp_path / str(len(paid)), **tables)
+        return tuples(ledger.agency_payout_statements(spark, data_dir), "referral_income")
+
+    assert referral_income(1, 2, 3, 4, 6, 6, 99, None) == {(8,): 1}
+    assert referral_income(None) == referral_income() == {(0,): 1}
+
+
 def test_opposite_referral_flows_cancel(spark, tmp_path):
     paid = [(1, 2, 7), (2, 1, 3), (2, 2, 5)]
     data_dir = warehouse(

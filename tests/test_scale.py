@@ -127,6 +127,38 @@ def test_a_payment_on_the_oldest_item_does_not_read_the_runs_between(spark, tmp_
     assert tuples(staged, "commission_item_id") == {("10",): 1, ("50",): 1, ("60",): 1}
 
 
+def test_the_filter_on_paid_items_does_not_grow_with_unknown_run_keys(spark, capsys, tmp_path):
+    def comparisons(unknown_runs):
+        runs = [1, None, -1, *range(100, 100 + unknown_runs)]
+        data_dir = warehouse(
+            tmp_path / str(unknown_runs),
+            commission_items=[item(number, run_key=run) for number, run in enumerate(runs)],
+            referral_payments=map(payment, range(len(runs))),
+        )
+        staged = LiveStaging(spark, data_dir).read(REFERRALS)
+        assert staged.count() == len(runs)
+        return len(re.findall(r"commission_item_id#\d+L >=", plan_of(staged, capsys)))
+
+    assert 0 < comparisons(2) == comparisons(40)
+
+
+def test_paid_items_are_only_searched_for_within_the_paid_ids(spark, capsys, tmp_path, monkeypatch):
+    items, payments = map(item, range(100)), map(payment, (50, 60))
+    data_dir = warehouse(tmp_path, commission_items=items, referral_payments=payments)
+    frame = type(spark.range(0))
+    collect, plans = frame.collect, []
+
+    def note_and_collect(rows):
+        plans.append(plan_of(rows, capsys))
+        return collect(rows)
+
+    monkeypatch.setattr(frame, "collect", note_and_collect)
+    assert LiveStaging(spark, data_dir).read(REFERRALS).count() == 2
+    (pushed,) = re.findall(r"items.parquet\]\n(.*)", "".join(plans))
+    assert "GreaterThanOrEqual(commission_item_id,50)" in pushed
+    assert "LessThanOrEqual(commission_item_id,60)" in pushed
+
+
 @pytest.mark.parametrize(
     "name", ["enriched_items_view", "enriched_items_corrected", "approx_heavy_keys"]
 )
