@@ -14,6 +14,7 @@ SELECT item.*,
        NULLIF('-', '-') AS referral_agency_name,
        NULLIF('-', '-') AS referral_agency_group
 FROM {commission_items} item
+-- begin joins by account_key, rep_key
 JOIN (
     -- A rep counts once for every agency row that bears its agency's id.
     SELECT rep_key,
@@ -25,6 +26,7 @@ JOIN (
     FROM {reps} JOIN {agencies} ON agency_id = rep_agency_id
 ) seller ON seller.rep_key = item.rep_key
 JOIN {accounts} account ON account.account_key = item.account_key
+-- end joins
 JOIN {products} product ON product.product_key = item.product_key
 JOIN {commission_runs} run ON run.run_key = item.run_key
 WHERE item.run_key IN ({selected_runs})

@@ -2,6 +2,10 @@
 
 Both run the same query text. In it, ``{table}`` stands for a source table and ``{selected_runs}``
 for the keys of the runs that the batch takes.
+
+Joins that directly follow ``FROM {table} alias``, and use only some keys of that table, can stand
+between the lines ``-- begin joins by key, key`` and ``-- end joins``. A backfill from files then
+makes them once for each combination of the keys. Their columns must be selected by bare name.
 """
 
 from __future__ import annotations
@@ -10,6 +14,7 @@ import re
 from collections.abc import Mapping
 from string import Formatter
 from threading import Lock
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +28,15 @@ from tallyard.sources.files import read_table
 SELECTED_RUNS = "selected_runs"
 
 
+class _KeyJoins(NamedTuple):
+    """The marked joins of a query: SQL ``text`` that uses only ``keys`` of the first table."""
+
+    table: str
+    alias: str
+    keys: list[str]
+    text: str
+
+
 class FileWarehouse:
     """Runs extracts on Spark. ``tables`` stand in for stored ones, such as a stream's new rows."""
 
@@ -53,11 +67,42 @@ class FileWarehouse:
     def extract(self, definition: Definition, batch: Batch) -> DataFrame:
         lookup = definition.lookup
         narrowed = {lookup.table: self._narrowed(lookup, batch)} if lookup else {}
+        joins = _key_joins_in(definition.query) if batch.all_runs else None
+        if joins and self._keys_recur(joins, batch):
+            return self._run_by_keys(definition.query, joins, batch, **narrowed)
         return self._run(definition.query, batch, **narrowed)
 
+    def _keys_recur(self, joins: _KeyJoins, batch: Batch) -> bool:
+        """Whether :meth:`_run_by_keys` shuffles fewer rows than the query as it is written.
+
+        It spares every row a shuffle. In return, a combination of keys is shuffled to be found,
+        once for each of its keys, and to meet its rows.
+        """
+        counts = F.count("*"), F.approx_count_distinct(F.xxhash64(*joins.keys))
+        rows, combinations = self.current_rows(joins.table, batch).agg(*counts).first()
+        return rows > combinations * (len(joins.keys) + 2)
+
+    def _run_by_keys(
+        self, query: str, joins: _KeyJoins, batch: Batch, **narrowed: DataFrame
+    ) -> DataFrame:
+        """Run a query, but make its marked joins only once for each combination of their keys.
+
+        The same combinations come back run after run. The wide rows are then shuffled for one join
+        with them, instead of one join for each key.
+        """
+        table, alias, keys, text = joins
+        combinations = self.current_rows(table, batch).select(keys).distinct()
+        own_keys = ", ".join(f"{alias}.{key} AS for_{key}" for key in keys)
+        lookup = f"SELECT {own_keys}, * FROM {{combinations}} {alias}\n{text}"
+        partners = self._run(lookup, batch, combinations=combinations, **narrowed).drop(*keys)
+        partners = partners.withColumnsRenamed({f"for_{key}": key for key in keys})
+        joined = skew_join(self.current_rows(table, batch), partners, keys)
+        rows = self._run(query.replace(text, ""), batch, **{**narrowed, table: joined})
+        return rows.select(*dict.fromkeys(rows.columns))
+
     def _run(self, query: str, batch: Batch, **narrowed: DataFrame) -> DataFrame:
         query = _with_runs(query, self._selected_runs(batch))
-        tables = {name: self.table(name) for name in _tables_in(query)}
+        tables = {name: self.table(name) for name in _tables_in(query) - set(narrowed)}
         return self._spark.sql(query, **{**tables, **narrowed})
 
     def _selected_runs(self, batch: Batch) -> str:
@@ -135,5 +180,13 @@ def _with_runs(query: str, runs: str) -> str:
     return re.sub(r"(?m)^\s*--.*\n", "", query).replace(f"{{{SELECTED_RUNS}}}", runs)
 
 
+def _key_joins_in(query: str) -> _KeyJoins | None:
+    pattern = r"(?s)FROM \{(\w+)\} (\w+)\n-- begin joins by (.+?)\n(.+?)-- end joins\n"
+    if not (marked := re.search(pattern, query)):
+        return None
+    table, alias, keys, text = marked.groups()
+    return _KeyJoins(table, alias, keys.split(", "), text)
+
+
 def _tables_in(query: str) -> set[str]:
     return {name for _, name, _, _ in Formatter().parse(query) if name}

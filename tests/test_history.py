@@ -1,14 +1,17 @@
 import os
+from dataclasses import replace
 from datetime import datetime, timedelta
 from decimal import Decimal
 from unittest.mock import patch
 
 import pytest
 
+from tallyard.batch import DEFAULT_BATCH
 from tallyard.plans.history.adjustments import CurrentAdjustments, superseded_adjustments
 from tallyard.plans.history.crm_versions import RecordHistory
 from tallyard.plans.history.incremental import IncrementalLoad
 from tallyard.plans.history.runs import run_history_backfill, staging_snapshot_diff
+from tallyard.plans.staging.live import ITEMS, LiveStaging
 from tallyard.sources.files import read_table
 from tests.builders import adjustment, item, live, warehouse
 from tests.support import crm_rows, tuples, write_rows, write_tables
@@ -157,6 +160,26 @@ def test_the_history_replaces_current_runs_only(spark, tmp_path):
     assert set(found) == {("1", "20250707050000", 2), ("3", "20250630050000", 1)}
 
 
+@pytest.mark.parametrize("copies", [0, 1, 6])
+def test_a_backfill_stages_odd_keys_as_the_nightly_load_does(spark, tmp_path, copies):
+    keys = (1, 2, 3, 9, None)
+    items = [item(1, account_key=account, rep_key=rep) for account in keys for rep in keys]
+    items += [item(2, product_key=None), item(3, run_key=None), item(4, run_key=9)]
+    # Account 2 and agency G2 are there twice, and account 3 has a made-up overlong id.
+    accounts = [(1, None), (2, "A"), (2, "B"), (3, "x" * 51), (None, "C")]
+    data_dir = warehouse(
+        tmp_path,
+        commission_items=items * copies,
+        accounts=[{"account_key": key, "account_id": text} for key, text in accounts],
+        reps=[{"rep_key": key, "rep_agency_id": f"G{key or 1}"} for key in (1, 2, 3, None)],
+        agencies=[{"agency_id": text} for text in ("G1", "G2", "G2", None)],
+    )
+    backfill = replace(DEFAULT_BATCH, all_runs=True)
+    backfilled = tuples(LiveStaging(spark, data_dir, backfill).read(ITEMS))
+    assert backfilled == tuples(LiveStaging(spark, data_dir).read(ITEMS))
+    assert backfilled.total() == 9 * copies
+
+
 def test_snapshots_differ_by_added_removed_and_restated_items(spark, tmp_path):
     runs = [
         {"run_key": 1, "run_is_closed": False},

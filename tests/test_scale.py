@@ -1,12 +1,14 @@
 """Properties of the plans that matter on a cluster and that results alone don't show."""
 
 import re
+from dataclasses import replace
 from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from tallyard.batch import DEFAULT_BATCH
 from tallyard.catalog import Layout
 from tallyard.jobs import JOBS
 from tallyard.operators import conform
@@ -20,6 +22,7 @@ from tests.builders import DIMENSIONS, item, payment, warehouse
 from tests.support import sample_dir, tuples, write_rows
 
 ROWS = 120_000
+BACKFILL = replace(DEFAULT_BATCH, all_runs=True)
 
 # Makes a few megabytes behave like terabytes: nothing is small enough to broadcast.
 MINIATURE_CLUSTER = {
@@ -80,7 +83,8 @@ def test_copies_of_one_record_are_screened_in_many_tasks(skewed):
     assert share_of_largest_task(screened.withColumn("noise", F.col("repeats_seq"))) < 0.12
 
 
-def test_a_national_account_is_extracted_in_many_tasks(spark, skewed, tmp_path):
+@pytest.mark.parametrize("batch", [DEFAULT_BATCH, BACKFILL], ids=["nightly", "backfill"])
+def test_a_national_account_is_extracted_in_many_tasks(spark, skewed, tmp_path, batch):
     keys = range(1000)
     data_dir = warehouse(
         tmp_path,
@@ -91,10 +95,24 @@ def test_a_national_account_is_extracted_in_many_tasks(spark, skewed, tmp_path):
     items = spark.read.parquet(f"{data_dir}/commission_items.parquet").unionByName(
         skewed.selectExpr(*columns, "1L AS run_key", "1L AS product_key"), allowMissingColumns=True
     )
-    staged = LiveStaging(spark, data_dir, commission_items=items).read(ITEMS)
+    staged = LiveStaging(spark, data_dir, batch, commission_items=items).read(ITEMS)
     assert share_of_largest_task(staged.withColumnRenamed("commission_item_id", "noise")) < 0.12
 
 
+def test_a_backfill_shuffles_recurring_items_for_one_join_only(spark, capsys, tmp_path):
+    def plan_for(name, items):
+        data_dir = warehouse(tmp_path / name, commission_items=items)
+        with settings_applied(spark, MINIATURE_CLUSTER):
+            few = ("products", "commission_runs")
+            small = {table: F.broadcast(read_table(spark, data_dir, table)) for table in few}
+            return plan_of(LiveStaging(spark, data_dir, BACKFILL, **small).read(ITEMS), capsys)
+
+    recurring = plan_for("recurring", map(item, range(20)))
+    assert shuffled_columns(recurring).count("note_for_staff") == 1
+    one_off = plan_for("one_off", (item(key, account_key=key) for key in range(20)))
+    assert one_off.count("commission_items.parquet]") == 1
+
+
 def test_the_item_scan_skips_old_runs_and_unused_columns(spark, capsys):
     staged = LiveStaging(spark, sample_dir("sf0.001")).read(ITEMS)
     plan = plan_of(staged.select("commission_item_id"), capsys)
